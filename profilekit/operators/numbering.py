@@ -33,23 +33,23 @@ def dense_number(
     tagged = materialize(
         df.repartitionByRange(n_parts, *order)
         .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("__dn_mid", F.monotonically_increasing_id())
     )
     tagged = tagged.withColumns(
         {
-            "_part": F.shiftright(F.col("_mid"), _POSITION_BITS),
-            "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
+            "__dn_part": F.shiftright(F.col("__dn_mid"), _POSITION_BITS),
+            "__dn_pos": F.col("__dn_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1)),
         }
     )
     offsets = (
-        tagged.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
+        tagged.groupBy("__dn_part")
+        .agg(F.count(F.lit(1)).alias("__dn_n"))
+        .withColumn("__dn_offset", F.sum("__dn_n").over(Window.orderBy("__dn_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .select("__dn_part", F.coalesce("__dn_offset", F.lit(0)).alias("__dn_offset"))
     )
     base = F.lit(start) if isinstance(start, int) else start
     return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_pos") + base).cast("bigint"))
-        .drop("_mid", "_part", "_pos", "_offset")
+        tagged.join(F.broadcast(offsets), "__dn_part")
+        .withColumn(name, (F.col("__dn_offset") + F.col("__dn_pos") + base).cast("bigint"))
+        .drop("__dn_mid", "__dn_part", "__dn_pos", "__dn_offset")
     )
