@@ -39,9 +39,9 @@ def route_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_routed_files(routed: DataFrame, target: str) -> None:
     """Write each body unchanged under ``target/dest=<dest>``; originals are left in place.
 
-    The text writer adds no line separator, so each file holds exactly the uploaded bytes.
+    Bodies are stored whole as a string column, so no line framing can alter them.
     """
-    routed.select("dest", "body").write.mode("append").partitionBy("dest").option("lineSep", "").text(target)
+    routed.select("dest", "body").write.mode("append").partitionBy("dest").parquet(target)
 
 
 def land_payloads(responses: DataFrame) -> DataFrame:
@@ -65,5 +65,5 @@ def write_landed_payloads(spark: SparkSession, data_dir: str, target: str) -> Da
     latest = landed.groupBy("object_key").agg(
         F.max_by(F.to_json(F.col("_v")), F.struct("fetched_at", "fetch_id")).alias("body")
     )
-    latest.write.mode("overwrite").partitionBy("object_key").option("lineSep", "").text(target)
+    latest.write.mode("overwrite").partitionBy("object_key").parquet(target)
     return latest
