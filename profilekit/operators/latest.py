@@ -13,6 +13,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _ranked(order: Sequence[Column | str], known_first: bool) -> list[Column]:
+    """Ordering fields: for each order column a known-value flag, then the value.
+
+    Under ``max`` a known value beats NULL (``known_first``); under ``min`` the flag is
+    inverted so a known value also comes first.
+    """
+    fields = []
+    for i, o in enumerate(order):
+        c = F.col(o) if isinstance(o, str) else o
+        fields += [(c.isNotNull() if known_first else c.isNull()).alias(f"_k{i}"), c.alias(f"_o{i}")]
+    return fields
+
+
+def latest_struct(order: Sequence[Column | str], columns: Sequence[str]) -> Column:
+    """Aggregate picking the row with the greatest ``order`` (NULL lowest); ties go to the
+    greatest remaining values, so the choice never depends on row order."""
+    return F.max(F.struct(*_ranked(order, True), *[F.col(c) for c in columns]))
+
+
 def latest_per_key(
     df: DataFrame,
     keys: Sequence[str],
@@ -23,11 +42,10 @@ def latest_per_key(
     """Per key, the row with the greatest ``order`` tuple (NULL ranks lowest).
 
     ``columns`` are copied from the chosen row; ``count_as`` adds the number of rows
-    of the key, exact repeats included.
+    of the key, exact repeats included. Remaining ties resolve on the copied values.
     """
     columns = [c for c in (columns or df.columns) if c not in keys]
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    aggs = [F.max_by(F.struct(*columns), ordering).alias("_row")]
+    aggs = [latest_struct(order, columns).alias("_row")]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
@@ -35,8 +53,9 @@ def latest_per_key(
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Per key, the row with the smallest ``order`` tuple; ties resolve on the copied columns."""
-    payload = F.min(F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], *[F.col(c) for c in columns]))
+    """Per key, the row with the smallest ``order`` tuple (NULL ranks last); ties resolve on
+    the smallest copied values (NULL first)."""
+    payload = F.min(F.struct(*_ranked(order, False), *[F.col(c) for c in columns]))
     return df.groupBy(*keys).agg(payload.alias("_row")).select(
         *keys, *[F.col("_row")[c].alias(c) for c in columns if c not in keys]
     )

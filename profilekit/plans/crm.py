@@ -87,7 +87,10 @@ LATEST_CRM_SQL = """
 WITH latest AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST,
-                                 ingestion_timestamp DESC) AS rn,
+                                 ingestion_timestamp DESC NULLS LAST, email DESC NULLS LAST,
+                                 first_name DESC NULLS LAST, last_name DESC NULLS LAST, phone DESC NULLS LAST,
+                                 loyalty_tier DESC NULLS LAST, address DESC NULLS LAST,
+                                 created_at DESC NULLS LAST) AS rn,
            count(*) OVER (PARTITION BY user_id) AS versions
     FROM crm_profiles) WHERE rn = 1)
 """

@@ -121,7 +121,11 @@ def fuzzy_duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 FUZZY_DUPLICATE_PROFILES_SQL = """
 WITH cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST,
-                                              ingestion_timestamp DESC) AS rn FROM crm_profiles) WHERE rn = 1),
+                                              ingestion_timestamp DESC NULLS LAST, email DESC NULLS LAST,
+                                              first_name DESC NULLS LAST, last_name DESC NULLS LAST,
+                                              phone DESC NULLS LAST, loyalty_tier DESC NULLS LAST,
+                                              address DESC NULLS LAST, created_at DESC NULLS LAST) AS rn
+                 FROM crm_profiles) WHERE rn = 1),
 k AS (SELECT user_id, lower(trim(first_name, ' ')) || ' ' || lower(trim(last_name, ' ')) AS name_key,
              trim(address.postal_code, ' ') AS postal_key
       FROM cur WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND trim(address.postal_code, ' ') <> '')

@@ -51,9 +51,12 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CAMPAIGN_PERFORMANCE_SQL = """
-WITH e AS (SELECT event_id, arg_min(campaign_id, ingestion_timestamp) AS campaign_id,
-                  arg_min(user_id, ingestion_timestamp) AS user_id, arg_min(event_type, ingestion_timestamp) AS event_type
-           FROM marketing_events GROUP BY event_id),
+WITH e AS (SELECT * FROM (
+             SELECT event_id, campaign_id, user_id, event_type,
+                    row_number() OVER (PARTITION BY event_id ORDER BY ingestion_timestamp ASC NULLS LAST,
+                      campaign_id ASC NULLS FIRST, user_id ASC NULLS FIRST, event_type ASC NULLS FIRST,
+                      event_timestamp ASC NULLS FIRST) AS rn
+             FROM marketing_events) WHERE rn = 1),
 c AS (SELECT campaign_id,
         count(*) FILTER (WHERE event_type IN ('email_sent', 'sms_sent')) AS sends,
         count(*) FILTER (WHERE event_type = 'email_open') AS opens,

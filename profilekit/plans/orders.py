@@ -18,12 +18,13 @@ ORDER_COLUMNS = ["user_id", "status", "order_date", "total_amount", "currency",
 
 CURRENT_ORDERS_SQL = """
 WITH cur AS (
-  SELECT order_id, arg_max(user_id, ingestion_timestamp) AS user_id, arg_max(status, ingestion_timestamp) AS status,
-         arg_max(order_date, ingestion_timestamp) AS order_date,
-         arg_max(total_amount, ingestion_timestamp) AS total_amount,
-         arg_max(currency, ingestion_timestamp) AS currency, arg_max(items, ingestion_timestamp) AS items,
-         count(*) AS deliveries
-  FROM order_records GROUP BY order_id),
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT order_id, user_id, status, order_date, total_amount, currency, items,
+           count(*) OVER (PARTITION BY order_id) AS deliveries,
+           row_number() OVER (PARTITION BY order_id ORDER BY ingestion_timestamp DESC NULLS LAST,
+             user_id DESC NULLS LAST, status DESC NULLS LAST, order_date DESC NULLS LAST,
+             total_amount DESC NULLS LAST, currency DESC NULLS LAST, items DESC NULLS LAST) AS rn
+    FROM order_records) WHERE rn = 1),
 live AS (SELECT *, upper(trim(currency, ' ')) AS cur_key FROM cur WHERE status IS DISTINCT FROM 'cancelled')
 """
 

@@ -39,7 +39,9 @@ VISITS_SQL = """
 WITH ev AS (
   SELECT * FROM (
     SELECT event_id, session_id, event_timestamp, event_type, properties,
-           row_number() OVER (PARTITION BY event_id ORDER BY event_timestamp, session_id) AS rn
+           row_number() OVER (PARTITION BY event_id ORDER BY event_timestamp ASC NULLS LAST,
+             session_id ASC NULLS FIRST, event_type ASC NULLS FIRST, properties ASC NULLS FIRST,
+             user_id ASC NULLS FIRST) AS rn
     FROM web_events) WHERE rn = 1),
 g AS (
   SELECT *, CASE WHEN lag(event_timestamp) OVER w IS NULL
@@ -332,7 +334,8 @@ def geo_device_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 GEO_DEVICE_MIX_SQL = """
 SELECT upper(trim(geo_country, ' ')) AS country, lower(trim(device_type, ' ')) AS device,
        count(*) AS events, count(DISTINCT user_id) AS users FROM (
-  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_timestamp, geo_country, device_type, user_id) AS rn
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_timestamp ASC NULLS LAST,
+    geo_country ASC NULLS FIRST, device_type ASC NULLS FIRST, user_id ASC NULLS FIRST) AS rn
   FROM web_events) WHERE rn = 1
 GROUP BY 1, 2
 """

@@ -19,9 +19,9 @@ from pyspark.sql import types as T
 
 from profilekit.operators.changes import apply_changes, match_rules, merge_change_state, select_changes
 from profilekit.operators.contracts import check_records
-from profilekit.operators.latest import latest_per_key
+from profilekit.operators.latest import latest_per_key, latest_struct
 from profilekit.plans.landing import route_files, write_routed_files
-from profilekit.plans.marketing import SEND_TYPES, CLICK_TYPES
+from profilekit.plans.marketing import CLICK_TYPES, SEND_TYPES, unique_marketing_events
 from profilekit.plans.validation import summarize
 from profilekit.streaming.runner import batch_path, read_batches, run_batches, run_to_files
 from profilekit.streaming.versioned import VersionedTable
@@ -123,15 +123,19 @@ def run_land_change_feed(changes: DataFrame, target: str, checkpoint: str,
 def run_dedupe_events(events: DataFrame, target: str, checkpoint: str, horizon_hours: int = 24) -> DataFrame:
     """Emit each event_id once, at its first arrival; later copies within the horizon are dropped.
 
-    State keeps only ids first seen within ``horizon_hours`` of the newest arrival.
+    State keeps only ids first seen within ``horizon_hours`` of the newest arrival. Copies
+    without an arrival time cannot be placed in time: their ids wait in a small pending
+    table and count as first arrivals (with no time) only if no dated copy is ever emitted.
     """
     spark = events.sparkSession
-    state = VersionedTable(spark, f"{target}/state", T.StructType([
-        T.StructField("event_id", T.StringType()), T.StructField("first_ingested", T.TimestampType())]))
+    schema = T.StructType([T.StructField("event_id", T.StringType()), T.StructField("first_ingested", T.TimestampType())])
+    state = VersionedTable(spark, f"{target}/state", schema)
+    pending = VersionedTable(spark, f"{target}/pending", T.StructType([T.StructField("event_id", T.StringType())]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         seen = state.read_before(batch_id)
-        firsts = batch.groupBy("event_id").agg(F.min("ingestion_timestamp").alias("first_ingested"))
+        dated = batch.where(F.col("ingestion_timestamp").isNotNull())
+        firsts = dated.groupBy("event_id").agg(F.min("ingestion_timestamp").alias("first_ingested"))
         fresh = firsts.join(seen, "event_id", "left_anti")
         out = batch_path(f"{target}/out", batch_id)
         fresh.write.mode("overwrite").parquet(out)
@@ -139,9 +143,14 @@ def run_dedupe_events(events: DataFrame, target: str, checkpoint: str, horizon_h
         merged = seen.unionByName(fresh)
         newest = merged.select(F.max("first_ingested")).scalar()
         state.commit(merged.where(F.col("first_ingested") >= newest - F.expr(f"INTERVAL {horizon_hours} HOURS")), batch_id)
+        undated = batch.where(F.col("ingestion_timestamp").isNull()).select("event_id")
+        pending.commit(pending.read_before(batch_id).unionByName(undated).distinct(), batch_id)
 
     run_batches(events, checkpoint, handle)
-    return read_batches(spark, f"{target}/out", state.schema)
+    emitted = read_batches(spark, f"{target}/out", schema)
+    never_dated = pending.read().join(emitted, "event_id", "left_anti").select(
+        "event_id", F.lit(None).cast("timestamp").alias("first_ingested"))
+    return emitted.unionByName(never_dated)
 
 
 # ---------------------------------------------------------------- keyed tables
@@ -182,10 +191,12 @@ def run_order_status(orders: DataFrame, target: str, checkpoint: str) -> DataFra
     table = VersionedTable(spark, f"{target}/orders", schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = latest_per_key(batch, ["order_id"], ["ingestion_timestamp"], cols, count_as="deliveries")
+        payload = [c for c in cols if c != "ingestion_timestamp"] + ["ingestion_timestamp"]
+        delta = latest_per_key(batch, ["order_id"], ["ingestion_timestamp"], payload, count_as="deliveries")
         both = table.read_before(batch_id).unionByName(delta)
+        payload = [c for c in cols if c != "ingestion_timestamp"] + ["ingestion_timestamp"]
         merged = both.groupBy("order_id").agg(
-            F.max_by(F.struct(*cols), F.col("ingestion_timestamp")).alias("_r"), F.sum("deliveries").alias("deliveries")
+            latest_struct(["ingestion_timestamp"], payload).alias("_r"), F.sum("deliveries").alias("deliveries")
         ).select("order_id", *[F.col(f"_r.{c}").alias(c) for c in cols], "deliveries")
         table.commit(merged, batch_id)
 
@@ -226,9 +237,7 @@ def run_campaign_counters(events: DataFrame, target: str, checkpoint: str) -> Da
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         known = seen.read_before(batch_id)
-        firsts = batch.groupBy("event_id").agg(
-            F.min_by(F.struct("campaign_id", "user_id", "event_type"), F.col("ingestion_timestamp")).alias("_e")
-        ).select("event_id", "_e.*")
+        firsts = unique_marketing_events(batch)
         fresh = firsts.join(known, "event_id", "left_anti")
         seen.commit(known.unionByName(fresh.select("event_id")), batch_id)
         t = F.col("event_type")
@@ -296,34 +305,41 @@ def run_active_users_hourly(web: DataFrame, mobile: DataFrame, target: str, chec
                             lateness_hours: int = 6) -> DataFrame:
     """Hourly events and distinct users per source; events landing > ``lateness_hours`` late are dropped.
 
-    Open hours are state, keyed (hour, source, user); an hour is closed and moved to the
-    output once no counted event can still reach it (newest arrival minus the lateness
-    bound has passed its end), so state stays bounded in time.
+    Open hours are state, keyed (hour, source, user). Each source keeps its own arrival
+    clock (sources advance independently within a micro-batch); an hour of a source is
+    closed and moved to the output once that source's newest arrival minus the lateness
+    bound has passed its end, so state stays bounded in time.
     """
     spark = web.sparkSession
-    cols = ["source_system", "user_id", "event_timestamp", "ingestion_timestamp"]
-    stream = web.select(F.lit("web").alias("source_system"), *cols[1:]).unionByName(
-        mobile.select(F.lit("mobile").alias("source_system"), *cols[1:])
+    cols = ["user_id", "event_timestamp", "ingestion_timestamp"]
+    stream = web.select(F.lit("web").alias("source_system"), *cols).unionByName(
+        mobile.select(F.lit("mobile").alias("source_system"), *cols)
     )
     schema = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("source_system", T.StringType()),
                            T.StructField("user_id", T.StringType()), T.StructField("events", T.LongType())])
     open_hours = VersionedTable(spark, f"{target}/open", schema)
-    clock = VersionedTable(spark, f"{target}/clock", T.StructType([T.StructField("newest", T.TimestampType())]))
+    clock = VersionedTable(spark, f"{target}/clock", T.StructType(
+        [T.StructField("source_system", T.StringType()), T.StructField("newest", T.TimestampType())]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counted = _counted(batch, lateness_hours)
-        delta = counted.groupBy(
+        delta = _counted(batch, lateness_hours).groupBy(
             F.date_trunc("hour", "event_timestamp").alias("window_start"), "source_system", "user_id"
         ).agg(F.count(F.lit(1)).alias("events"))
         both = open_hours.read_before(batch_id).unionByName(delta)
         merged = both.groupBy("window_start", "source_system", "user_id").agg(F.sum("events").alias("events"))
-        newest = clock.read_before(batch_id).unionByName(batch.select(F.max("ingestion_timestamp").alias("newest")))
-        newest = newest.select(F.max("newest").alias("newest"))
-        clock.commit(newest, batch_id)
-        horizon = spark.read.parquet(clock.path(batch_id)).select(
-            (F.col("newest") - F.expr(f"INTERVAL {lateness_hours + 1} HOURS")).alias("h")).scalar()
-        merged.where(F.col("window_start") < horizon).write.mode("overwrite").parquet(batch_path(f"{target}/closed", batch_id))
-        open_hours.commit(merged.where(~(F.col("window_start") < horizon) | horizon.isNull()), batch_id)
+        arrivals = batch.groupBy("source_system").agg(F.max("ingestion_timestamp").alias("newest"))
+        clock.commit(clock.read_before(batch_id).unionByName(arrivals).groupBy("source_system").agg(
+            F.max("newest").alias("newest")), batch_id)
+        horizons = spark.read.parquet(clock.path(batch_id)).select(
+            "source_system", (F.col("newest") - F.expr(f"INTERVAL {lateness_hours + 1} HOURS")).alias("_h"))
+        judged = merged.join(F.broadcast(horizons), "source_system", "left").withColumn(
+            "_closed", F.coalesce(F.col("window_start") < F.col("_h"), F.lit(False)))
+        judged = judged.select(*schema.fieldNames(), "_closed").persist()
+        try:
+            judged.where("_closed").drop("_closed").write.mode("overwrite").parquet(batch_path(f"{target}/closed", batch_id))
+            open_hours.commit(judged.where(~F.col("_closed")).drop("_closed"), batch_id)
+        finally:
+            judged.unpersist()
 
     run_batches(stream, checkpoint, handle)
     everything = read_batches(spark, f"{target}/closed", schema).unionByName(open_hours.read())
@@ -366,9 +382,12 @@ def run_session_windows(web: DataFrame, target: str, checkpoint: str, gap_minute
         clock.commit(newest.select(F.max("newest").alias("newest")), batch_id)
         horizon = spark.read.parquet(clock.path(batch_id)).select(
             (F.col("newest") - F.expr(f"INTERVAL {lateness_hours * 60 + gap_minutes} MINUTES")).alias("h")).scalar()
-        final = F.col("last") < horizon
-        merged.where(final).write.mode("overwrite").parquet(batch_path(f"{target}/closed", batch_id))
-        open_sessions.commit(merged.where(~final | horizon.isNull()), batch_id)
+        judged = merged.withColumn("_closed", F.coalesce(F.col("last") < horizon, F.lit(False))).persist()
+        try:
+            judged.where("_closed").drop("_closed").write.mode("overwrite").parquet(batch_path(f"{target}/closed", batch_id))
+            open_sessions.commit(judged.where(~F.col("_closed")).drop("_closed"), batch_id)
+        finally:
+            judged.unpersist()
 
     run_batches(signed_in, checkpoint, handle)
     everything = read_batches(spark, f"{target}/closed", schema).unionByName(open_sessions.read())
