@@ -5,7 +5,7 @@ else web phone" gives every row the same key it would get on its own: a matched
 shares its e-mail, and an unmatched row keeps its first identifier. The merge is
 therefore one aggregation over the union of both sides keyed by each row's first
 identifier, with no join whose NULL or very common keys would pile into one task.
-``outer_match`` keeps the join form as a reference for tests.
+``outer_match`` keeps the literal join form, which tests use to check the grouping.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def flag_high_value(gold: DataFrame, threshold: int = 2) -> DataFrame:
 
 
 def outer_match(crm: DataFrame, web: DataFrame) -> DataFrame:
-    """Reference form: full outer join on non-NULL e-mail, then choose the primary id."""
+    """Literal join form: full outer join on non-NULL e-mail, then choose the primary id."""
     c = crm.select(*[F.col(x).alias(f"crm_{x}") for x in crm.columns])
     w = web.select(*[F.col(x).alias(f"web_{x}") for x in web.columns])
     joined = c.join(w, F.col("crm_email") == F.col("web_email"), "full_outer")
