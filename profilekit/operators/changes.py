@@ -11,9 +11,11 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profilekit.operators.asof import next_value
+
 CHANGE_VALUES = ["email", "first_name", "last_name", "phone", "loyalty_tier", "updated_at"]
 
 
@@ -56,9 +58,12 @@ def merge_change_state(state: DataFrame, batch: DataFrame, keys: Sequence[str] =
 
 
 def history(changes: DataFrame, keys: Sequence[str] = ("user_id",), values: Sequence[str] = CHANGE_VALUES[:-1]) -> DataFrame:
-    """Type-2 validity intervals: one row per insert or update, valid until the key's next change."""
-    w = Window.partitionBy(*keys).orderBy("seq")
-    versions = changes.withColumn("valid_to", F.lead("committed_at").over(w))
+    """Type-2 validity intervals: one row per insert or update, valid until the key's next change.
+
+    The next change is found within ranges of the log position, so a key with a very
+    long history is spread over many tasks.
+    """
+    versions = next_value(changes, keys, "seq", "committed_at", "valid_to")
     return versions.where(F.col("op").isin("I", "U")).select(
         *keys, "seq", *values, F.col("committed_at").alias("valid_from"), "valid_to",
         F.col("valid_to").isNull().alias("is_current"),

@@ -123,11 +123,15 @@ GROUP BY 1 HAVING count(DISTINCT user_id) >= 2
 
 
 def customer_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per CRM customer, each source system holding a row with exactly its user id."""
+    """Per CRM customer, each source system holding a row with exactly its user id.
+
+    Each source is reduced to distinct user ids (combined map-side) before the semi
+    join, so a user with a large share of a source's rows costs one row.
+    """
     users = read_table(spark, data_dir, "crm_profiles").select("user_id").distinct()
     sources = {"orders": read_table(spark, data_dir, "order_records"), **read_events(spark, data_dir)}
     frames = [users.select("user_id", F.lit("crm").alias("source_system"))] + [
-        users.join(df.select("user_id"), "user_id", "left_semi").select("user_id", F.lit(name).alias("source_system"))
+        users.join(df.select("user_id").distinct(), "user_id", "left_semi").select("user_id", F.lit(name).alias("source_system"))
         for name, df in sources.items()
     ]
     return reduce(DataFrame.unionByName, frames)
