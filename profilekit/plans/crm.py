@@ -17,7 +17,7 @@ from profilekit.functions.contact import (
 )
 from profilekit.operators.identity import standardize_crm as standardize_crm_rows
 from profilekit.operators.latest import latest_crm_rows
-from profilekit.sources.files import guard_corrupt_input, sink_parquet
+from profilekit.sources.files import guard_corrupt_input, scan_json_documents, sink_parquet
 from profilekit.sources.tables import read_events, read_table
 
 CRM_COLUMNS = [
@@ -61,6 +61,15 @@ def standardize_crm(spark: SparkSession, data_dir: str, ingest_date: str | None
     return standardize_crm_rows(raw, ingest_date)
 
 
+def standardize_crm_exports(spark: SparkSession, path: str, ingest_date: str | None = None) -> DataFrame:
+    """Standardize CRM exports landed as JSON documents (a pretty-printed array per file).
+
+    Fails when no record parses, listing up to five of the unparsable records.
+    """
+    raw = guard_corrupt_input(scan_json_documents(spark, path))
+    return standardize_crm_rows(raw, ingest_date)
+
+
 def write_standardized_crm(spark: SparkSession, data_dir: str, target: str, ingest_date: str | None = None) -> None:
     """Overwrite the standardized CRM table at ``target``."""
     sink_parquet(standardize_crm(spark, data_dir, ingest_date), target)

@@ -41,17 +41,20 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
 def sample_corrupt_records(df: DataFrame, n: int = 5) -> list[str]:
     """Up to ``n`` unparsable records, for error messages.
 
-    Spark refuses a query over only the corrupt-record column of a raw JSON scan, so
-    the column is read together with a constant marker.
+    Spark refuses a query that reads only the corrupt-record column of a raw JSON scan.
+    When that is the only column (nothing parsed), lines are sampled from a text scan of
+    the same files; otherwise the column is read together with a parsed column.
     """
     if CORRUPT not in df.columns:
         return []
-    rows = (
-        df.select(F.col(CORRUPT).alias("record"), F.lit(1).alias("_marker"))
-        .where(F.col("record").isNotNull())
-        .limit(n)
-        .collect()
-    )
+    others = [c for c in df.columns if c != CORRUPT]
+    if not others:
+        files = df.inputFiles()
+        if not files:
+            return []
+        lines = df.sparkSession.read.text(files).where(F.trim("value") != "").limit(n).collect()
+        return [r.value for r in lines]
+    rows = df.select(F.col(CORRUPT).alias("record"), F.col(others[0])).where(F.col("record").isNotNull()).limit(n).collect()
     return [r.record for r in rows]
 
 
@@ -61,8 +64,7 @@ def guard_corrupt_input(df: DataFrame) -> DataFrame:
     Partly corrupt input passes through unchanged.
     """
     if list(df.columns) == [CORRUPT]:
-        samples = sample_corrupt_records(df.cache(), 5)
-        raise CorruptInputError(f"input holds no parsable record; samples: {samples}")
+        raise CorruptInputError(f"input holds no parsable record; samples: {sample_corrupt_records(df, 5)}")
     return df
 
 
