@@ -49,6 +49,34 @@ def resolve_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_map(customers, sources)
 
 
+# Sources linked by exact user id, with their source_system names; mobile carries no e-mail.
+USER_ID_SOURCES = {**LINKED_SOURCES, "mobile": "mobile_events"}
+
+
+def resolve_identities_by_user_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The identity map keyed on exact user id: every CRM row as a profile, plus one row per
+    (CRM row, source) where the source holds a row with that user id, mobile included."""
+    customers = numbered_crm(spark, data_dir)
+    base = customers.select("profile_id", "user_id", F.lit("crm").alias("source_system"))
+    links = [
+        customers.join(read_table(spark, data_dir, table).select("user_id").distinct(), "user_id", "left_semi").select(
+            "profile_id", "user_id", F.lit(name).alias("source_system"))
+        for name, table in USER_ID_SOURCES.items()
+    ]
+    return reduce(DataFrame.unionByName, [base, *links]).withColumn("match_score", F.lit(1.0))
+
+
+RESOLVE_IDENTITIES_BY_USER_ID_SQL = """
+WITH c AS (SELECT row_number() OVER (ORDER BY user_id, updated_at NULLS FIRST, ingestion_timestamp) AS profile_id,
+                  user_id FROM crm_profiles)
+SELECT profile_id, user_id, 'crm' AS source_system, 1.0::DOUBLE AS match_score FROM c
+UNION ALL SELECT profile_id, user_id, 'orders', 1.0::DOUBLE FROM c WHERE user_id IN (SELECT user_id FROM order_records)
+UNION ALL SELECT profile_id, user_id, 'marketing', 1.0::DOUBLE FROM c WHERE user_id IN (SELECT user_id FROM marketing_events)
+UNION ALL SELECT profile_id, user_id, 'clickstream', 1.0::DOUBLE FROM c WHERE user_id IN (SELECT user_id FROM web_events)
+UNION ALL SELECT profile_id, user_id, 'mobile', 1.0::DOUBLE FROM c WHERE user_id IN (SELECT user_id FROM mobile_events)
+"""
+
+
 def run_identity_resolution(spark: SparkSession, data_dir: str, target: str, ingest_date: str | None = None) -> DataFrame:
     """Write master, identity map and profile documents under ``target``; return the map.
 

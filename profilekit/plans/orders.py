@@ -7,7 +7,7 @@ trimming spaces, NULL forming its own group, and amounts are never converted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilekit.operators.latest import currency_key, current_orders
@@ -254,3 +254,40 @@ ORDERS_WITHOUT_CUSTOMER_SQL = CURRENT_ORDERS_SQL + """
 SELECT order_id, user_id, status, order_date FROM cur
 WHERE user_id NOT IN (SELECT user_id FROM crm_profiles WHERE user_id IS NOT NULL)
 """
+
+
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How orders move between statuses: per (from, to) status change seen in successive
+    deliveries of an order, the number of changes, of orders, and the mean hours between
+    the two deliveries. Repeated deliveries with an unchanged status are not changes.
+
+    Deliveries are ordered per order id; an order has few deliveries, so the window
+    groups stay small however many orders a customer places.
+    """
+    o = read_table(spark, data_dir, "order_records").where(F.col("ingestion_timestamp").isNotNull())
+    w = Window.partitionBy("order_id").orderBy("ingestion_timestamp", "status")
+    steps = o.select(
+        "order_id",
+        F.lag("status").over(w).alias("from_status"),
+        F.col("status").alias("to_status"),
+        ((F.unix_micros("ingestion_timestamp") - F.lag(F.unix_micros("ingestion_timestamp")).over(w))
+         / F.lit(3_600_000_000.0)).alias("hours"),
+    )
+    changes = steps.where(F.col("from_status").isNotNull() & ~F.col("from_status").eqNullSafe(F.col("to_status")))
+    return changes.groupBy("from_status", "to_status").agg(
+        F.count(F.lit(1)).alias("transitions"),
+        F.count_distinct("order_id").alias("orders"),
+        F.avg("hours").alias("avg_hours"),
+    )
+
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH s AS (
+  SELECT order_id, lag(status) OVER w AS from_status, status AS to_status,
+         (epoch_us(ingestion_timestamp) - lag(epoch_us(ingestion_timestamp)) OVER w) / 3600000000.0 AS hours
+  FROM order_records WHERE ingestion_timestamp IS NOT NULL
+  WINDOW w AS (PARTITION BY order_id ORDER BY ingestion_timestamp, status NULLS FIRST))
+SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id) AS orders, avg(hours) AS avg_hours
+FROM s WHERE from_status IS NOT NULL AND from_status IS DISTINCT FROM to_status
+GROUP BY 1, 2
+"""
