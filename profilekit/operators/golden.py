@@ -80,11 +80,29 @@ def flag_high_value(gold: DataFrame, threshold: int = 2) -> DataFrame:
     return gold.withColumn("high_value_flag", F.coalesce(F.size("orders") > threshold, F.lit(False)))
 
 
+def fill_missing(df: DataFrame, defaults: dict[str, str]) -> DataFrame:
+    """Replace NULLs by per-column defaults.
+
+    The merge jobs do not use it for phones: an empty phone would make every row without
+    an e-mail share one primary id, so missing identifiers stay NULL there.
+    """
+    return df.na.fill(defaults)
+
+
+def choose_primary_id(joined: DataFrame) -> DataFrame:
+    """``match_email`` and ``match_phone`` prefer CRM over web; ``primary_id`` is the e-mail, else the phone."""
+    out = joined.withColumns(
+        {
+            "match_email": F.coalesce("crm_email", "web_email"),
+            "match_phone": F.coalesce("crm_phone", "web_phone"),
+        }
+    )
+    return out.withColumn("primary_id", F.coalesce("match_email", "match_phone"))
+
+
 def outer_match(crm: DataFrame, web: DataFrame) -> DataFrame:
     """Literal join form: full outer join on non-NULL e-mail, then choose the primary id."""
     c = crm.select(*[F.col(x).alias(f"crm_{x}") for x in crm.columns])
     w = web.select(*[F.col(x).alias(f"web_{x}") for x in web.columns])
     joined = c.join(w, F.col("crm_email") == F.col("web_email"), "full_outer")
-    return joined.withColumn(
-        "primary_id", F.coalesce("crm_email", "web_email", "crm_phone", "web_phone")
-    )
+    return choose_primary_id(joined)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from profilekit.functions.contact import routing_key
 from profilekit.operators.changes import apply_changes, match_rules, merge_change_state, select_changes
 from profilekit.operators.contracts import check_records
 from profilekit.operators.latest import latest_per_key, latest_struct
@@ -29,10 +30,6 @@ from profilekit.streaming.versioned import VersionedTable
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def _schema(df: DataFrame) -> T.StructType:
-    return df.schema
-
-
 # ---------------------------------------------------------------- routing and landing
 
 
@@ -54,17 +51,18 @@ def run_route_files(uploads: DataFrame, target: str, checkpoint: str) -> DataFra
     return read_batches(spark, f"{target}/routes", schema)
 
 
-def raw_messages(events: DataFrame, source_system: str) -> DataFrame:
-    """Each event as a message: its non-NULL columns as a JSON object, timestamps as ISO-8601 UTC."""
+def raw_messages(events: DataFrame) -> DataFrame:
+    """Each event as a message: its non-NULL columns as a JSON object, timestamps as ISO-8601 UTC.
+
+    ``source_system`` and ``event_id`` are copied from the row as they are.
+    """
     value = F.to_json(F.struct(*[F.col(c) for c in events.columns]), {"timestampFormat": ISO_MICROS})
-    return events.select(F.col("source_system"), F.col("event_id"), value.alias("value")).withColumn(
-        "source_system", F.coalesce(F.col("source_system"), F.lit(source_system))
-    )
+    return events.select(F.col("source_system"), F.col("event_id"), value.alias("value"))
 
 
 def run_land_stream_raw(web: DataFrame, mobile: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Append every web and mobile message unchanged (no deduplication) as JSON lines."""
-    messages = raw_messages(web, "web").unionByName(raw_messages(mobile, "mobile"))
+    messages = raw_messages(web).unionByName(raw_messages(mobile))
     run_to_files(messages, checkpoint, f"{target}/raw", fmt="json", partition_by=("source_system",))
     schema = "event_id string, value string, source_system string"
     return web.sparkSession.read.schema(schema).json(f"{target}/raw").select("source_system", "event_id", "value")
@@ -83,11 +81,8 @@ def run_publish_events(records: DataFrame, target: str, checkpoint: str) -> Data
         checked = check_records(batch).cache()
         try:
             v = F.try_parse_json("body")
-            key = F.coalesce(
-                F.nullif(F.try_variant_get(v, "$.user_id", "string"), F.lit("")),
-                F.nullif(F.try_variant_get(v, "$.event_id", "string"), F.lit("")),
-                F.sha2(F.col("body"), 256),
-            )
+            key = routing_key(F.try_variant_get(v, "$.user_id", "string"), F.try_variant_get(v, "$.event_id", "string"),
+                              F.col("body"))
             sent = checked.where(F.col("status") == "valid").select("record_id", key.alias("key"), F.col("body").alias("value"))
             sent.write.mode("overwrite").parquet(batch_path(f"{target}/published", batch_id))
             checked.where(F.col("status") != "valid").select("record_id", "feed", "body", "status", "reason").write.mode(

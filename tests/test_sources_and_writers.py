@@ -77,6 +77,14 @@ def test_validation_outputs(spark, sf001, scratch):
     assert valid == sum(r.passed for r in summary.collect())
     assert rejected == sum(r.failed for r in summary.collect())
     assert spark.read.parquet(f"{scratch}/typed/order").where(F.col("order_id").isNull()).count() == 0
+    typed = {r.schema_name: r["count"] for r in (
+        spark.read.parquet(f"{scratch}/typed/{name}").groupBy().count().withColumn("schema_name", F.lit(name))
+        for name in ("crm_profile", "order", "web_clickstream", "mobile_event", "marketing_event"))
+        for r in [r.first()]}
+    assert sum(typed.values()) == valid
+    web_typed = spark.read.parquet(f"{scratch}/typed/web_clickstream")
+    assert dict(web_typed.dtypes)["event_timestamp"] == "timestamp"
+    assert web_typed.where(F.col("event_timestamp").isNull()).count() == 0
 
 
 def test_golden_pipeline_outputs(spark, sf001, scratch):
@@ -124,3 +132,16 @@ def test_raw_landing_restart_keeps_every_message(spark, sf001, scratch):
     assert result.count() == web.count() + mobile.count()
     sample = json.loads(result.where("source_system = 'web'").first().value)
     assert "event_id" in sample and all(v is not None for v in sample.values())
+
+
+def test_catalog_snapshot(spark, scratch):
+    from profilekit.sources.catalog import snapshot_catalog_tables
+
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS crm_snapshot_test LOCATION '{scratch}/warehouse'")
+    spark.range(5).write.saveAsTable("crm_snapshot_test.customers")
+    spark.range(3).write.saveAsTable("crm_snapshot_test.customer_notes")
+    spark.range(2).write.saveAsTable("crm_snapshot_test.orders")
+    manifest = snapshot_catalog_tables(spark, [("crm_snapshot_test", "customer%")], f"{scratch}/copies")
+    assert {(r.source_table, r.rows) for r in manifest.collect()} == {("customers", 5), ("customer_notes", 3)}
+    assert spark.read.parquet(f"{scratch}/copies/crm_snapshot_test/customers").count() == 5
+    spark.sql("DROP DATABASE crm_snapshot_test CASCADE")
