@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from profilekit.operators.latest import latest_per_key
+
 STORE_COLUMNS = [
     "profile_id_str", "profile_id", "user_id", "email_normalized", "first_name_std", "last_name_std", "ingest_date",
 ]
@@ -37,15 +39,23 @@ def profile_documents(store: DataFrame) -> DataFrame:
 def upsert(store: DataFrame, items: DataFrame, key: str = "profile_id_str") -> DataFrame:
     """Replace whole items by key and keep stored keys absent from the batch.
 
-    A key repeated in the batch keeps its last row by ``profile_id``; attributes missing
-    from an item become NULL even if they were stored before.
+    A key repeated in the batch keeps its row with the latest ingest date (ties resolve on
+    the values); attributes missing from an item become NULL even if stored before.
     """
     cols = [c for c in STORE_COLUMNS if c in store.columns]
-    batch = items.select(*cols)
+    order = ["ingest_date"] if "ingest_date" in cols else []
+    batch = latest_per_key(items.select(*cols), [key], order, [c for c in cols if c != key]).select(*cols)
     kept = store.select(*cols).join(batch.select(key), key, "left_anti")
     return kept.unionByName(batch)
 
 
+def upsert_documents(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """Documents keyed by ``profile_id_str``: fresh ones replace stored ones whole, others stay."""
+    if stored is None:
+        return fresh
+    return stored.join(fresh.select("profile_id_str"), "profile_id_str", "left_anti").unionByName(fresh)
+
+
 def lookup(store: DataFrame, requests: DataFrame, id_col: str = "customer_id") -> DataFrame:
     """Answer each request: 200 and the document for a stored id, else 404 and an error body.
 

@@ -50,12 +50,13 @@ def build_golden_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_golden_pipeline(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Write standardized contacts, the unresolved output and enriched golden records."""
+    """Write standardized contacts, the unresolved output, golden records and enriched golden records."""
     gold, unresolved, crm, web = _golden_parts(spark, data_dir)
     sink_parquet(crm, f"{target}/standardized/crm")
     sink_parquet(web, f"{target}/standardized/clickstream")
     sink_parquet(unresolved, f"{target}/golden/unresolved")
-    sink_parquet(flag_high_value(gold), f"{target}/golden/enriched")
+    sink_parquet(gold, f"{target}/golden/records")
+    sink_parquet(flag_high_value(spark.read.parquet(f"{target}/golden/records")), f"{target}/golden/enriched")
     return spark.read.parquet(f"{target}/golden/enriched")
 
 

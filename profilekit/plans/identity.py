@@ -77,12 +77,16 @@ UNION ALL SELECT profile_id, user_id, 'mobile', 1.0::DOUBLE FROM c WHERE user_id
 """
 
 
-def run_identity_resolution(spark: SparkSession, data_dir: str, target: str, ingest_date: str | None = None) -> DataFrame:
-    """Write master, identity map and profile documents under ``target``; return the map.
+def run_identity_resolution(spark: SparkSession, data_dir: str, target: str, ingest_date: str | None = None,
+                            version: int = 1) -> DataFrame:
+    """Write master and identity map under ``target``, and upsert the profile documents
+    into the document store ``target/store`` as ``version``; return the map.
 
-    A missing non-CRM source reads as empty; a missing CRM table is an error.
+    A missing non-CRM source reads as empty; a missing CRM table is an error. The store
+    version being read is never overwritten.
     """
-    from profilekit.operators.store import profile_documents
+    from profilekit.operators.store import profile_documents, upsert_documents
+    from profilekit.streaming.versioned import VersionedTable
 
     crm = spark.read.parquet(table_path(data_dir, "crm_profiles"))
     customers = number_profiles(standardize_crm(crm, ingest_date))
@@ -94,7 +98,10 @@ def run_identity_resolution(spark: SparkSession, data_dir: str, target: str, ing
     master = build_master(customers)
     sink_parquet(master, f"{target}/master/customer")
     sink_parquet(imap, f"{target}/master/customer_ids")
-    sink_parquet(profile_documents(master).sortWithinPartitions("profile_id_str"), f"{target}/store/documents")
+    store = VersionedTable(spark, f"{target}/store")
+    previous = store.read_before(version) if store.latest(before=version) is not None else None
+    fresh = profile_documents(spark.read.parquet(f"{target}/master/customer"))
+    store.commit(upsert_documents(previous, fresh).sortWithinPartitions("profile_id_str"), version)
     return spark.read.parquet(f"{target}/master/customer_ids")
 
 

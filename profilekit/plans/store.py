@@ -150,3 +150,15 @@ SELECT n.*, CASE WHEN o.profile_id_str IS NULL THEN 'added'
                  ELSE 'changed' END AS change
 FROM new_store n LEFT JOIN profile_store o ON n.profile_id_str = o.profile_id_str
 """
+
+
+def run_refresh(spark: SparkSession, data_dir: str, target: str, version: int, ingest_date: str | None = None) -> DataFrame:
+    """End to end: write the standardized CRM table, master and identity map, and the new
+    store version ``version`` under ``target``; return the per-id change report."""
+    from profilekit.plans.crm import write_standardized_crm
+    from profilekit.plans.identity import run_identity_resolution
+
+    write_standardized_crm(spark, data_dir, f"{target}/standardized/crm", ingest_date)
+    run_identity_resolution(spark, data_dir, target, ingest_date, version)
+    new_store = write_store_version(spark, data_dir, f"{target}/profile_store", version, ingest_date)
+    return change_report(read_table(spark, data_dir, "profile_store"), new_store)

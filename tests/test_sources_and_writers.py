@@ -98,8 +98,8 @@ def test_identity_outputs_and_missing_sources(spark, sf001, scratch):
     imap = identity.run_identity_resolution(spark, sf001, scratch, ingest_date="2025-06-01")
     assert sorted(imap.collect()) == sorted(identity.resolve_identities(spark, sf001).collect())
     master = spark.read.parquet(f"{scratch}/master/customer")
-    docs = spark.read.parquet(f"{scratch}/store/documents")
-    assert master.count() == docs.count()
+    docs = spark.read.parquet(f"{scratch}/store/v=000000000001")
+    assert master.select("profile_id_str").distinct().count() == docs.count()
     assert all("null" not in r.document for r in docs.limit(50).collect())
     lonely = os.path.join(scratch, "only-crm")
     os.makedirs(lonely)
@@ -145,3 +145,13 @@ def test_catalog_snapshot(spark, scratch):
     assert {(r.source_table, r.rows) for r in manifest.collect()} == {("customers", 5), ("customer_notes", 3)}
     assert spark.read.parquet(f"{scratch}/copies/crm_snapshot_test/customers").count() == 5
     spark.sql("DROP DATABASE crm_snapshot_test CASCADE")
+
+
+def test_refresh_writes_every_output(spark, sf001, scratch):
+    from profilekit.plans import store
+
+    report = store.run_refresh(spark, sf001, scratch, 1, ingest_date="2025-07-01")
+    assert sorted(report.collect()) == sorted(store.refresh_profile_store(spark, sf001, "2025-07-01").collect())
+    for part in ("standardized/crm", "master/customer", "master/customer_ids", "store/v=000000000001",
+                 "profile_store/v=000000000001"):
+        assert spark.read.parquet(f"{scratch}/{part}").count() > 0

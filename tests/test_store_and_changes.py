@@ -23,6 +23,8 @@ def test_upsert_replaces_whole_items_and_keeps_others(spark):
     assert sorted(upsert(new, items).collect()) == sorted(new.collect())
     changes = {r.profile_id_str: r.change for r in change_report(old, new).collect()}
     assert changes == {"1": "changed", "2": "unchanged"}
+    twice = items.unionByName(spark.createDataFrame([("1", 1, "u1", "z@x", "Ann", "Lee", dt.date(2025, 3, 1))], STORE_SCHEMA))
+    assert {r.profile_id_str: r.email_normalized for r in upsert(old, twice).collect()} == {"1": "z@x", "2": "b@x"}
 
 
 def test_lookup_statuses(spark):
