@@ -1,7 +1,8 @@
 """Versioned Parquet tables: write a new version, never overwrite the one being read.
 
-A table lives under ``root/v=<version>``; a version counts once Spark's committer wrote
-its ``_SUCCESS`` marker. Streaming jobs name versions by micro-batch id, so a batch
+A table lives under ``root/v=<version>``; a version counts once its own ``_COMMITTED``
+marker exists, written after Spark's job commit (so it does not depend on whether the
+cluster writes ``_SUCCESS`` files). Streaming jobs name versions by micro-batch id, so a batch
 replayed after a restart rewrites its own version from the same predecessor and the
 result is unchanged.
 """
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _PREFIX = "v="
+_MARKER = "_COMMITTED"
 
 
 class VersionedTable:
@@ -38,7 +40,7 @@ class VersionedTable:
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             if status.isDirectory() and name.startswith(_PREFIX):
-                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _MARKER)):
                     found.append(int(name[len(_PREFIX):]))
         return sorted(found)
 
@@ -67,3 +69,5 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int) -> None:
         """Write ``df`` as ``version``; rewriting the same version replaces only that version."""
         df.write.mode("overwrite").parquet(self.path(version))
+        fs, _ = self._fs()
+        fs.create(self.spark._jvm.org.apache.hadoop.fs.Path(self.path(version), _MARKER), True).close()
