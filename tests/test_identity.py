@@ -1,7 +1,5 @@
 """Profile numbering, stable ids, linking, connected components and near duplicates."""
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 

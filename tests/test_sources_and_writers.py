@@ -155,3 +155,20 @@ def test_refresh_writes_every_output(spark, sf001, scratch):
     for part in ("standardized/crm", "master/customer", "master/customer_ids", "store/v=000000000001",
                  "profile_store/v=000000000001"):
         assert spark.read.parquet(f"{scratch}/{part}").count() > 0
+
+
+def test_small_operators(spark, sf001, scratch):
+    from profilekit.functions.contact import name_block_key
+    from profilekit.operators.golden import fill_missing
+    from profilekit.plans import store, web
+    from profilekit.sources.files import scan_parquet
+
+    df = spark.createDataFrame([("Ölund", None), (None, "555")], "last_name string, phone string")
+    assert [r.k for r in df.select(name_block_key("last_name").alias("k")).collect()] == ["ö", None]
+    assert [r.phone for r in fill_missing(df, {"phone": ""}).collect()] == ["", "555"]
+    assert scan_parquet(spark, f"{sf001}/profile_store.parquet").count() > 0
+    web.write_deduplicated_events(spark, sf001, f"{scratch}/dedup")
+    deduped = spark.read.parquet(f"{scratch}/dedup/web")
+    assert deduped.count() == deduped.select("event_id").distinct().count()
+    store.write_documents(spark, sf001, f"{scratch}/docs")
+    assert spark.read.parquet(f"{scratch}/docs").count() == store.profile_documents_job(spark, sf001).count()

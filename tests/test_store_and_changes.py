@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from profilekit.operators.changes import apply_changes, history, merge_change_state, select_changes, wildcard_regex
 from profilekit.operators.store import STORE_COLUMNS, change_report, lookup, upsert
 from profilekit.plans import store
