@@ -202,17 +202,24 @@ def run_order_status(orders: DataFrame, target: str, checkpoint: str) -> DataFra
 
 
 def run_validation_summary(records: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Running per-feed passed, failed and no-contract counts."""
+    """Running per-feed passed, failed and no-contract counts.
+
+    A native streaming aggregation: Spark's state store keeps the running counts in the
+    checkpoint, and each micro-batch writes the complete counts as a new table version.
+    """
     spark = records.sparkSession
     schema = T.StructType([T.StructField("feed", T.StringType())] + [
         T.StructField(c, T.LongType()) for c in ("passed", "failed", "no_contract")])
     counts = VersionedTable(spark, f"{target}/counts", schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        both = counts.read_before(batch_id).unionByName(summarize(check_records(batch)))
-        counts.commit(both.groupBy("feed").agg(*[F.sum(c).alias(c) for c in ("passed", "failed", "no_contract")]), batch_id)
+        counts.commit(batch, batch_id)
 
-    run_batches(records, checkpoint, handle)
+    query = (
+        summarize(check_records(records)).writeStream.outputMode("complete").foreachBatch(handle)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
     return counts.read()
 
 

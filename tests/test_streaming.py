@@ -66,3 +66,16 @@ def test_session_windows_merge_bridging_events(spark, scratch):
                                       f"{scratch}/ckpt")
     got = sorted((r.user_id, r.window_start, r.window_end, r.events) for r in result.collect())
     assert got == [("u1", base, base + dt.timedelta(minutes=90), 3), ("u2", base, base + dt.timedelta(minutes=30), 1)]
+
+
+def test_validation_counts_survive_restart(spark, sf001, scratch):
+    from profilekit.plans.validation import validation_summary
+
+    raw = spark.read.parquet(f"{sf001}/raw_records.parquet")
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    first, second = raw.randomSplit([0.5, 0.5], seed=2)
+    land(first, src, 2)
+    jobs.run_validation_summary(file_stream(spark, src, raw.schema), out, ckpt)
+    land(second, src, 2)
+    again = jobs.run_validation_summary(file_stream(spark, src, raw.schema), out, ckpt)
+    assert sorted(again.collect()) == sorted(validation_summary(spark, sf001).collect())
