@@ -27,11 +27,13 @@ def dense_number(
     start: Column | int = 1,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order`` (ties take consecutive numbers)."""
-    spark = df.sparkSession
-    n_parts = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    """Add ``name`` = start, start+1, ... following ``order`` (ties take consecutive numbers).
+
+    Without ``partitions`` the range exchange is sized by adaptive execution.
+    """
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     tagged = materialize(
-        df.repartitionByRange(n_parts, *order)
+        ranged
         .sortWithinPartitions(*order)
         .withColumn("__dn_mid", F.monotonically_increasing_id())
     )
