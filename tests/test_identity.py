@@ -1,6 +1,8 @@
 """Profile numbering, stable ids, linking, connected components and near duplicates."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from profilekit.operators.identity import assign_ids, link_source
@@ -102,3 +104,15 @@ def test_near_duplicates_match_all_pairs(spark, max_distance):
             if ua < ub and pa == pb and _levenshtein(na, nb) <= max_distance:
                 want.add((ua, ub, _levenshtein(na, nb)))
     assert got == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.text(alphabet="abc", max_size=3)), min_size=1, max_size=60),
+       st.integers(min_value=1, max_value=6))
+def test_dense_numbers_property(spark, keys, parts):
+    df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(parts)
+    out = dense_number(df, [F.col("k").asc_nulls_first()], name="n", partitions=parts)
+    rows = sorted((r.n, r.k) for r in out.collect())
+    assert [n for n, _ in rows] == list(range(1, len(keys) + 1))
+    ordered = [k for _, k in rows]
+    assert ordered == sorted(keys, key=lambda k: (k is not None, k or ""))
