@@ -50,9 +50,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     current = materialize(edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct())
     for _ in range(max_rounds):
         nxt = materialize(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        # Both edge sets are distinct and materialized: equal sizes and no new edge mean no change.
+        changed = nxt.count() != current.count() or nxt.exceptAll(current).limit(1).count() > 0
         current = nxt
-        if changed == 0:
+        if not changed:
             break
     else:
         raise RuntimeError("connected components did not converge")
