@@ -196,9 +196,12 @@ def identity_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
     users = reduce(
         DataFrame.unionByName, [df.select("user_id") for df in (crm, orders, web, mobile, marketing)]
     ).where(F.col("user_id").isNotNull()).distinct()
+    # A value held by a single user links nobody; only shared values enter the graph.
+    shared = attrs.groupBy("attr").agg(F.count(F.lit(1)).alias("_users")).where(F.col("_users") >= 2)
+    links = attrs.join(shared.select("attr"), "attr", "left_semi")
     # User nodes sort before attribute nodes, so a component's smallest node is a user.
     user_node = F.concat(F.lit("0"), F.col("user_id"))
-    edges = attrs.select(user_node.alias("src"), F.concat(F.lit("1"), F.col("attr")).alias("dst"))
+    edges = links.select(user_node.alias("src"), F.concat(F.lit("1"), F.col("attr")).alias("dst"))
     labels = connected_components(users.select(user_node.alias("id")), edges)
     labelled = materialize(
         labels.select(F.expr("substr(id, 2)").alias("user_id"), F.expr("substr(component, 2)").alias("cluster_id"))
