@@ -59,3 +59,26 @@ def test_attribution_matches_brute_force(spark):
             t, e = max(cands)
             want[oid] = (e, round((at - t).total_seconds() / 3600, 6))
     assert got == want
+
+
+def test_visits_across_bucket_boundaries(spark):
+    from profilekit.operators.sessions import number_visits
+
+    base = dt.datetime(2025, 1, 1, 23, 50)
+    offsets = [0, 25, 55, 86, 86, 200, 230, 231, 2000, 2029, 2060, 2061]  # minutes
+    rows = [("s1", f"e{i:02d}", base + dt.timedelta(minutes=m)) for i, m in enumerate(offsets)]
+    rng = random.Random(11)
+    rows += [("s2", f"r{i:03d}", base + dt.timedelta(minutes=rng.randrange(0, 5000))) for i in range(150)]
+    df = spark.createDataFrame(rows, "session_id string, event_id string, event_timestamp timestamp")
+    for bucket in (3600, 86400, 7 * 86400):
+        got = {r.event_id: r.visit_no for r in number_visits(df, bucket_seconds=bucket).collect()}
+        want = {}
+        for s in ("s1", "s2"):
+            mine = sorted((t, e) for ss, e, t in rows if ss == s)
+            visit, prev = 0, None
+            for t, e in mine:
+                if prev is None or (t - prev).total_seconds() > 1800:
+                    visit += 1
+                want[e] = visit
+                prev = t
+        assert got == want, bucket
