@@ -395,3 +395,33 @@ def run_session_windows(web: DataFrame, target: str, checkpoint: str, gap_minute
     return everything.select(
         "user_id", F.col("start").alias("window_start"),
         (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("window_end"), "events")
+
+
+def run_late_event_audit(web: DataFrame, mobile: DataFrame, target: str, checkpoint: str,
+                         lateness_hours: int = 6) -> DataFrame:
+    """Per source and event hour: rows received, and rows too late to count (landing more than
+    ``lateness_hours`` after their event time), to tune the lateness bound of live counters.
+
+    A native streaming aggregation: the state store keeps the running counts, and each
+    micro-batch writes the complete counts as a new table version.
+    """
+    spark = web.sparkSession
+    cols = ["event_timestamp", "ingestion_timestamp"]
+    stream = web.select(F.lit("web").alias("source_system"), *cols).unionByName(
+        mobile.select(F.lit("mobile").alias("source_system"), *cols))
+    delay = F.unix_micros("ingestion_timestamp") - F.unix_micros("event_timestamp")
+    counts = stream.groupBy(F.date_trunc("hour", "event_timestamp").alias("window_start"), "source_system").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(delay > lateness_hours * 3_600_000_000).alias("late_rows"),
+    )
+    table = VersionedTable(spark, f"{target}/audit")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table.commit(batch, batch_id)
+
+    query = (
+        counts.writeStream.outputMode("complete").foreachBatch(handle)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    return table.read()
