@@ -344,7 +344,10 @@ def run_active_users_hourly(web: DataFrame, mobile: DataFrame, target: str, chec
 
     run_batches(stream, checkpoint, handle)
     everything = read_batches(spark, f"{target}/closed", schema).unionByName(open_hours.read())
-    return everything.groupBy("window_start", "source_system").agg(
+    # An hour reopened by a row arriving after it closed appears in both parts: merge per
+    # key first, so every counted row counts once and every user once, in any arrival order.
+    per_user = everything.groupBy("window_start", "source_system", "user_id").agg(F.sum("events").alias("events"))
+    return per_user.groupBy("window_start", "source_system").agg(
         F.sum("events").alias("events"), F.count("user_id").alias("users"))
 
 
@@ -391,7 +394,9 @@ def run_session_windows(web: DataFrame, target: str, checkpoint: str, gap_minute
             judged.unpersist()
 
     run_batches(signed_in, checkpoint, handle)
-    everything = read_batches(spark, f"{target}/closed", schema).unionByName(open_sessions.read())
+    # Sessions closed before a bridging row arrived are merged again when read.
+    everything = merge_sessions(
+        read_batches(spark, f"{target}/closed", schema).unionByName(open_sessions.read()), gap_minutes * 60)
     return everything.select(
         "user_id", F.col("start").alias("window_start"),
         (F.col("last") + F.expr(f"INTERVAL {gap_minutes} MINUTES")).alias("window_end"), "events")

@@ -79,3 +79,41 @@ def test_validation_counts_survive_restart(spark, sf001, scratch):
     land(second, src, 2)
     again = jobs.run_validation_summary(file_stream(spark, src, raw.schema), out, ckpt)
     assert sorted(again.collect()) == sorted(validation_summary(spark, sf001).collect())
+
+
+def test_hourly_users_survive_restart_and_drop_late_rows(spark, sf001, scratch):
+    web = spark.read.parquet(f"{sf001}/web_events.parquet")
+    mobile = spark.read.parquet(f"{sf001}/mobile_events.parquet")
+    cut = web.select(F.percentile_approx("ingestion_timestamp", 0.5)).first()[0]
+    w_src, m_src, out, ckpt = f"{scratch}/w", f"{scratch}/m", f"{scratch}/out", f"{scratch}/ckpt"
+    land(web.where(F.col("ingestion_timestamp") <= cut), w_src, 2)
+    land(mobile.where(F.col("ingestion_timestamp") <= cut), m_src, 2)
+    jobs.run_active_users_hourly(file_stream(spark, w_src, web.schema), file_stream(spark, m_src, mobile.schema), out, ckpt)
+    land(web.where(F.col("ingestion_timestamp") > cut), w_src, 2)
+    land(mobile.where(F.col("ingestion_timestamp") > cut), m_src, 2)
+    got = jobs.run_active_users_hourly(file_stream(spark, w_src, web.schema), file_stream(spark, m_src, mobile.schema),
+                                       out, ckpt)
+    both = web.select(F.lit("web").alias("source_system"), "user_id", "event_timestamp", "ingestion_timestamp").unionByName(
+        mobile.select(F.lit("mobile").alias("source_system"), "user_id", "event_timestamp", "ingestion_timestamp"))
+    counted = both.where((F.unix_micros("ingestion_timestamp") - F.unix_micros("event_timestamp")) <= 6 * 3_600_000_000)
+    want = counted.groupBy(F.date_trunc("hour", "event_timestamp").alias("window_start"), "source_system").agg(
+        F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_session_windows_any_arrival_order(spark, sf001, scratch):
+    web = spark.read.parquet(f"{sf001}/web_events.parquet")
+    src, out, ckpt = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ckpt"
+    first, second = web.randomSplit([0.5, 0.5], seed=4)
+    land(first, src, 2)
+    jobs.run_session_windows(file_stream(spark, src, web.schema), out, ckpt)
+    land(second, src, 2)
+    got = jobs.run_session_windows(file_stream(spark, src, web.schema), out, ckpt)
+    counted = web.where(F.col("user_id").isNotNull() & (
+        (F.unix_micros("ingestion_timestamp") - F.unix_micros("event_timestamp")) <= 6 * 3_600_000_000))
+    intervals = counted.select("user_id", F.col("event_timestamp").alias("start"), F.col("event_timestamp").alias("last"),
+                               F.lit(1).cast("bigint").alias("events"))
+    want = jobs.merge_sessions(intervals).select(
+        "user_id", F.col("start").alias("window_start"),
+        (F.col("last") + F.expr("INTERVAL 30 MINUTES")).alias("window_end"), "events")
+    assert sorted(got.collect()) == sorted(want.collect())
