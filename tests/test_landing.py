@@ -39,3 +39,52 @@ def test_api_payloads(spark):
     got = {r.fetch_id: (r.object_key, r.records) for r in land_payloads(df).collect()}
     key = "marketing/raw/events_20250617T073106.json"
     assert got == {1: (key, 2), 2: (key, 3), 5: (key, None)}
+
+
+def _strict(text):
+    import json
+
+    def pairs(items):
+        keys = [k for k, _ in items]
+        if len(keys) != len(set(keys)):
+            raise ValueError("repeated key")
+        return dict(items)
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    return json.loads(text, object_pairs_hook=pairs, parse_constant=no_constants)
+
+
+def test_tables_match_python_parsing(spark, data_root):
+    import os
+
+    from profilekit.plans import landing
+
+    for folder in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        uploads = spark.read.parquet(f"{data_dir}/upload_files.parquet").collect()
+        want = {}
+        for r in uploads:
+            if not r.path.startswith("batch/"):
+                continue
+            try:
+                doc = _strict(r.body)
+                reason = None if isinstance(doc, list) else "not_array"
+            except ValueError:
+                reason = "malformed"
+            accepted = reason is None
+            want[r.path] = (("raw/" if accepted else "error/") + r.path[len("batch/"):], accepted, reason)
+        got = {r.path: (r.dest, r.accepted, r.reason) for r in landing.route_upload_files(spark, data_dir).collect()}
+        assert got == want
+        responses = spark.read.parquet(f"{data_dir}/api_responses.parquet").collect()
+        expected = {}
+        for r in responses:
+            try:
+                doc = _strict(r.body)
+            except ValueError:
+                continue
+            count = len(doc) if isinstance(doc, (list, dict)) else None
+            expected[r.fetch_id] = (f"marketing/raw/events_{r.fetched_at:%Y%m%dT%H%M%S}.json", count)
+        got = {r.fetch_id: (r.object_key, r.records) for r in landing.land_api_payloads(spark, data_dir).collect()}
+        assert got == expected
