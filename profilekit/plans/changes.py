@@ -99,6 +99,14 @@ def snapshot_source_tables(spark: SparkSession, data_dir: str, rules: Sequence[t
     return snapshot_tables(read_table(spark, data_dir, "crm_changes"), rules)
 
 
+SNAPSHOT_SOURCE_TABLES_SQL = """
+SELECT source_schema, source_table, user_id, seq, email, first_name, last_name, phone, loyalty_tier, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY source_schema, source_table, user_id ORDER BY seq DESC) AS rn FROM (
+    SELECT DISTINCT ON (source_schema, source_table, seq) * FROM crm_changes WHERE source_schema = 'crm'))
+WHERE rn = 1 AND op <> 'D'
+"""
+
+
 def write_snapshots(spark: SparkSession, data_dir: str, target: str, rules=DEFAULT_RULES) -> DataFrame:
     """Write each matched table under ``target`` partitioned by schema and table; return a manifest."""
     snap = snapshot_source_tables(spark, data_dir, rules)
