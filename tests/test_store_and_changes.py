@@ -3,6 +3,9 @@
 import datetime as dt
 import json
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
 from profilekit.operators.changes import apply_changes, history, merge_change_state, select_changes, wildcard_regex
 from profilekit.operators.store import STORE_COLUMNS, change_report, lookup, upsert
 from profilekit.plans import store
@@ -78,3 +81,23 @@ def test_wildcards_are_literal_except_percent():
     import re
     assert re.match(wildcard_regex("crm"), "crm") and not re.match(wildcard_regex("crm"), "crm_stage")
     assert re.match(wildcard_regex("cust_%"), "cust_notes") and not re.match(wildcard_regex("cust_%"), "custXnotes")
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 8), st.sampled_from(["a@x", "b@x", None])), max_size=8),
+       st.lists(st.tuples(st.integers(1, 12), st.sampled_from(["c@x", None])), max_size=8))
+def test_upsert_is_idempotent_and_keeps_others(spark, stored, batch):
+    day = dt.date(2025, 1, 1)
+
+    def frame(rows, when):
+        unique = {i: e for i, e in rows}
+        data = [(str(i), i, f"u{i}", e, None, None, when) for i, e in unique.items()]
+        return spark.createDataFrame(data, STORE_SCHEMA)
+
+    old, items = frame(stored, day), frame(batch, dt.date(2025, 2, 1))
+    once = upsert(old, items)
+    twice = upsert(once, items)
+    assert sorted(once.collect()) == sorted(twice.collect())
+    batch_ids = {str(i) for i, _ in batch}
+    kept = {r.profile_id_str: r for r in old.collect() if r.profile_id_str not in batch_ids}
+    assert {r.profile_id_str: r for r in once.collect() if r.profile_id_str not in batch_ids} == kept
