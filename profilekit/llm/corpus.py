@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
+_LIBRARY_ROOT = str(Path(__file__).resolve().parents[2])
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One corpus table (``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``)."""
+    """One corpus table (``documents``, ``labels``, ``benchmark``, ``pages`` or ``conversations``).
+
+    Python workers of a local session also find this library where the driver found it.
+    """
+    spark.sparkContext.environment.setdefault("PYTHONPATH", _LIBRARY_ROOT)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -114,11 +114,11 @@ def size_of(text: Column) -> Column:
 def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: its id, ``size``, ``text_crc32``, ``old_shard``, new ``shard`` and ``slot`` there.
 
-    ``old_shard`` numbers the present shards from 0; their number must be bounded.
+    ``old_shard`` numbers the present shards from 0 (null counts as 0); their number must be bounded.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     sized = docs.select(
-        F.col(id_col).alias("id"), size_of(F.col(text_col)).alias("size"), F.crc32(text).alias("text_crc32"), old_shard.cast("int").alias("old_shard")
+        F.col(id_col).alias("id"), size_of(F.col(text_col)).alias("size"), F.crc32(text).alias("text_crc32"), F.coalesce(old_shard.cast("int"), F.lit(0)).alias("old_shard")
     )
     dealt = materialize(sized.withColumn("block", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(BLOCKS)).cast("int")))
     blocks = [
