@@ -172,10 +172,12 @@ def keep_one_per_group(
         )
     )
     groups = _groups(hashed.select("fp").distinct(), max_distance)
+    # Copies share a fingerprint: reduce them before the join, so that a large group is one row there.
+    firsts = hashed.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("without"), "id", "h")).alias("first"))
     kept = (
-        hashed.join(groups, "fp", "left")
+        firsts.join(groups, "fp", "left")
         .groupBy(F.coalesce("component", "fp").alias("component"))
-        .agg(F.min(F.struct(F.col("id").isNull().alias("without"), "id", "h")).alias("first"))
+        .agg(F.min("first").alias("first"))
         .select(F.col("first.id").alias("kept_id"), F.col("first.h").alias("kept_key"))
     )
     copies = Window.partitionBy(id_col, key).orderBy(id_col)
