@@ -59,7 +59,7 @@ def name_block_key(col: Column | str) -> Column:
 def email_well_formed(col: Column | str) -> Column:
     """One '@' with non-empty parts, no white space, and a dot inside the domain."""
     c = _c(col)
-    return c.rlike(r"^[^@\s]+@[^@\s]+$") & F.substring_index(c, "@", -1).contains(".")
+    return c.rlike(r"\A[^@\s]+@[^@\s]+\z") & F.substring_index(c, "@", -1).contains(".")
 
 
 def _trim_value(col: Column, data_type: T.DataType) -> Column:

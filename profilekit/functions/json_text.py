@@ -12,6 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MARKER = "end-of-text-4c1d9e"
+_ARRAY, _END = "array-4c1d9e", "end-4c1d9e"
 
 
 def _c(col: Column | str) -> Column:
@@ -27,6 +28,17 @@ def strict_json(col: Column | str) -> Column:
     return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def json_array(col: Column | str) -> Column:
+    """The elements when the text is exactly one JSON array, whatever its size; else NULL.
+
+    A VARIANT holds a bounded number of bytes. Here each element is one, so only a single
+    element is bounded, not the array.
+    """
+    wrapped = F.concat(F.lit(f'{{"{_ARRAY}":'), _c(col), F.lit(f'\n,"{_END}":"{_MARKER}"}}'))
+    parsed = F.from_json(wrapped, f"`{_ARRAY}` array<variant>, `{_END}` string", {"allowNonNumericNumbers": "false"})
+    return F.when(parsed[_END] == _MARKER, parsed[_ARRAY])
+
+
 def json_type(v: Column) -> Column:
     """JSON type of a variant: null, string, boolean, integer (whole number), number, object, array.
 

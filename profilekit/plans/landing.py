@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.functions.json_text import element_count, json_type, strict_json
+from profilekit.functions.json_text import element_count, json_array, json_type, strict_json
 from profilekit.sources.tables import read_table
 
 BATCH_PREFIX = "batch/"
@@ -19,7 +19,9 @@ def route_files(files: DataFrame, path: str = "path", body: str = "body") -> Dat
     """
     candidates = files.where(F.col(path).startswith(BATCH_PREFIX))
     v = strict_json(F.col(body))
-    routed = candidates.withColumn("_t", json_type(v))
+    kind = json_type(v)
+    large = kind.isNull() & json_array(F.col(body)).isNotNull()
+    routed = candidates.withColumn("_t", F.when(large, "array").otherwise(kind))
     accepted = F.coalesce(F.col("_t") == "array", F.lit(False))
     rest = F.expr(f"substr({path}, {len(BATCH_PREFIX) + 1})")
     return routed.select(
@@ -36,12 +38,14 @@ def route_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_files(read_table(spark, data_dir, "upload_files")).drop("body")
 
 
-def write_routed_files(routed: DataFrame, target: str) -> None:
+def write_routed_files(routed: DataFrame, target: str, mode: str = "append") -> None:
     """Write each body unchanged under ``target/dest=<dest>``; originals are left in place.
 
+    A replayed micro-batch passes ``overwrite`` for the folder of that batch.
+
     Bodies are stored whole as a string column, so no line framing can alter them.
     """
-    routed.select("dest", "body").write.mode("append").partitionBy("dest").parquet(target)
+    routed.select("dest", "body").write.mode(mode).partitionBy("dest").parquet(target)
 
 
 def land_payloads(responses: DataFrame) -> DataFrame:
@@ -50,8 +54,12 @@ def land_payloads(responses: DataFrame) -> DataFrame:
     key = F.concat(
         F.lit("marketing/raw/events_"), F.date_format("fetched_at", "yyyyMMdd'T'HHmmss"), F.lit(".json")
     )
-    parsed = responses.withColumn("_v", v).where(F.col("_v").isNotNull())
-    return parsed.select("fetch_id", key.alias("object_key"), element_count(F.col("_v")).alias("records"), "fetched_at", "_v")
+    large = F.when(v.isNull(), F.size(json_array(F.col("body")))).cast("bigint")
+    parsed = responses.withColumns({"_v": v, "_n": large}).where("_v IS NOT NULL OR _n IS NOT NULL")
+    return parsed.select(
+        "fetch_id", key.alias("object_key"), F.coalesce(element_count(F.col("_v")), "_n").alias("records"), "fetched_at",
+        F.coalesce(F.to_json(F.col("_v")), "body").alias("json"),
+    )
 
 
 def land_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +71,7 @@ def write_landed_payloads(spark: SparkSession, data_dir: str, target: str) -> Da
     """Write each key's latest body (ties: largest fetch id) as JSON under ``target/object_key=...``."""
     landed = land_payloads(read_table(spark, data_dir, "api_responses"))
     latest = landed.groupBy("object_key").agg(
-        F.max_by(F.to_json(F.col("_v")), F.struct("fetched_at", "fetch_id")).alias("body")
+        F.max_by("json", F.struct("fetched_at", "fetch_id")).alias("body")
     )
     latest.write.mode("overwrite").partitionBy("object_key").parquet(target)
     return latest

@@ -10,6 +10,7 @@ from profilekit.operators.identity import assign_ids
 from profilekit.operators.latest import latest_crm_rows
 from profilekit.operators.store import STORE_COLUMNS, change_report, lookup, profile_documents, upsert
 from profilekit.plans.crm import CRM_COLUMNS, LATEST_CRM_SQL, _INITCAP
+from profilekit.session import materialize
 from profilekit.sources.tables import read_table
 from profilekit.streaming.versioned import VersionedTable
 
@@ -80,10 +81,13 @@ QUALIFY rank <= 20
 """
 
 
-def store_items(spark: SparkSession, data_dir: str, ingest_date: str | None = None) -> DataFrame:
-    """One store item per CRM user from its current profile, with its stable profile id."""
+def store_items(spark: SparkSession, data_dir: str, ingest_date: str | None = None, store: DataFrame | None = None) -> DataFrame:
+    """One store item per CRM user from its current profile, with its stable profile id.
+
+    Ids continue those of ``store``, by default the landed profile store.
+    """
     crm = read_table(spark, data_dir, "crm_profiles")
-    store = read_table(spark, data_dir, "profile_store")
+    store = read_table(spark, data_dir, "profile_store") if store is None else store
     current = latest_crm_rows(crm.select(*CRM_COLUMNS))
     ids = assign_ids(current.select("user_id"), store.select("user_id", "profile_id"))
     day = F.current_date() if ingest_date is None else F.lit(ingest_date).cast("date")
@@ -104,14 +108,22 @@ def upsert_profile_store(spark: SparkSession, data_dir: str, ingest_date: str |
     return upsert(store, store_items(spark, data_dir, ingest_date))
 
 
+def previous_store(spark: SparkSession, data_dir: str, table: VersionedTable, version: int) -> DataFrame:
+    """The store that ``version`` builds on: the version before it, or the landed store for the first."""
+    if table.latest(before=version) is not None:
+        return table.read_before(version)
+    return read_table(spark, data_dir, "profile_store").select(*STORE_COLUMNS)
+
+
 def write_store_version(spark: SparkSession, data_dir: str, store_root: str, version: int,
                         ingest_date: str | None = None) -> DataFrame:
     """Write the upserted store as version ``version`` under ``store_root`` and return it.
 
-    The version being read is never overwritten; rerunning a version rewrites only itself.
+    Each version builds on the one before it. The version being read is never overwritten; rerunning a version rewrites only itself.
     """
     table = VersionedTable(spark, store_root)
-    table.commit(upsert_profile_store(spark, data_dir, ingest_date), version)
+    previous = previous_store(spark, data_dir, table, version)
+    table.commit(upsert(previous, store_items(spark, data_dir, ingest_date, previous)), version)
     return table.read(version)
 
 
@@ -154,11 +166,17 @@ FROM new_store n LEFT JOIN profile_store o ON n.profile_id_str = o.profile_id_st
 
 def run_refresh(spark: SparkSession, data_dir: str, target: str, version: int, ingest_date: str | None = None) -> DataFrame:
     """End to end: write the standardized CRM table, master and identity map, and the new
-    store version ``version`` under ``target``; return the per-id change report."""
+    store version ``version`` under ``target``; return the per-id change report.
+
+    All of them carry the same id per person, and a later run keeps every id.
+    """
     from profilekit.plans.crm import write_standardized_crm
     from profilekit.plans.identity import run_identity_resolution
 
     write_standardized_crm(spark, data_dir, f"{target}/standardized/crm", ingest_date)
-    run_identity_resolution(spark, data_dir, target, ingest_date, version)
-    new_store = write_store_version(spark, data_dir, f"{target}/profile_store", version, ingest_date)
-    return change_report(read_table(spark, data_dir, "profile_store"), new_store)
+    table = VersionedTable(spark, f"{target}/profile_store")
+    previous = previous_store(spark, data_dir, table, version)
+    profiles = materialize(store_items(spark, data_dir, ingest_date, previous))
+    run_identity_resolution(spark, data_dir, target, ingest_date, version, profiles)
+    table.commit(upsert(previous, profiles), version)
+    return change_report(previous, table.read(version))

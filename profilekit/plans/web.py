@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profilekit.operators.latest import first_copy_per_event
+from profilekit.operators.latest import earliest_per_key, first_copy_per_event
 from profilekit.operators.sessions import number_visits
 from profilekit.sources.tables import read_events, read_table
 
@@ -409,8 +409,7 @@ def dedupe_event_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_arrivals(df: DataFrame, key: str = "event_id", arrival: str = "ingestion_timestamp") -> DataFrame:
     """Full rows of the first arrival of each event, for writing the deduplicated zone."""
-    cols = [c for c in df.columns if c != key]
-    return df.groupBy(key).agg(F.min_by(F.struct(*cols), F.col(arrival)).alias("_r")).select(key, "_r.*")
+    return earliest_per_key(df, [key], [arrival], df.columns)
 
 
 def write_deduplicated_events(spark: SparkSession, data_dir: str, target: str) -> None:

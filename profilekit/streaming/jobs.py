@@ -39,7 +39,7 @@ def run_route_files(uploads: DataFrame, target: str, checkpoint: str) -> DataFra
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = route_files(batch).cache()
         try:
-            write_routed_files(routed, batch_path(f"{target}/files", batch_id))
+            write_routed_files(routed, batch_path(f"{target}/files", batch_id), mode="overwrite")
             routed.drop("body").write.mode("overwrite").parquet(batch_path(f"{target}/routes", batch_id))
         finally:
             routed.unpersist()
@@ -296,10 +296,10 @@ def run_profile_activity(events: DataFrame, profiles: DataFrame, target: str, ch
 
 
 def _counted(events: DataFrame, lateness_hours: int) -> DataFrame:
-    lateness = lateness_hours * 3_600_000_000
-    return events.where(
-        (F.unix_micros("ingestion_timestamp") - F.unix_micros("event_timestamp")) <= lateness
-    )
+    """Events with a time that are not known to be late; a missing arrival time is not lateness."""
+    delay = F.unix_micros("ingestion_timestamp") - F.unix_micros("event_timestamp")
+    late = F.coalesce(delay > lateness_hours * 3_600_000_000, F.lit(False))
+    return events.where(F.col("event_timestamp").isNotNull() & ~late)
 
 
 def run_active_users_hourly(web: DataFrame, mobile: DataFrame, target: str, checkpoint: str,

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from profilekit.functions.contact import clean_contacts, normalize_email, normalize_name, normalize_phone
+from profilekit.functions.contact import clean_contacts, email_well_formed, normalize_email, normalize_name, normalize_phone
 from profilekit.functions.json_text import element_count, json_type, strict_json
 
 
@@ -18,6 +18,11 @@ def test_email_trims_spaces_only(spark):
     assert one(spark, normalize_email("x"), None) is None
 
 
+def test_email_with_a_final_line_break_is_not_well_formed(spark):
+    assert one(spark, email_well_formed("x"), "a@b.com") is True
+    assert one(spark, email_well_formed("x"), "a@b.com\n") is False
+
+
 def test_name_capitalizes_each_space_separated_word(spark):
     assert one(spark, normalize_name("x"), "o'neil mcDONALD anne-marie") == "O'neil Mcdonald Anne-marie"
 

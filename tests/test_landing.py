@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from profilekit.plans.landing import land_payloads, route_files, write_routed_files
 
 
@@ -88,3 +90,13 @@ def test_tables_match_python_parsing(spark, data_root):
             expected[r.fetch_id] = (f"marketing/raw/events_{r.fetched_at:%Y%m%dT%H%M%S}.json", count)
         got = {r.fetch_id: (r.object_key, r.records) for r in landing.land_api_payloads(spark, data_dir).collect()}
         assert got == expected
+
+
+def test_arrays_of_any_size_are_accepted(spark):
+    record = '{"a": "' + "x" * 1000 + '"}'
+    files = spark.range(4).selectExpr("concat('batch/', id) AS path", "id").repartition(4)
+    many = F.concat(F.lit("["), F.repeat(F.lit(record + ","), 139_999), F.lit(record))
+    ends = {0: "]", 1: "] junk", 2: ", NaN]", 3: ""}
+    tail = F.create_map(*[F.lit(x) for kv in ends.items() for x in kv])[F.col("id").cast("int")]
+    routed = route_files(files.withColumn("body", F.concat(many, tail))).drop("body").collect()
+    assert {r["path"][-1]: r["accepted"] for r in routed} == {"0": True, "1": False, "2": False, "3": False}

@@ -99,7 +99,8 @@ def test_identity_outputs_and_missing_sources(spark, sf001, scratch):
     assert sorted(imap.collect()) == sorted(identity.resolve_identities(spark, sf001).collect())
     master = spark.read.parquet(f"{scratch}/master/customer")
     docs = spark.read.parquet(f"{scratch}/store/v=000000000001")
-    assert master.select("profile_id_str").distinct().count() == docs.count()
+    assert master.select("profile_id_str").distinct().count() == master.count()
+    assert docs.count() == spark.read.parquet(f"{sf001}/crm_profiles.parquet").select("user_id").distinct().count()
     assert all("null" not in r.document for r in docs.limit(50).collect())
     lonely = os.path.join(scratch, "only-crm")
     os.makedirs(lonely)
@@ -157,6 +158,34 @@ def test_refresh_writes_every_output(spark, sf001, scratch):
         assert spark.read.parquet(f"{scratch}/{part}").count() > 0
 
 
+def test_refresh_keeps_one_id_per_person(spark, sf001, scratch):
+    from profilekit.plans import store
+
+    tables = f"{scratch}/tables"
+    crm = spark.read.parquet(f"{sf001}/crm_profiles.parquet").where("user_id < 'user-2'")
+    newcomer = crm.limit(1).withColumn("user_id", F.lit("user-0"))
+    for name in ("profile_store", "order_records", "marketing_events", "web_events"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    crm.write.parquet(f"{tables}/crm_profiles.parquet")
+    store.run_refresh(spark, tables, f"{scratch}/out", 1)
+    ids = {r["user_id"]: r["profile_id"] for r in spark.read.parquet(f"{scratch}/out/profile_store/v=000000000001").collect()}
+    newcomer.write.mode("append").parquet(f"{tables}/crm_profiles.parquet")
+    store.run_refresh(spark, tables, f"{scratch}/out", 2)
+    later = spark.read.parquet(f"{scratch}/out/profile_store/v=000000000002").collect()
+    assert {r["user_id"]: r["profile_id"] for r in later if r["user_id"] != "user-0"} == ids
+    emails = {r["profile_id"]: r["email_normalized"] for r in later}
+    for part in ("master/customer", "master/customer_ids"):
+        assert all(emails[r["profile_id"]] == r["email_normalized"] for r in spark.read.parquet(f"{scratch}/out/{part}").collect())
+
+
+def test_first_copies_without_arrival_times_keep_their_columns(spark):
+    from profilekit.plans.web import first_arrivals
+
+    rows = [("a", None, "x"), ("a", None, "x"), ("b", None, "late"), ("b", 5, "first"), ("b", 7, "second")]
+    events = spark.createDataFrame(rows, "event_id string, ingestion_timestamp long, page string")
+    assert sorted(r["page"] for r in first_arrivals(events).collect()) == ["first", "x"]
+
+
 def test_small_operators(spark, sf001, scratch):
     from profilekit.functions.contact import name_block_key
     from profilekit.operators.golden import fill_missing

@@ -95,7 +95,7 @@ def test_hourly_users_survive_restart_and_drop_late_rows(spark, sf001, scratch):
                                        out, ckpt)
     both = web.select(F.lit("web").alias("source_system"), "user_id", "event_timestamp", "ingestion_timestamp").unionByName(
         mobile.select(F.lit("mobile").alias("source_system"), "user_id", "event_timestamp", "ingestion_timestamp"))
-    counted = both.where((F.unix_micros("ingestion_timestamp") - F.unix_micros("event_timestamp")) <= 6 * 3_600_000_000)
+    counted = both.where("ingestion_timestamp IS NULL OR ingestion_timestamp <= event_timestamp + INTERVAL 6 HOURS")
     want = counted.groupBy(F.date_trunc("hour", "event_timestamp").alias("window_start"), "source_system").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"))
     assert sorted(got.collect()) == sorted(want.collect())
@@ -117,3 +117,25 @@ def test_session_windows_any_arrival_order(spark, sf001, scratch):
         "user_id", F.col("start").alias("window_start"),
         (F.col("last") + F.expr("INTERVAL 30 MINUTES")).alias("window_end"), "events")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_rows_without_an_arrival_time_count(spark, scratch):
+    schema = "user_id string, event_timestamp timestamp, ingestion_timestamp timestamp"
+    rows = [("a", "10:00", "10:01"), ("a", "10:20", None), ("a", "10:30", "17:00"), ("b", None, "10:00")]
+    at = lambda t: t and dt.datetime.fromisoformat(f"2025-03-01T{t}:00+00:00")
+    events = spark.createDataFrame([(u, at(e), at(i)) for u, e, i in rows], schema)
+    land(events, f"{scratch}/src", 1)
+    stream = lambda: file_stream(spark, f"{scratch}/src", events.schema)
+    hours = jobs.run_active_users_hourly(stream(), stream(), f"{scratch}/hours", f"{scratch}/c1").collect()
+    assert sorted((r["source_system"], r["events"], r["users"]) for r in hours) == [("mobile", 2, 1), ("web", 2, 1)]
+    sessions = jobs.run_session_windows(stream(), f"{scratch}/sessions", f"{scratch}/c2").collect()
+    assert [(r["user_id"], r["events"]) for r in sessions] == [("a", 2)]
+
+
+def test_replayed_file_routing_writes_each_body_once(spark, scratch):
+    files = spark.createDataFrame([("batch/a.json", "[1]"), ("batch/b.json", "{")], "path string, body string")
+    land(files, f"{scratch}/src", 1)
+    for attempt in ("first", "again"):  # a new checkpoint repeats the batch, as after a crash before its commit
+        jobs.run_route_files(file_stream(spark, f"{scratch}/src", files.schema), f"{scratch}/out", f"{scratch}/{attempt}")
+    bodies = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/out/files")
+    assert sorted(r["body"] for r in bodies.collect()) == ["[1]", "{"]
