@@ -89,20 +89,32 @@ def _parents(parsed: DataFrame) -> DataFrame:
     return found.groupBy("id").agg(F.min("p")["parent"].alias("parent"))
 
 
+def _first_messages(parents: DataFrame) -> DataFrame:
+    """``(id, top, depth)``: the first message above every reply and the replies between.
+
+    Each round doubles how far up the replies look that have not reached a first message;
+    the others are left alone, so one long conversation costs no work on the short ones.
+    """
+    answered = parents.select(F.col("id").alias("parent"), F.lit(False).alias("first"))
+    reach = materialize(
+        parents.join(answered, "parent", "left").select(
+            "id", F.col("parent").alias("top"), F.lit(1).cast("long").alias("depth"), F.coalesce("first", F.lit(True)).alias("first")
+        )
+    )
+    while not (looking := reach.where("NOT first")).isEmpty():
+        above = reach.select(F.col("id").alias("via"), F.col("top").alias("higher"), F.col("depth").alias("more"), F.col("first").alias("done"))
+        stepped = looking.join(above, F.col("top") == F.col("via")).select(
+            "id", F.col("higher").alias("top"), (F.col("depth") + F.col("more")).alias("depth"), F.col("done").alias("first")
+        )
+        reach = materialize(reach.where("first").unionByName(stepped))
+    return reach.drop("first")
+
+
 def link_quotes(messages: DataFrame, id_col: str = "message_id", text_col: str = "text") -> DataFrame:
     """Conversations of the messages, one row per message."""
     parsed = materialize(messages.select(F.col(id_col).alias("id"), parse_quotes(F.col(text_col)).alias("m")).select("id", "m.*"))
     parents = materialize(_parents(parsed.where("id IS NOT NULL")))
-    # Each round doubles how far up every reply has looked, until all have reached a first message.
-    reach = parents.select("id", F.col("parent").alias("top"), F.lit(1).cast("long").alias("depth"))
-    while True:
-        above = reach.select(F.col("id").alias("top"), F.col("top").alias("higher"), F.col("depth").alias("more"))
-        stepped = materialize(reach.join(above, "top", "left"))
-        reach = stepped.select(
-            "id", F.coalesce("higher", "top").alias("top"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
-        )
-        if stepped.where("higher IS NOT NULL").isEmpty():
-            break
+    reach = _first_messages(parents)
     return (
         parsed.select("id", "text")
         .join(parents, "id", "left")
