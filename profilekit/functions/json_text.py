@@ -8,6 +8,10 @@ byte-order mark or an unterminated string fail as a whole.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,3 +73,18 @@ def element_count(v: Column) -> Column:
         .when(t == "object", F.size(F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))))
         .cast("bigint")
     )
+
+
+def member_type(v: Column, path: str) -> Column:
+    """JSON type name of the member at ``path`` (such as ``email`` or ``address.city``); ``VOID`` when null or absent."""
+    return F.coalesce(F.schema_of_variant(F.try_variant_get(v, f"$.{path}", "variant")), F.lit("VOID"))
+
+
+def text_member(v: Column, path: str) -> Column:
+    """The member at ``path`` when it is a string; else NULL."""
+    return F.when(member_type(v, path) == "STRING", F.try_variant_get(v, f"$.{path}", "string"))
+
+
+def text_or_missing(v: Column, paths: Sequence[str]) -> Column:
+    """True when every member at ``paths`` is a string, null or absent."""
+    return reduce(and_, [member_type(v, p).isin("STRING", "VOID") for p in paths])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilekit.operators.golden import (
@@ -13,6 +13,7 @@ from profilekit.operators.golden import (
     order_lists,
     split_unresolved,
 )
+from profilekit.session import fresh_path
 from profilekit.sources.files import sink_parquet
 from profilekit.sources.tables import read_table
 
@@ -92,3 +93,73 @@ BUILD_GOLDEN_PROFILES_SQL = GOLDEN_SQL + """
 SELECT primary_id, first_name, last_name, emails, phones, orders, coalesce(len(orders) > 2, false) AS high_value_flag
 FROM gold
 """
+
+# Day number standing for rows without an ingestion time, which count from the start.
+_ALWAYS = -(2**31)
+
+
+def golden_history(crm: DataFrame, web: DataFrame) -> DataFrame:
+    """Golden records as they were on each ingest date on which they changed.
+
+    ``crm`` and ``web`` are keyed contact rows with ``ingestion_timestamp``. Every value is
+    first reduced to the day it appears, so a key costs one row per day with something new.
+    """
+    rows = crm.unionByName(web, allowMissingColumns=True).withColumn(
+        "_day", F.coalesce(F.unix_date(F.to_date("ingestion_timestamp")), F.lit(_ALWAYS)))
+    named = {c: F.when(F.col(c).isNotNull(), F.struct("user_id", F.col(c).alias("value"))) for c in ("first_name", "last_name")}
+    values = ["email", "phone", "user_id"]
+    seen = rows.groupBy("primary_id", *values).agg(
+        F.min("_day").alias("_day")).select("primary_id", "_day", F.explode(F.array(*[
+            F.struct(F.lit(v).alias("kind"), F.col(v).alias("value")) for v in values])).alias("_v"))
+    seen = seen.where(F.col("_v.value").isNotNull()).groupBy("primary_id", "_v").agg(F.min("_day").alias("_day"))
+    new_values = seen.groupBy("primary_id", "_day").agg(*[
+        F.collect_list(F.when(F.col("_v.kind") == v, F.col("_v.value"))).alias(f"{v}s") for v in values])
+    names = rows.groupBy("primary_id", "_day").agg(*[F.min(c).alias(f"_{n}") for n, c in named.items()])
+    upto = Window.partitionBy("primary_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("primary_id").orderBy("_day")
+    records = names.join(new_values, ["primary_id", "_day"], "left").select(
+        "primary_id", "_day",
+        *[F.min(f"_{n}").over(upto)["value"].alias(n) for n in named],
+        *[F.array_sort(F.flatten(F.collect_list(f"{v}s").over(upto))).alias(f"{v}s") for v in values],
+    )
+    record = F.struct(*named, *[f"{v}s" for v in values])
+    changed = records.withColumns({"_now": record, "_old": F.lag(record).over(before)}).where(
+        ~F.col("_now").eqNullSafe(F.col("_old")))
+    return changed.select(
+        "primary_id", F.when(F.col("_day") != _ALWAYS, F.date_from_unix_date("_day")).alias("ingest_date"),
+        *named, *[f"{v}s" for v in values],
+    )
+
+
+def golden_record_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the history of golden records over ingest dates to ``target`` (default: a new
+    folder of the shared work folder) and return it."""
+    names = ["user_id", "first_name", "last_name"]
+    crm = contact_rows(read_table(spark, data_dir, "crm_profiles"), keep=[*names, "ingestion_timestamp"])
+    web = contact_rows(read_table(spark, data_dir, "web_events"), keep=["ingestion_timestamp"])
+    path = target or fresh_path(spark, "golden-history")
+    sink_parquet(golden_history(split_unresolved(crm)[0], split_unresolved(web)[0]), path)
+    return spark.read.parquet(path)
+
+
+GOLDEN_RECORD_HISTORY_SQL = """
+WITH r AS (
+  SELECT nullif(lower(trim(email, ' ')), '') AS email, nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS phone,
+         trim(user_id, ' ') AS u, trim(first_name, ' ') AS f, trim(last_name, ' ') AS l, ingestion_timestamp AS t FROM crm_profiles
+  UNION ALL SELECT nullif(lower(trim(email, ' ')), ''), nullif(regexp_replace(phone, '[^0-9]', '', 'g'), ''),
+                   NULL, NULL, NULL, ingestion_timestamp FROM web_events),
+k AS (SELECT DISTINCT coalesce(email, phone) AS id, email, phone, u, f, l,
+                      coalesce(CAST(t AT TIME ZONE 'UTC' AS DATE), DATE '0001-01-01') AS d FROM r WHERE coalesce(email, phone) IS NOT NULL),
+p AS (SELECT DISTINCT id, d FROM k),
+g AS (SELECT p.id, p.d, (min(struct_pack(u := u, n := f)) FILTER (WHERE f IS NOT NULL)).n AS first_name,
+             (min(struct_pack(u := u, n := l)) FILTER (WHERE l IS NOT NULL)).n AS last_name,
+             coalesce(list_sort(list(DISTINCT email) FILTER (WHERE email IS NOT NULL)), []) AS emails,
+             coalesce(list_sort(list(DISTINCT phone) FILTER (WHERE phone IS NOT NULL)), []) AS phones,
+             coalesce(list_sort(list(DISTINCT u) FILTER (WHERE u IS NOT NULL)), []) AS user_ids
+      FROM p JOIN k ON k.id = p.id AND k.d <= p.d GROUP BY 1, 2),
+h AS (SELECT *, row(first_name, last_name, emails, phones, user_ids) AS now,
+             lag(row(first_name, last_name, emails, phones, user_ids)) OVER (PARTITION BY id ORDER BY d) AS old,
+             row_number() OVER (PARTITION BY id ORDER BY d) AS n FROM g)
+SELECT id AS primary_id, nullif(d, DATE '0001-01-01') AS ingest_date, first_name, last_name, emails, phones, user_ids
+FROM h WHERE n = 1 OR now IS DISTINCT FROM old
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from profilekit.operators.latest import currency_key, current_orders
 from profilekit.operators.ranking import count_smaller
+from profilekit.session import materialize
 from profilekit.sources.tables import read_table
 
 ORDER_COLUMNS = ["user_id", "status", "order_date", "total_amount", "currency", "items"]
@@ -291,3 +292,52 @@ SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id)
 FROM s WHERE from_status IS NOT NULL AND from_status IS DISTINCT FROM to_status
 GROUP BY 1, 2
 """
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products found in the same order, and how much more often than by chance.
+
+    An order counts once with the products of all its deliveries; cancelled ones are left
+    out. Each product is paired with the rest of its basket row by row, so a very large
+    basket never becomes one large value.
+    """
+    deliveries = read_table(spark, data_dir, "order_records").select(
+        "order_id", F.col("items.product_id").alias("_products"), F.col("status").eqNullSafe("cancelled").alias("_cancelled"))
+    baskets = materialize(
+        deliveries.groupBy("order_id")
+        .agg(F.flatten(F.collect_set("_products")).alias("_products"), F.bool_or("_cancelled").alias("_cancelled"))
+        .where(~F.col("_cancelled"))
+        .select(F.array_sort(F.array_distinct(F.array_compact("_products"))).alias("products"))
+        .where(F.size("products") > 0)
+    )
+    n = baskets.select(F.count(F.lit(1))).scalar()
+    singles = baskets.select(F.explode("products").alias("_p")).groupBy("_p").agg(F.count(F.lit(1)).alias("_orders"))
+    pairs = (
+        baskets.select("products", F.posexplode("products").alias("_i", "product_a"))
+        .select("product_a", F.explode(F.slice("products", F.col("_i") + 2, F.size("products"))).alias("product_b"))
+        .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_both"))
+    )
+    counted = pairs
+    for side in ("a", "b"):
+        counted = counted.join(singles.select(F.col("_p").alias(f"product_{side}"), F.col("_orders").alias(f"orders_{side}")),
+                               f"product_{side}")
+    both = F.col("orders_both")
+    return counted.select(
+        "product_a", "product_b", "orders_both", "orders_a", "orders_b",
+        (both / F.col("orders_a")).alias("confidence_ab"),
+        (both / F.col("orders_b")).alias("confidence_ba"),
+        (both * n / (F.col("orders_a") * F.col("orders_b"))).alias("lift"),
+    )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH ok AS (SELECT order_id FROM order_records GROUP BY 1 HAVING count(*) FILTER (WHERE status = 'cancelled') = 0),
+i AS (SELECT DISTINCT order_id, it.product_id AS p FROM (SELECT order_id, unnest(items) AS it FROM order_records)
+      WHERE it.product_id IS NOT NULL AND order_id IN (SELECT order_id FROM ok)),
+n AS (SELECT count(DISTINCT order_id) AS n FROM i),
+s AS (SELECT p, count(*) AS c FROM i GROUP BY p),
+b AS (SELECT x.p AS a, y.p AS b, count(*) AS c FROM i x JOIN i y ON x.order_id = y.order_id AND x.p < y.p GROUP BY 1, 2)
+SELECT b.a AS product_a, b.b AS product_b, b.c AS orders_both, sa.c AS orders_a, sb.c AS orders_b,
+       b.c / sa.c AS confidence_ab, b.c / sb.c AS confidence_ba, b.c * n / (sa.c * sb.c) AS lift
+FROM b JOIN s sa ON sa.p = b.a JOIN s sb ON sb.p = b.b, n
+"""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from profilekit.functions.contact import normalize_email, normalize_name
-from profilekit.operators.identity import assign_ids
+from profilekit.functions.contact import match_email, normalize_email, normalize_name
+from profilekit.operators.identity import assign_ids, score_matches
 from profilekit.operators.latest import latest_crm_rows
 from profilekit.operators.store import STORE_COLUMNS, change_report, lookup, profile_documents, upsert
 from profilekit.plans.crm import CRM_COLUMNS, LATEST_CRM_SQL, _INITCAP
-from profilekit.session import materialize
+from profilekit.plans.identity import LINKED_SOURCES
+from profilekit.session import fresh_path, materialize
+from profilekit.sources.files import sink_parquet
 from profilekit.sources.tables import read_table
 from profilekit.streaming.versioned import VersionedTable
 
@@ -180,3 +184,71 @@ def run_refresh(spark: SparkSession, data_dir: str, target: str, version: int, i
     run_identity_resolution(spark, data_dir, target, ingest_date, version, profiles)
     table.commit(upsert(previous, profiles), version)
     return change_report(previous, table.read(version))
+
+
+def current_people(crm: DataFrame) -> DataFrame:
+    """One row per CRM user with its normal-form e-mail and names.
+
+    The newest update counts, then the newest ingestion; among rows equal in both, the
+    smallest values.
+    """
+    newest_first = [f for c in ("updated_at", "ingestion_timestamp")
+                    for f in (F.col(c).isNull().alias(f"_no_{c}"), (-F.unix_micros(c)).alias(f"_{c}"))]
+    chosen = F.min(F.struct(*newest_first, "email", "first_name", "last_name")).alias("_r")
+    return crm.groupBy("user_id").agg(chosen).select(
+        "user_id", normalize_email("_r.email").alias("email_normalized"),
+        normalize_name("_r.first_name").alias("first_name_std"), normalize_name("_r.last_name").alias("last_name_std"))
+
+
+def publish_customer_master(spark: SparkSession, data_dir: str, target: str | None = None, version: int = 1,
+                            ingest_date: str | None = None) -> DataFrame:
+    """Publish master, identity map, profile store and documents with one stable id per person.
+
+    Everything goes under ``target`` (default: a new folder of the shared work folder).
+    Ids come from the store version before ``version``, or from the landed store for the
+    first, so later runs change nobody's id. Returns the written master.
+    """
+    root = target or fresh_path(spark, "customer-master")
+    store = VersionedTable(spark, f"{root}/profile_store")
+    documents = VersionedTable(spark, f"{root}/documents")
+    previous = previous_store(spark, data_dir, store, version)
+    people = current_people(read_table(spark, data_dir, "crm_profiles"))
+    ids = assign_ids(people.select("user_id"), previous.select("user_id", "profile_id"))
+    holders = reduce(DataFrame.unionByName, [
+        read_table(spark, data_dir, table).select(match_email("email").alias("email_normalized"), F.lit(name).alias("_source"))
+        for name, table in LINKED_SOURCES.items()
+    ]).where(F.col("email_normalized").isNotNull()).groupBy("email_normalized").agg(F.collect_set("_source").alias("_sources"))
+    day = F.current_date() if ingest_date is None else F.lit(ingest_date).cast("date")
+    master = people.join(ids, "user_id").join(holders, "email_normalized", "left").select(
+        "profile_id", F.col("profile_id").cast("string").alias("profile_id_str"), "user_id", "email_normalized",
+        "first_name_std", "last_name_std",
+        F.array_sort(F.concat(F.array(F.lit("crm")), F.coalesce("_sources", F.array().cast("array<string>")))).alias("sources"),
+        day.alias("ingest_date"),
+    )
+    sink_parquet(master, f"{root}/master/customer")
+    written = spark.read.parquet(f"{root}/master/customer")
+    links = written.select("profile_id", "email_normalized", F.explode("sources").alias("source_system"))
+    sink_parquet(score_matches(links), f"{root}/master/customer_ids")
+    store.commit(upsert(previous, written), version)
+    documents.commit(profile_documents(store.read(version)).sort("profile_id_str"), version)
+    return written
+
+
+PUBLISH_CUSTOMER_MASTER_SQL = """
+WITH cur AS (SELECT user_id, lower(trim(email, ' ')) AS e, first_name, last_name FROM crm_profiles
+             QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST,
+               ingestion_timestamp DESC NULLS LAST, email NULLS FIRST, first_name NULLS FIRST, last_name NULLS FIRST) = 1),
+s AS (SELECT user_id, min(profile_id) AS id FROM profile_store GROUP BY 1),
+n AS (SELECT user_id, (SELECT coalesce(max(profile_id), 0) FROM profile_store) + row_number() OVER (ORDER BY user_id) AS id
+      FROM cur WHERE user_id NOT IN (SELECT user_id FROM s)),
+i AS (SELECT * FROM s UNION ALL SELECT * FROM n),
+k AS (SELECT DISTINCT 'orders' AS src, lower(trim(email, ' ')) AS e FROM order_records
+      UNION ALL SELECT DISTINCT 'marketing', lower(trim(email, ' ')) FROM marketing_events
+      UNION ALL SELECT DISTINCT 'clickstream', lower(trim(email, ' ')) FROM web_events),
+l AS (SELECT e, list(src) AS srcs FROM k WHERE e <> '' GROUP BY e)
+SELECT i.id AS profile_id, CAST(i.id AS VARCHAR) AS profile_id_str, cur.user_id, cur.e AS email_normalized,
+""" + f"""
+       {_INITCAP.format(c='first_name')} AS first_name_std, {_INITCAP.format(c='last_name')} AS last_name_std,
+       list_sort(['crm'] || coalesce(l.srcs, [])) AS sources, CAST(now() AT TIME ZONE 'UTC' AS DATE) AS ingest_date
+FROM cur JOIN i ON i.user_id = cur.user_id LEFT JOIN l ON l.e = cur.e
+"""

@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from profilekit.functions.json_text import text_member
 from profilekit.operators.latest import earliest_per_key, first_copy_per_event
 from profilekit.operators.sessions import number_visits
 from profilekit.sources.tables import read_events, read_table
@@ -165,18 +166,12 @@ WHERE rank <= 10
 """
 
 
-def _string_member(json_text: str, member: str):
-    """The member as text when the JSON object holds it as a string; else NULL."""
-    value = F.try_variant_get(F.try_parse_json(F.col(json_text)), f"$.{member}", "variant")
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def top_products_viewed(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     """The twenty most viewed products over web and mobile, by distinct viewing events."""
     frames = [
         read_table(spark, data_dir, table)
         .where(F.col("event_type") == "product_view")
-        .select(F.lit(source).alias("source_system"), "event_id", _string_member("properties", "product_id").alias("product_id"))
+        .select(F.lit(source).alias("source_system"), "event_id", text_member(F.try_parse_json("properties"), "product_id").alias("product_id"))
         for source, table in (("web", "web_events"), ("mobile", "mobile_events"))
     ]
     views = (
