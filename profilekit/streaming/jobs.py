@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from profilekit.functions.contact import routing_key
+from profilekit.functions.contact import normalize_email, normalize_name, routing_key
 from profilekit.operators.changes import apply_changes, match_rules, merge_change_state, select_changes
 from profilekit.operators.contracts import check_records
 from profilekit.operators.latest import latest_per_key, latest_struct
+from profilekit.operators.numbering import dense_number
+from profilekit.operators.store import STORE_COLUMNS
 from profilekit.plans.landing import route_files, write_routed_files
 from profilekit.plans.marketing import CLICK_TYPES, SEND_TYPES, unique_marketing_events
 from profilekit.plans.validation import summarize
@@ -176,6 +178,54 @@ def run_apply_changes(changes: DataFrame, snapshot: DataFrame, target: str, chec
     return table.read()
 
 
+PROFILE_VALUES = ["email", "first_name", "last_name", "arrived_at"]
+
+
+def run_publish_profiles(changes: DataFrame, stored: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Keep the served profile store up to date as CRM changes arrive, deletes included.
+
+    ``stored`` is the starting store. The state keeps each changed user's newest change and
+    the id given to users the store did not hold, also after their deletion, so a late
+    older change revives nobody and no id is given twice. Users are numbered in the order
+    in which their first change arrives.
+    """
+    spark = changes.sparkSession
+    schema = T.StructType(
+        [T.StructField("user_id", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())]
+        + [changes.schema[v] for v in PROFILE_VALUES] + [T.StructField("profile_id", T.LongType())]
+    )
+    state = VersionedTable(spark, f"{target}/state", schema)
+    known = stored.select("user_id").distinct()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        before = state.read_before(batch_id)
+        rows = select_changes(batch)
+        first = rows.groupBy("user_id").agg(F.min(F.struct("arrived_at", "seq")).alias("_first"))
+        fresh = first.join(before.select("user_id").unionByName(known), "user_id", "left_anti")
+        largest = stored.select("profile_id").unionByName(before.select("profile_id")).agg(F.max("profile_id")).first()[0]
+        numbered = dense_number(fresh, [F.col("_first").asc()], name="profile_id", start=(largest or 0) + 1)
+        ids = before.where(F.col("profile_id").isNotNull()).select("user_id", "profile_id").unionByName(
+            numbered.select("user_id", "profile_id"))
+        merged = merge_change_state(before, rows, values=PROFILE_VALUES)
+        state.commit(merged.join(ids, "user_id", "left").select(*schema.names), batch_id)
+
+    run_batches(changes, checkpoint, handle)
+    return served_profiles(stored, state.read())
+
+
+def served_profiles(stored: DataFrame, state: DataFrame) -> DataFrame:
+    """The starting store with every user's newest change applied."""
+    current = state.where(F.col("op") != "D").select(
+        "user_id", F.col("profile_id").alias("_new_id"), normalize_email("email").alias("email_normalized"),
+        normalize_name("first_name").alias("first_name_std"), normalize_name("last_name").alias("last_name_std"),
+        F.to_date("arrived_at").alias("ingest_date"))
+    untouched = stored.join(state.select("user_id"), "user_id", "left_anti").select(*STORE_COLUMNS)
+    changed = stored.select("user_id", "profile_id_str", "profile_id").join(current, "user_id").select(*STORE_COLUMNS)
+    added = current.where(F.col("_new_id").isNotNull()).withColumns(
+        {"profile_id": F.col("_new_id"), "profile_id_str": F.col("_new_id").cast("string")}).select(*STORE_COLUMNS)
+    return untouched.unionByName(changed).unionByName(added)
+
+
 def run_order_status(orders: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Latest state of every order; a row replaces the stored one only if it was ingested later."""
     spark = orders.sparkSession
