@@ -3,7 +3,8 @@
 Two strings within Levenshtein distance k share a string obtainable from each by at
 most k deletions (each substitution deletes from both sides, each insertion or deletion
 from one). Joining on (block, deletion variant) therefore finds every pair within
-distance k, while strings that share no variant are never compared.
+distance k, while strings that share no variant are never compared. Rows with the same
+string take part once; they are only multiplied into the pairs that are returned.
 """
 
 from __future__ import annotations
@@ -33,21 +34,20 @@ def near_duplicate_pairs(df: DataFrame, id_col: str, block: str, key: str, max_d
     """
     if max_distance > 2:
         raise ValueError("deletion variants cover distances up to 2")
-    variants = df.select(id_col, block, key, F.explode(deletion_variants(key)).alias("_variant")).distinct()
-    left = variants.select(
-        F.col(id_col).alias("user_a"), F.col(block).alias("_blk"), "_variant", F.col(key).alias("_ka")
-    )
-    right = variants.select(
-        F.col(id_col).alias("user_b"), F.col(block).alias("_blk"), "_variant", F.col(key).alias("_kb")
-    )
-    candidates = (
-        left.join(right, ["_blk", "_variant"])
-        .where(F.col("user_a") < F.col("user_b"))
-        .select("user_a", "user_b", "_ka", "_kb")
-        .distinct()
-    )
-    return (
-        candidates.withColumn("distance", F.levenshtein("_ka", "_kb"))
+    holders = df.select(F.col(id_col).alias("_id"), F.col(block).alias("_blk"), F.col(key).alias("_key"))
+    names = holders.groupBy("_blk", "_key").agg(F.count(F.lit(1)).alias("_holders"))
+    variants = names.select("_blk", "_key", F.explode(deletion_variants("_key")).alias("_variant"))
+    near = (
+        variants.withColumnRenamed("_key", "_ka").join(variants.withColumnRenamed("_key", "_kb"), ["_blk", "_variant"])
+        .where(F.col("_ka") < F.col("_kb"))
+        .select("_blk", "_ka", "_kb").distinct()
+        .withColumn("distance", F.levenshtein("_ka", "_kb"))
         .where(F.col("distance") <= max_distance)
-        .select("user_a", "user_b", F.col("distance").cast("int"))
     )
+    shared = names.where(F.col("_holders") >= 2).select(
+        "_blk", F.col("_key").alias("_ka"), F.col("_key").alias("_kb"), F.lit(0).alias("distance"))
+    first = holders.select("_blk", F.col("_key").alias("_ka"), F.col("_id").alias("_a"))
+    second = holders.select("_blk", F.col("_key").alias("_kb"), F.col("_id").alias("_b"))
+    pairs = near.unionByName(shared).join(first, ["_blk", "_ka"]).join(second, ["_blk", "_kb"])
+    return pairs.where((F.col("_a") < F.col("_b")) | ((F.col("_ka") != F.col("_kb")) & (F.col("_a") != F.col("_b")))).select(
+        F.least("_a", "_b").alias("user_a"), F.greatest("_a", "_b").alias("user_b"), F.col("distance").cast("int"))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from profilekit.operators.changes import CHANGE_VALUES, apply_changes, history, match_rules, select_changes
 from profilekit.operators.latest import latest_crm_rows, latest_per_key
-from profilekit.plans.crm import CRM_COLUMNS, LATEST_CRM_SQL
+from profilekit.plans.crm import CRM_CONTACT_COLUMNS, LATEST_CRM_SQL
+from profilekit.session import fresh_path
 from profilekit.sources.tables import read_table
 from profilekit.streaming.versioned import VersionedTable
 
@@ -18,7 +19,7 @@ DEFAULT_RULES: tuple[tuple[str, str], ...] = (("crm", "%"),)
 
 def crm_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full load: each user's current CRM profile."""
-    return latest_crm_rows(read_table(spark, data_dir, "crm_profiles").select(*CRM_COLUMNS)).select(
+    return latest_crm_rows(read_table(spark, data_dir, "crm_profiles").select(*CRM_CONTACT_COLUMNS)).select(
         "user_id", *CHANGE_VALUES
     )
 
@@ -29,9 +30,10 @@ def apply_crm_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_changes(crm_snapshot(spark, data_dir), changes)
 
 
-def write_crm_table_version(spark: SparkSession, data_dir: str, table_root: str, version: int) -> DataFrame:
-    """Write the rebuilt table as a new version; the version being read is never overwritten."""
-    table = VersionedTable(spark, table_root)
+def write_crm_table_version(spark: SparkSession, data_dir: str, table_root: str | None = None, version: int = 1) -> DataFrame:
+    """Write the rebuilt table as a new version under ``table_root`` (default: a new folder of
+    the shared work folder); the version being read is never overwritten."""
+    table = VersionedTable(spark, table_root or fresh_path(spark, "crm-table"))
     table.commit(apply_crm_changes(spark, data_dir), version)
     return table.read(version)
 

@@ -17,7 +17,8 @@ from profilekit.functions.contact import (
 )
 from profilekit.operators.identity import standardize_crm as standardize_crm_rows
 from profilekit.operators.latest import latest_crm_rows
-from profilekit.sources.files import guard_corrupt_input, scan_json_documents, sink_parquet
+from profilekit.session import fresh_path
+from profilekit.sources.files import guard_corrupt_input, scan_json_documents, stored
 from profilekit.sources.tables import read_events, read_table
 
 CRM_COLUMNS = [
@@ -25,6 +26,9 @@ CRM_COLUMNS = [
     "created_at", "updated_at", "ingestion_timestamp",
 ]
 
+# What most jobs need of the current profile: without the address, which is wide.
+CRM_CONTACT_COLUMNS = [c for c in CRM_COLUMNS if c not in ("address", "created_at")]
+
 # DuckDB has no initcap: capitalize each space-separated word of the lower-cased text.
 _INITCAP = "array_to_string(list_transform(string_split(lower(trim({c}, ' ')), ' '), " \
            "lambda w: upper(left(w, 1)) || substr(w, 2)), ' ')"
@@ -36,9 +40,11 @@ def standardize_contacts(spark: SparkSession, data_dir: str, table: str = "crm_p
     return clean_contacts(read_table(spark, data_dir, table))
 
 
-def write_standardized_contacts(spark: SparkSession, data_dir: str, target: str, table: str = "crm_profiles") -> None:
-    """Overwrite the standardized contacts table at ``target``."""
-    sink_parquet(standardize_contacts(spark, data_dir, table), target)
+def write_standardized_contacts(spark: SparkSession, data_dir: str, target: str | None = None,
+                                table: str = "crm_profiles") -> DataFrame:
+    """Overwrite the standardized contacts table at ``target`` (default: a new folder of the
+    shared work folder) and return it."""
+    return stored(standardize_contacts(spark, data_dir, table), target or fresh_path(spark, "contacts"))
 
 
 STANDARDIZE_CONTACTS_SQL = """
@@ -70,9 +76,11 @@ def standardize_crm_exports(spark: SparkSession, path: str, ingest_date: str | N
     return standardize_crm_rows(raw, ingest_date)
 
 
-def write_standardized_crm(spark: SparkSession, data_dir: str, target: str, ingest_date: str | None = None) -> None:
-    """Overwrite the standardized CRM table at ``target``."""
-    sink_parquet(standardize_crm(spark, data_dir, ingest_date), target)
+def write_standardized_crm(spark: SparkSession, data_dir: str, target: str | None = None,
+                           ingest_date: str | None = None) -> DataFrame:
+    """Overwrite the standardized CRM table at ``target`` (default: a new folder of the
+    shared work folder) and return it."""
+    return stored(standardize_crm(spark, data_dir, ingest_date), target or fresh_path(spark, "standardized-crm"))
 
 
 STANDARDIZE_CRM_SQL = f"""
@@ -162,7 +170,7 @@ def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     Each source is aggregated per user before the joins, so every join input is at most
     one row per user and all of them share the user_id partitioning.
     """
-    crm = latest_crm_rows(read_table(spark, data_dir, "crm_profiles").select(*CRM_COLUMNS)).select(
+    crm = latest_crm_rows(read_table(spark, data_dir, "crm_profiles").select(*CRM_CONTACT_COLUMNS)).select(
         "user_id", normalize_email("email").alias("email_normalized"), "loyalty_tier"
     )
     orders = read_table(spark, data_dir, "order_records").groupBy("user_id").agg(

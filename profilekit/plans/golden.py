@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from profilekit.functions.contact import clean_contacts
 from profilekit.operators.golden import (
     attach_orders,
     contact_rows,
@@ -14,7 +15,7 @@ from profilekit.operators.golden import (
     split_unresolved,
 )
 from profilekit.session import fresh_path
-from profilekit.sources.files import sink_parquet
+from profilekit.sources.files import sink_parquet, stored
 from profilekit.sources.tables import read_table
 
 
@@ -28,19 +29,22 @@ def _golden_parts(spark: SparkSession, data_dir: str):
     unresolved = crm_unresolved.select(F.lit("crm").alias("source_system"), "user_id", "email", "phone").unionByName(
         web_unresolved.select(F.lit("clickstream").alias("source_system"), "email", "phone"), allowMissingColumns=True
     )
-    return gold, unresolved, crm, web
+    return gold, unresolved
 
 
 def match_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden records keyed by e-mail or phone, with each customer's sorted order ids."""
-    gold, _, _, _ = _golden_parts(spark, data_dir)
+    gold, _ = _golden_parts(spark, data_dir)
     return gold.select("primary_id", "first_name", "last_name", "emails", "phones", "orders")
 
 
 def enrich_high_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden records with their order count and the high-value flag (more than two orders)."""
-    gold = flag_high_value(match_profiles(spark, data_dir))
-    return gold.select(
+    return order_counts(build_golden_profiles(spark, data_dir))
+
+
+def order_counts(enriched: DataFrame) -> DataFrame:
+    return enriched.select(
         "primary_id", F.coalesce(F.size("orders"), F.lit(0)).cast("bigint").alias("order_count"), "high_value_flag"
     )
 
@@ -50,15 +54,32 @@ def build_golden_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_high_value(match_profiles(spark, data_dir))
 
 
-def run_golden_pipeline(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Write standardized contacts, the unresolved output, golden records and enriched golden records."""
-    gold, unresolved, crm, web = _golden_parts(spark, data_dir)
-    sink_parquet(crm, f"{target}/standardized/crm")
-    sink_parquet(web, f"{target}/standardized/clickstream")
-    sink_parquet(unresolved, f"{target}/golden/unresolved")
-    sink_parquet(gold, f"{target}/golden/records")
-    sink_parquet(flag_high_value(spark.read.parquet(f"{target}/golden/records")), f"{target}/golden/enriched")
-    return spark.read.parquet(f"{target}/golden/enriched")
+def write_golden_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write golden records and the rows without any identifier, and return the records.
+
+    ``target`` defaults to a new folder of the shared work folder.
+    """
+    root = target or fresh_path(spark, "golden")
+    gold, unresolved = _golden_parts(spark, data_dir)
+    sink_parquet(unresolved, f"{root}/golden/unresolved")
+    return stored(gold, f"{root}/golden/records")
+
+
+def write_enriched_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write golden records with the high-value flag, and return each record's order count and flag."""
+    root = target or fresh_path(spark, "enriched")
+    return order_counts(stored(build_golden_profiles(spark, data_dir), f"{root}/golden/enriched"))
+
+
+def run_golden_pipeline(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write standardized contacts, the unresolved output, golden records and enriched golden records.
+
+    ``target`` defaults to a new folder of the shared work folder. Returns the enriched records.
+    """
+    root = target or fresh_path(spark, "golden")
+    for name, table in (("crm", "crm_profiles"), ("clickstream", "web_events")):
+        sink_parquet(clean_contacts(read_table(spark, data_dir, table)), f"{root}/standardized/{name}")
+    return stored(flag_high_value(write_golden_records(spark, data_dir, root)), f"{root}/golden/enriched")
 
 
 GOLDEN_SQL = """

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilekit.functions.contact import match_email, normalize_phone
+from profilekit.functions.contact import match_email, normalize_email, normalize_phone
 from profilekit.operators.components import connected_components
 from profilekit.operators.identity import (
     assign_ids,
@@ -21,7 +21,7 @@ from profilekit.operators.identity import (
 from profilekit.operators.latest import latest_crm_rows
 from profilekit.operators.similarity import near_duplicate_pairs
 from profilekit.plans.crm import CRM_COLUMNS
-from profilekit.session import materialize
+from profilekit.session import fresh_path, materialize, use_utc
 from profilekit.sources.files import scan_optional_source, sink_parquet
 from profilekit.sources.tables import read_table, table_path
 
@@ -29,10 +29,11 @@ from profilekit.sources.tables import read_table, table_path
 LINKED_SOURCES = {"orders": "order_records", "marketing": "marketing_events", "clickstream": "web_events"}
 
 
-def numbered_crm(spark: SparkSession, data_dir: str, ingest_date: str | None = None) -> DataFrame:
-    """Standardized CRM rows with profile ids 1..N, materialized once so every output agrees."""
-    crm = read_table(spark, data_dir, "crm_profiles")
-    return number_profiles(standardize_crm(crm, ingest_date))
+def numbered_crm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User and normal-form e-mail of each CRM row with profile ids 1..N, materialized once so
+    every output agrees."""
+    crm = read_table(spark, data_dir, "crm_profiles").select("user_id", "email", "updated_at", "ingestion_timestamp")
+    return number_profiles(crm.withColumn("email_normalized", normalize_email("email")))
 
 
 def identity_map(customers: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
@@ -77,7 +78,7 @@ UNION ALL SELECT profile_id, user_id, 'mobile', 1.0::DOUBLE FROM c WHERE user_id
 """
 
 
-def run_identity_resolution(spark: SparkSession, data_dir: str, target: str, ingest_date: str | None = None,
+def run_identity_resolution(spark: SparkSession, data_dir: str, target: str | None = None, ingest_date: str | None = None,
                             version: int = 1, profiles: DataFrame | None = None) -> DataFrame:
     """Write master and identity map under ``target``, and upsert the profile documents
     into the document store ``target/store`` as ``version``; return the map.
@@ -86,11 +87,14 @@ def run_identity_resolution(spark: SparkSession, data_dir: str, target: str, ing
     otherwise the map numbers the CRM rows 1..N, and only the stored documents use stable
     ids, kept in ``target/profile_ids`` from run to run. A missing non-CRM source reads as
     empty; a missing CRM table is an error. The store version being read is never overwritten.
+    ``target`` defaults to a new folder of the shared work folder.
     """
     from profilekit.operators.store import profile_documents, upsert_documents
     from profilekit.plans.store import store_items
     from profilekit.streaming.versioned import VersionedTable
 
+    use_utc(spark)
+    target = target or fresh_path(spark, "identities")
     crm = spark.read.parquet(table_path(data_dir, "crm_profiles"))
     customers = number_profiles(standardize_crm(crm, ingest_date)) if profiles is None else profiles
     sources = {
@@ -150,17 +154,11 @@ SELECT user_id, m + row_number() OVER (ORDER BY user_id) FROM (SELECT user_id FR
 def fuzzy_duplicate_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of current CRM users with the same postal code and names within edit distance 2."""
     cur = latest_crm_rows(read_table(spark, data_dir, "crm_profiles").select(*CRM_COLUMNS))
-    keyed = cur.select(
+    keyed = cur.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()).select(
         "user_id",
         F.concat_ws(" ", F.lower(F.trim("first_name")), F.lower(F.trim("last_name"))).alias("name_key"),
         F.trim(F.col("address.postal_code")).alias("postal_key"),
-    ).where(
-        F.col("postal_key").isNotNull() & (F.col("postal_key") != "")
-        & F.col("name_key").isNotNull()
-    )
-    keyed = keyed.join(
-        cur.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull()).select("user_id"), "user_id", "left_semi"
-    )
+    ).where(F.col("postal_key") != "")
     return near_duplicate_pairs(keyed, "user_id", "postal_key", "name_key")
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.functions.json_text import element_count, json_array, json_type, strict_json
+from profilekit.session import fresh_path
+from profilekit.sources.files import write_objects
 from profilekit.sources.tables import read_table
 
 BATCH_PREFIX = "batch/"
@@ -38,6 +40,14 @@ def route_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return route_files(read_table(spark, data_dir, "upload_files")).drop("body")
 
 
+def store_upload_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write every uploaded file under ``batch/`` to its destination below ``target`` (default: a
+    new folder of the shared work folder), and return the decisions."""
+    routed = route_files(read_table(spark, data_dir, "upload_files"))
+    write_routed_files(routed, target or fresh_path(spark, "routed-files"), mode="overwrite")
+    return routed.drop("body")
+
+
 def write_routed_files(routed: DataFrame, target: str, mode: str = "append") -> None:
     """Write each body unchanged under ``target/dest=<dest>``; originals are left in place.
 
@@ -67,11 +77,15 @@ def land_api_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_payloads(read_table(spark, data_dir, "api_responses")).select("fetch_id", "object_key", "records")
 
 
-def write_landed_payloads(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Write each key's latest body (ties: largest fetch id) as JSON under ``target/object_key=...``."""
+def write_landed_payloads(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write each key's latest body (ties: largest fetch id) as a JSON file at ``target/<object_key>``.
+
+    ``target`` defaults to a new folder of the shared work folder. Returns every landed
+    response with its key and record count.
+    """
     landed = land_payloads(read_table(spark, data_dir, "api_responses"))
     latest = landed.groupBy("object_key").agg(
         F.max_by("json", F.struct("fetched_at", "fetch_id")).alias("body")
     )
-    latest.write.mode("overwrite").partitionBy("object_key").parquet(target)
-    return latest
+    write_objects(latest, target or fresh_path(spark, "payloads"))
+    return landed.select("fetch_id", "object_key", "records")

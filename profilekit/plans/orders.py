@@ -15,7 +15,7 @@ from profilekit.operators.ranking import count_smaller
 from profilekit.session import materialize
 from profilekit.sources.tables import read_table
 
-ORDER_COLUMNS = ["user_id", "status", "order_date", "total_amount", "currency", "items"]
+ORDER_COLUMNS = ["user_id", "status", "order_date", "total_amount", "currency"]
 
 CURRENT_ORDERS_SQL = """
 WITH cur AS (
@@ -30,14 +30,16 @@ live AS (SELECT *, upper(trim(currency, ' ')) AS cur_key FROM cur WHERE status I
 """
 
 
-def current_order_rows(spark: SparkSession, data_dir: str, count_as: str | None = None) -> DataFrame:
-    return current_orders(read_table(spark, data_dir, "order_records"), ORDER_COLUMNS, count_as=count_as)
+def current_order_rows(spark: SparkSession, data_dir: str, count_as: str | None = None, items: bool = False) -> DataFrame:
+    """Current state of each order; the wide item lists only when asked for."""
+    columns = ORDER_COLUMNS + ["items"] * items
+    return current_orders(read_table(spark, data_dir, "order_records"), columns, count_as=count_as)
 
 
-def live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_orders(spark: SparkSession, data_dir: str, items: bool = False) -> DataFrame:
     """Current orders that are not cancelled, with the currency group key."""
     return (
-        current_order_rows(spark, data_dir)
+        current_order_rows(spark, data_dir, items=items)
         .where(~F.col("status").eqNullSafe("cancelled"))
         .withColumn("currency", currency_key("currency"))
     )
@@ -78,7 +80,7 @@ def _items_total() -> Column:
 
 def order_item_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current orders whose stated total differs from the sum of their items by over a cent."""
-    cur = current_order_rows(spark, data_dir).where(F.size("items") > 0)
+    cur = current_order_rows(spark, data_dir, items=True).where(F.size("items") > 0)
     return (
         cur.select("order_id", "total_amount", _items_total().alias("items_total"))
         .withColumn("difference", F.col("total_amount") - F.col("items_total"))
@@ -97,7 +99,7 @@ WHERE abs(total_amount - items_total) > 0.01
 
 def product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units, revenue and orders per product and currency over paid, shipped or completed orders."""
-    cur = current_order_rows(spark, data_dir).where(F.col("status").isin("paid", "shipped", "completed"))
+    cur = current_order_rows(spark, data_dir, items=True).where(F.col("status").isin("paid", "shipped", "completed"))
     items = cur.select("order_id", currency_key("currency").alias("currency"), F.explode("items").alias("item"))
     return items.groupBy(F.col("item.product_id").alias("product_id"), "currency").agg(
         F.sum("item.quantity").alias("units"),

@@ -11,10 +11,10 @@ from profilekit.functions.contact import match_email, normalize_email, normalize
 from profilekit.operators.identity import assign_ids, score_matches
 from profilekit.operators.latest import latest_crm_rows
 from profilekit.operators.store import STORE_COLUMNS, change_report, lookup, profile_documents, upsert
-from profilekit.plans.crm import CRM_COLUMNS, LATEST_CRM_SQL, _INITCAP
+from profilekit.plans.crm import CRM_CONTACT_COLUMNS, LATEST_CRM_SQL, _INITCAP
 from profilekit.plans.identity import LINKED_SOURCES
 from profilekit.session import fresh_path, materialize
-from profilekit.sources.files import sink_parquet
+from profilekit.sources.files import sink_parquet, stored
 from profilekit.sources.tables import read_table
 from profilekit.streaming.versioned import VersionedTable
 
@@ -35,10 +35,12 @@ def profile_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_documents(read_table(spark, data_dir, "profile_store"))
 
 
-def write_documents(spark: SparkSession, data_dir: str, target: str) -> None:
-    """Write documents range-partitioned and sorted by id, so a lookup reads one file range."""
-    docs = profile_documents_job(spark, data_dir)
-    docs.repartitionByRange("profile_id_str").sortWithinPartitions("profile_id_str").write.mode("overwrite").parquet(target)
+def write_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write documents sorted by id, so a lookup reads one file range, and return them.
+
+    ``target`` defaults to a new folder of the shared work folder.
+    """
+    return stored(profile_documents_job(spark, data_dir).sort("profile_id_str"), target or fresh_path(spark, "documents"))
 
 
 PROFILE_DOCUMENTS_SQL = f"""
@@ -92,7 +94,7 @@ def store_items(spark: SparkSession, data_dir: str, ingest_date: str | None = No
     """
     crm = read_table(spark, data_dir, "crm_profiles")
     store = read_table(spark, data_dir, "profile_store") if store is None else store
-    current = latest_crm_rows(crm.select(*CRM_COLUMNS))
+    current = latest_crm_rows(crm.select(*CRM_CONTACT_COLUMNS))
     ids = assign_ids(current.select("user_id"), store.select("user_id", "profile_id"))
     day = F.current_date() if ingest_date is None else F.lit(ingest_date).cast("date")
     return current.join(ids, "user_id").select(
@@ -119,13 +121,15 @@ def previous_store(spark: SparkSession, data_dir: str, table: VersionedTable, ve
     return read_table(spark, data_dir, "profile_store").select(*STORE_COLUMNS)
 
 
-def write_store_version(spark: SparkSession, data_dir: str, store_root: str, version: int,
+def write_store_version(spark: SparkSession, data_dir: str, store_root: str | None = None, version: int = 1,
                         ingest_date: str | None = None) -> DataFrame:
     """Write the upserted store as version ``version`` under ``store_root`` and return it.
 
-    Each version builds on the one before it. The version being read is never overwritten; rerunning a version rewrites only itself.
+    Each version builds on the one before it. The version being read is never overwritten;
+    rerunning a version rewrites only itself. ``store_root`` defaults to a new folder of the
+    shared work folder.
     """
-    table = VersionedTable(spark, store_root)
+    table = VersionedTable(spark, store_root or fresh_path(spark, "profile-store"))
     previous = previous_store(spark, data_dir, table, version)
     table.commit(upsert(previous, store_items(spark, data_dir, ingest_date, previous)), version)
     return table.read(version)
@@ -168,15 +172,18 @@ FROM new_store n LEFT JOIN profile_store o ON n.profile_id_str = o.profile_id_st
 """
 
 
-def run_refresh(spark: SparkSession, data_dir: str, target: str, version: int, ingest_date: str | None = None) -> DataFrame:
+def run_refresh(spark: SparkSession, data_dir: str, target: str | None = None, version: int = 1,
+                ingest_date: str | None = None) -> DataFrame:
     """End to end: write the standardized CRM table, master and identity map, and the new
     store version ``version`` under ``target``; return the per-id change report.
 
-    All of them carry the same id per person, and a later run keeps every id.
+    All of them carry the same id per person, and a later run keeps every id. ``target``
+    defaults to a new folder of the shared work folder.
     """
     from profilekit.plans.crm import write_standardized_crm
     from profilekit.plans.identity import run_identity_resolution
 
+    target = target or fresh_path(spark, "refresh")
     write_standardized_crm(spark, data_dir, f"{target}/standardized/crm", ingest_date)
     table = VersionedTable(spark, f"{target}/profile_store")
     previous = previous_store(spark, data_dir, table, version)

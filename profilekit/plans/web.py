@@ -6,6 +6,7 @@ are UTC calendar boundaries.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from profilekit.functions.json_text import text_member
 from profilekit.operators.latest import earliest_per_key, first_copy_per_event
 from profilekit.operators.sessions import number_visits
+from profilekit.session import fresh_path
 from profilekit.sources.tables import read_events, read_table
 
 FUNNEL_STAGES = ["page_view", "product_view", "add_to_cart", "checkout", "purchase"]
@@ -23,17 +25,17 @@ def _day(col: str = "event_timestamp"):
     return F.to_date(F.col(col))
 
 
-def visits(web: DataFrame) -> DataFrame:
+VISIT_COLUMNS = ["event_id", "event_timestamp", "session_id"]
+
+
+def visits(web: DataFrame, details: Sequence[str] = ("event_type", "properties", "user_id")) -> DataFrame:
     """Deduplicated web events (earliest row per event_id) numbered into visits."""
-    events = first_copy_per_event(
-        web, ["event_id", "event_timestamp", "session_id", "event_type", "properties", "user_id"]
-    )
-    return number_visits(events)
+    return number_visits(first_copy_per_event(web, [*VISIT_COLUMNS, *details]))
 
 
 def web_sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each web session into visits wherever consecutive events are > 30 minutes apart."""
-    return visits(read_table(spark, data_dir, "web_events")).select("event_id", "session_id", "visit_no")
+    return visits(read_table(spark, data_dir, "web_events"), details=()).select("event_id", "session_id", "visit_no")
 
 
 VISITS_SQL = """
@@ -407,10 +409,13 @@ def first_arrivals(df: DataFrame, key: str = "event_id", arrival: str = "ingesti
     return earliest_per_key(df, [key], [arrival], df.columns)
 
 
-def write_deduplicated_events(spark: SparkSession, data_dir: str, target: str) -> None:
-    """Write the first arrival of every event per source under ``target/<source>``."""
+def write_deduplicated_events(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the first arrival of every event per source under ``target/<source>`` (default: a
+    new folder of the shared work folder), and return the number of copies of each event."""
+    root = (target or fresh_path(spark, "deduplicated")).rstrip("/")
     for name, df in read_events(spark, data_dir).items():
-        first_arrivals(df).write.mode("overwrite").parquet(f"{target.rstrip('/')}/{name}")
+        first_arrivals(df).write.mode("overwrite").parquet(f"{root}/{name}")
+    return dedupe_event_deliveries(spark, data_dir)
 
 
 DEDUPE_EVENT_DELIVERIES_SQL = """

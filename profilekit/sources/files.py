@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyarrow import fs
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,6 +99,30 @@ def scan_optional_source(spark: SparkSession, path: str, columns: Sequence[str])
         raise
 
 
+def write_objects(df: DataFrame, root: str, key: str = "object_key", body: str = "body") -> None:
+    """Write each row's text as one file at exactly ``root/<key>``, replacing what is there.
+
+    Tasks write their own rows, so nothing passes through the driver, and a task that runs
+    again writes the same files. ``root`` is a path or URI that pyarrow's file systems know.
+    """
+
+    def write(rows):
+        files, base = fs.FileSystem.from_uri(root)
+        for row in rows:
+            path = f"{base}/{row[key]}"
+            files.create_dir(path.rsplit("/", 1)[0], recursive=True)
+            with files.open_output_stream(path) as out:
+                out.write(row[body].encode())
+
+    df.select(key, body).foreachPartition(write)
+
+
+def stored(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with ``df`` and return what was written."""
+    sink_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
+
+
 def sink_parquet(df: DataFrame, path: str, files: int | None = None, partition_by: Sequence[str] = ()) -> None:
     """Replace the table at ``path``. Writes in parallel unless ``files`` asks for compaction."""
     out = df.repartition(files) if files else df

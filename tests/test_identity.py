@@ -116,3 +116,11 @@ def test_dense_numbers_property(spark, keys, parts):
     assert [n for n, _ in rows] == list(range(1, len(keys) + 1))
     ordered = [k for _, k in rows]
     assert ordered == sorted(keys, key=lambda k: (k is not None, k or ""))
+
+
+def test_common_names_take_part_once(spark):
+    rows = [(f"u{i:03d}", "10115", "anna schmidt") for i in range(120)] + [("v", "10115", "anna schmitt"), ("w", "20095", "anna schmidt")]
+    df = spark.createDataFrame(rows, "user_id string, postal string, name string")
+    pairs = near_duplicate_pairs(df, "user_id", "postal", "name").collect()
+    assert len(pairs) == len({(r.user_a, r.user_b) for r in pairs}) == 120 * 119 // 2 + 120
+    assert {r.distance for r in pairs if "v" in (r.user_a, r.user_b)} == {1}

@@ -23,3 +23,11 @@ def test_no_python_evaluation_in_core_jobs(spark, sf001):
 def test_numbering_does_not_use_a_single_partition_window(spark, sf001):
     p = plan_of(identity.resolve_identities(spark, sf001))
     assert "SinglePartition" not in p.split("BroadcastExchange")[0] or "row_number" not in p
+
+
+def test_wide_columns_are_read_only_where_used(spark, sf001):
+    cases = [(orders.customer_order_summary, "items"), (orders.monthly_revenue_by_currency, "items"),
+             (crm.customer_overview, "address"), (web.web_sessionize, "properties")]
+    for job, wide in cases:
+        schemas = [line for line in plan_of(job(spark, sf001)).splitlines() if "ReadSchema" in line]
+        assert schemas and not any(f"{wide}:" in line.split("ReadSchema")[1] for line in schemas)

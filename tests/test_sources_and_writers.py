@@ -115,8 +115,11 @@ def test_snapshots_and_payloads(spark, sf001, scratch):
     manifest = changes.write_snapshots(spark, sf001, f"{scratch}/snap", rules=[("crm", "cust%")])
     assert {r.source_table for r in manifest.collect()} <= {"customers", "customer_notes"}
     landed = landing.write_landed_payloads(spark, sf001, f"{scratch}/payloads")
-    for r in landed.collect():
-        json.loads(r.body)
+    keys = {r.object_key for r in landed.collect()}
+    assert keys
+    for key in keys:
+        with open(f"{scratch}/payloads/{key}") as f:
+            json.load(f)
 
 
 def test_raw_landing_restart_keeps_every_message(spark, sf001, scratch):
