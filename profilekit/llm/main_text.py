@@ -9,12 +9,14 @@ count and any length is a surge; elsewhere link texts do not count towards the l
 a surge needs ``SURGE`` characters (or half of the page's highest sum, if that is less).
 
 Kept lines have character references decoded and white space turned into single spaces.
-A null, empty or text-free page gives an empty string. Unclosed and stray tags are allowed.
+A null, empty or text-free page gives an empty string. Unclosed and stray tags, comments
+without an end and unknown declarations are allowed.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -37,8 +39,13 @@ BLOCKS = {
     "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Elements whose end tag may be left out: a new one ends the last.
-OPEN_ENDED = {"li", "p", "td", "th", "tr", "dt", "dd"}
+# Elements whose end tag may be left out, and the start tags that end them outside a nested list or table.
+ENDED_BY = {
+    "p": BLOCKS, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"},
+    "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "tr": {"tr"},
+}
+NESTING = ("ul", "ol", "dl", "table")
+_COMMENT_END = re.compile("--!?>")
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?nav|nav|navbar|navigation|menu|breadcrumbs?|"
     r"footer|masthead|site-?header|cookies?|consent|gdpr|notices?|notifications?|alert|popup|modal|newsletter|subscribe|signup|"
@@ -63,11 +70,25 @@ class _Lines(HTMLParser):
         self.lines = [Line()]
         self.article = self.links = 0
         self.skipped: str | None = None
-        self.depth = 0
+        self.inside: Counter[str] = Counter()  # elements open inside the skipped one
 
     def _break(self) -> None:
         self.lines.append(Line(in_article=self.article > 0))
 
+    def _stop_skipping(self) -> None:
+        if self.skipped in BLOCKS or self.skipped in NEVER_TEXT:
+            self._break()
+        self.skipped = None
+
+    # The whole page is fed at once: a comment or declaration without an end runs to the
+    # end of the page, and an unknown declaration is a comment, as in browsers.
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        end = _COMMENT_END.search(self.rawdata, i + 2)
+        return end.end() if end else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
+
     def _is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in NEVER_TEXT or (tag == "header" and not self.article):
             return True
@@ -80,12 +101,10 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
-            if tag != self.skipped:
+            if tag not in ENDED_BY.get(self.skipped, ()) or any(self.inside[t] for t in NESTING):
+                self.inside[tag] += tag not in VOID
                 return
-            if tag not in OPEN_ENDED:
-                self.depth += 1
-                return
-            self.skipped = None
+            self._stop_skipping()
         if tag in VOID:
             if tag == "hr":
                 self._break()
@@ -93,7 +112,7 @@ class _Lines(HTMLParser):
                 self.lines[-1].text.append(" ")
             return
         if self._is_boilerplate(tag, attrs):
-            self.skipped, self.depth = tag, 1
+            self.skipped, self.inside = tag, Counter()
             if tag in BLOCKS or tag in NEVER_TEXT:
                 self._break()
             return
@@ -110,13 +129,14 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            if tag == self.skipped:
-                self.depth -= 1
-                if not self.depth:
-                    self.skipped = None
-                    if tag in BLOCKS or tag in NEVER_TEXT:
-                        self._break()
-            return
+            if self.inside[tag]:
+                self.inside[tag] -= 1
+                return
+            ended = tag == self.skipped
+            if ended or (self.skipped in ENDED_BY and tag in BLOCKS):  # its own end, or that of an element around it
+                self._stop_skipping()
+            if ended or self.skipped:
+                return
         if tag in ARTICLE and self.article:
             self.article -= 1
         if tag == "a":

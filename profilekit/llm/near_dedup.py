@@ -165,7 +165,7 @@ def keep_one_per_group(
     Columns are unchanged. Rows with equal id and text count once; rows without an id are
     kept only where no member of the group has one.
     """
-    key, rank = spare_names(docs, "text_key", "copy")
+    key, rank, kept_id, kept_key = spare_names(docs, "text_key", "copy", "kept_id", "kept_key")
     hashed = materialize(
         docs.select(
             F.col(id_col).alias("id"), F.xxhash64(text_col).alias("h"), fingerprint(F.col(text_col), shingle_words).alias("fp")
@@ -178,12 +178,12 @@ def keep_one_per_group(
         firsts.join(groups, "fp", "left")
         .groupBy(F.coalesce("component", "fp").alias("component"))
         .agg(F.min("first").alias("first"))
-        .select(F.col("first.id").alias("kept_id"), F.col("first.h").alias("kept_key"))
+        .select(F.col("first.id").alias(kept_id), F.col("first.h").alias(kept_key))
     )
     copies = Window.partitionBy(id_col, key).orderBy(id_col)
     return (
         docs.withColumn(key, F.xxhash64(text_col))
-        .join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")) & (F.col(key) == F.col("kept_key")), "left_semi")
+        .join(kept, F.col(id_col).eqNullSafe(F.col(kept_id)) & (F.col(key) == F.col(kept_key)), "left_semi")
         .withColumn(rank, F.row_number().over(copies))
         .where(F.col(rank) == 1)
         .select(*docs.columns)

@@ -110,9 +110,8 @@ def fit_quality(
         .orderBy(F.xxhash64("labelled_id"), "labelled_id", "label")
         .limit(fit_rows)
     )
-    stats = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("labelled_id")).select(
-        "label", statistics_of(F.col(text_col)).alias("x")
-    )
+    texts = docs.select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("text"))
+    stats = texts.join(F.broadcast(chosen), "labelled_id").select("label", statistics_of(F.col("text")).alias("x"))
     at = range(STATISTICS)
     cells = [(i, j) for i in at for j in at if i <= j]
     sums = stats.groupBy("label").agg(

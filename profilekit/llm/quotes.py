@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from profilekit.session import materialize
 
+# Quote levels told apart; all deeper ones count as one, so a row of marks costs no memory.
+MAX_LEVEL = 3
 _MARKS = re.compile(r"^[ \t]*((?:>[ \t]?)*)")
 # Lines such as "On 3 May, Ann wrote:" introduce a quote and are not part of the message.
 _INTRODUCTION = re.compile(r"^(?=.{1,200}$)(?:On|Am|Le|El)\b.*(?:wrote|schrieb|écrit|escribió)\s*:\s*$")
@@ -36,7 +38,7 @@ def quote_levels(text: str | None) -> list[str]:
     lines = (text or "").split("\n")
     for i, line in enumerate(lines):
         marks = _MARKS.match(line)
-        depth = marks[1].count(">")
+        depth = min(marks[1].count(">"), MAX_LEVEL)
         while len(levels) <= depth:
             levels.append([])
         rest = line[marks.end() :]

@@ -143,13 +143,13 @@ def rewrite_affected(docs: DataFrame, placed: DataFrame, path: str, id_col: str
     moved = placed.where("shard != old_shard")
     ends = moved.select("shard").union(moved.select("old_shard")).distinct()
     affected = sorted(r[0] for r in ends.join(placed.select("shard").distinct(), "shard").collect())
-    crc, number = spare_names(docs, "text_crc32", "shard")
+    crc, number, placed_id, placed_crc = spare_names(docs, "text_crc32", "shard", "placed_id", "placed_crc")
     places = placed.where(F.col("shard").isin(affected)).select(
-        F.col(id_col).alias("placed_id"), F.col("text_crc32").alias("placed_crc"), F.col("shard").alias(number)
+        F.col(id_col).alias(placed_id), F.col("text_crc32").alias(placed_crc), F.col("shard").alias(number)
     ).distinct()
     (
         docs.withColumn(crc, F.crc32(F.coalesce(F.col(text_col), F.lit(""))))
-        .join(places, F.col(id_col).eqNullSafe(F.col("placed_id")) & (F.col(crc) == F.col("placed_crc")))
+        .join(places, F.col(id_col).eqNullSafe(F.col(placed_id)) & (F.col(crc) == F.col(placed_crc)))
         .select(*docs.columns, number)
         .write.partitionBy(number)
         .parquet(path)

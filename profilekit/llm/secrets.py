@@ -129,20 +129,16 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     All rows and columns stay. Only documents with candidates, a small part, are joined.
     """
-    (key,) = spare_names(docs, "text_key")
+    key, secrets_of, secrets = spare_names(docs, "text_key", "secrets_of", "secrets")
     text = F.col(text_col)
     suspect = F.coalesce(text.rlike(f"{ASSIGN}|{ACCESS}|{HEX}|{BARE}"), F.lit(False))
     with_key = docs.where(suspect).withColumn(key, F.sha2(text, 256))
     found = materialize(
         with_key.select(F.col(id_col).alias("repository"), F.col(owner_col).alias("owner"), F.col(key).alias("row"), candidate_spans(text).alias("candidates"))
     )
-    judged = judged_secrets(found).select(F.col("row").alias("secrets_of"), "secrets")
-    masked = with_key.join(judged, F.col(key) == F.col("secrets_of"), "left").select(
-        *(
-            F.when(F.col("secrets").isNull(), docs[c]).otherwise(_masked(docs[c], F.col("secrets"))).alias(c) if c == text_col else docs[c]
-            for c in docs.columns
-        )
-    )
+    judged = judged_secrets(found).select(F.col("row").alias(secrets_of), F.col("secrets").alias(secrets))
+    replaced = F.when(F.col(secrets).isNull(), text).otherwise(_masked(text, F.col(secrets)))
+    masked = with_key.join(judged, F.col(key) == F.col(secrets_of), "left").withColumn(text_col, replaced).select(*docs.columns)
     return docs.where(~suspect).unionByName(masked)
 
 

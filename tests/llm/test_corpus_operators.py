@@ -14,13 +14,14 @@ from profilekit.llm.tokens import WordEncoder, tokenizer_path
 SENTENCE = "the quiet river moves past seven old stone houses before it reaches the harbour wall"
 # Odd texts made up for the tests: null, blank, repeated, long and non-ASCII ones.
 TEXTS = [None, "", " \n\t", SENTENCE, SENTENCE, "Éa ça va ΣΑΣ it's 42!", "a b", "x" * 5000, f"{SENTENCE}.\n" * 40, "### *** a|b"]
-SCHEMA = "doc_id long, text string, source string, id string, ids string, h int, part int, row int, hash int, text_key int"
+CLASHING = ("h", "part", "row", "hash", "text_key", "label", "labelled_id", "secrets", "kept_id", "shard", "placed_id")
+SCHEMA = "doc_id long, text string, source string, id string, ids string, " + ", ".join(f"{c} int" for c in CLASHING)
 
 
 @pytest.fixture(scope="module")
 def docs(spark):
     """Odd rows, with columns named like those the operators use inside."""
-    rows = [(i, t, f"s{i % 3}", "x", "y", 0, 0, 0, 0, 0) for i, t in enumerate(TEXTS)]
+    rows = [(i, t, f"s{i % 3}", "x", "y", *(0 for _ in CLASHING)) for i, t in enumerate(TEXTS)]
     return spark.createDataFrame([*rows, rows[3], (None, SENTENCE, None, *rows[0][3:])], SCHEMA)
 
 
@@ -209,6 +210,33 @@ def test_main_text_of_marked_and_unmarked_pages():
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<script>var a='<p>x</p>'")] == [""] * 4
 
 
+@pytest.mark.parametrize(
+    "odd",
+    [
+        "<![foo[x]]>{}",
+        "<![ 1]>{}<![endif]>",
+        "{}<!-- never closed <p>more</p>",
+        "<!-->{}<!-- a > b -->",
+        "<p class=ad>Buy<div>{}</div>",
+        "<ul><li class=menu>Home</ul>{}",
+        "<ul><li class=menu>Home<ul><li>Sub<li>Other</ul></li></ul>{}",
+        "<div class=menu><div>Home</div>Start</div>{}",
+    ],
+)
+def test_main_text_of_sloppy_markup(odd):
+    assert main_text.main_text(odd.format(SENTENCE)) == SENTENCE
+
+
+def test_odd_columns_do_not_disturb_fitting_and_masking(docs, scratch):
+    labels = docs.sparkSession.createDataFrame([(3, 1), (4, 0), (8, 1), (9, 0), (None, 1), (5, None)], "doc_id long, quality int")
+    assert quality.fit_quality(docs, labels).share == 3 / 5
+    masked = secrets.mask_secrets(docs)
+    assert masked.columns == docs.columns and masked.count() == docs.count()
+    placed = reshard.reshard(docs, docs.doc_id % 2, shards=2)
+    reshard.rewrite_affected(docs.drop("shard"), placed, f"{scratch}/odd-columns")
+    assert docs.sparkSession.read.parquet(f"{scratch}/odd-columns").count() == docs.count()
+
+
 def test_replies_join_the_messages_they_quote(spark):
     # Mails made up for the test.
     mails = [
@@ -225,6 +253,7 @@ def test_replies_join_the_messages_they_quote(spark):
         1: (1, None, 0), 2: (1, 1, 1), 3: (1, 2, 2), 4: (1, 2, 2), 5: (5, None, 0), 6: (6, None, 0), 7: (7, None, 0),
     }
     assert rows[2]["text"] == "Yes, Monday." and rows[3]["text"] == "Fine."
+    assert quotes.quote_levels("a\n" + ">" * 100_000 + " b\n>> c") == ["a", "", "c", "b"]
 
 
 def test_empty_tables(spark, docs):
