@@ -7,14 +7,15 @@ is a copied example, such as the key of a tutorial; a value that few hold looks
 Known forms are always reported; other runs only when they look live.
 
 All steps are Spark SQL functions. A match's place follows from the text between matches:
-splitting a text by a pattern and extracting the same pattern see the same matches. Places
-count code points, with the end exclusive. Null and blank texts have no secrets. Repeated
+splitting a text by a pattern and extracting the same pattern see the same matches. Running
+sums over the matches of a text give the places, so the work grows with their number even in
+a text that is one long list of hashes. Places count code points, with the end exclusive. Null and blank texts have no secrets. Repeated
 rows count once towards frequency and are reported for each row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilekit.llm.corpus import read_corpus, spare_names
@@ -26,38 +27,54 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 BARE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
-KINDS = ("assign", "access", "hex", "bare")
-_SPAN = "struct<start: int, rank: int, end: int, hash: bigint>"
+PATTERNS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "bare": BARE}
+KINDS = tuple(PATTERNS)
+_MATCH = "struct<rank: int, nth: int, gap: int, size: int, wanted: boolean, hash: bigint>"
 
 
-def _spans(text: Column, kind: str, pattern: str) -> Column:
-    """Matches of a pattern as spans with the hash of their value."""
+def _matches(text: Column, kind: str) -> Column:
+    """Matches of one kind: their order, size, distance to the match before, and the hash of their value."""
+    pattern = PATTERNS[kind]
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
-    value = (lambda m: F.regexp_extract(m, pattern, 2)) if kind == "assign" else (lambda m: m)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
-
-    def step(done: Column, match: Column) -> Column:
-        begin = done["at"] + F.length(match["gap"])
-        end = begin + F.length(match["found"])
-        span = F.struct(
-            begin.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"), F.xxhash64(value(match["found"])).alias("hash")
+
+    def described(match: Column, nth: Column) -> Column:
+        value = F.regexp_extract(match["found"], pattern, 2) if kind == "assign" else match["found"]
+        return F.struct(
+            F.lit(KINDS.index(kind)).alias("rank"),
+            nth.alias("nth"),
+            F.length(match["gap"]).alias("gap"),
+            F.length(match["found"]).alias("size"),
+            (F.length(value) >= 6).alias("wanted"),
+            F.xxhash64(value).alias("hash"),
         )
-        wanted = F.length(value(match["found"])) >= 6
-        return F.struct(end.alias("at"), F.when(wanted, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
     pairs = F.arrays_zip(F.slice(between, 1, F.size(found)).alias("gap"), found.alias("found"))
-    walked = F.aggregate(pairs, start, step, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), walked).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(text.rlike(pattern), F.transform(pairs, described)).otherwise(F.array().cast(f"array<{_MATCH}>"))
+
+
+def all_matches(text: Column) -> Column:
+    """Matches of all kinds in a text."""
+    return F.concat(*(_matches(text, kind) for kind in KINDS))
 
 
-def candidate_spans(text: Column) -> Column:
-    """All candidates of a text; other runs only where they touch no known form."""
-    known = F.concat(_spans(text, "assign", ASSIGN), _spans(text, "access", ACCESS), _spans(text, "hex", HEX))
-    return F.transform(F.array(F.struct(known.alias("known"), _spans(text, "bare", BARE).alias("bare"))), lambda s: F.concat(
-        s["known"],
-        F.filter(s["bare"], lambda b: ~F.exists(s["known"], lambda k: (k["start"] < b["end"]) & (b["start"] < k["end"]))),
-    ))[0]
+def candidates(rows: DataFrame) -> DataFrame:
+    """One row per candidate with its place; other runs count only where they touch no known form.
+
+    ``rows`` has one row per text: ``copy`` (unique), ``matches`` and columns to carry along.
+    """
+    carried = [c for c in rows.columns if c != "matches"]
+    single = rows.select(*carried, F.explode("matches").alias("m")).select(*carried, "m.*").repartition("copy")
+    so_far = Window.partitionBy("copy", "rank").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    placed = single.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).where("wanted")
+    placed = placed.withColumn("start", F.col("end") - F.col("size"))
+    known = F.col("rank") < KINDS.index("bare")
+    in_text = Window.partitionBy("copy")
+    forwards, backwards = in_text.orderBy("start", "rank"), in_text.orderBy(F.desc("start"), F.desc("rank"))
+    before = F.max(F.when(known, F.col("end"))).over(forwards.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(known, F.col("start"))).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    apart = (F.coalesce(before, "start") <= F.col("start")) & (F.coalesce(after, "end") >= F.col("end"))
+    return placed.withColumn("apart", apart).where(known | F.col("apart")).select(*carried, "start", "rank", "end", "hash")
 
 
 def ownership(candidates: DataFrame) -> DataFrame:
@@ -68,15 +85,16 @@ def ownership(candidates: DataFrame) -> DataFrame:
 
 
 def judged_secrets(rows: DataFrame) -> DataFrame:
-    """Per row with candidates: ``row`` and its ``secrets`` in order, each with ``live``.
+    """Per ``row`` with candidates: its ``secrets`` in order, each with ``live`` and ``done``, the end of those before.
 
-    ``rows`` has ``row`` (a key of the text), ``repository``, ``owner`` and ``candidates``.
+    ``rows`` has ``row`` (a key of the text), ``repository``, ``owner``, and what ``candidates`` reads.
     """
-    single = rows.where(F.size("candidates") > 0).select("row", "repository", "owner", F.explode("candidates").alias("c"))
-    single = single.select("row", "repository", "owner", "c.*")
+    single = materialize(candidates(rows))
     judged = single.join(ownership(single), "hash").withColumn("live", F.col("owners") < EXAMPLE_OWNERS)
     kept = judged.where((F.col("rank") < KINDS.index("bare")) | F.col("live")).select("row", "start", "rank", "end", "live").distinct()
-    return kept.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "live"))).alias("secrets"))
+    earlier = Window.partitionBy("row").orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
+    kept = kept.withColumn("done", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    return kept.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("start", "rank", "end", "live", "done"))).alias("secrets"))
 
 
 def _listed(secrets: Column) -> Column:
@@ -89,13 +107,13 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     """Per row: id, counts of the known forms, ``base_sha256`` of their places, all ``spans`` and the ``live_spans``."""
     rows = materialize(
         docs.select(
-            F.monotonically_increasing_id().alias("row"),
+            F.monotonically_increasing_id().alias("copy"),
             F.col(id_col).alias("repository"),
             F.col(owner_col).alias("owner"),
-            candidate_spans(F.col(text_col)).alias("candidates"),
+            all_matches(F.col(text_col)).alias("matches"),
         )
-    )
-    secrets = F.coalesce("secrets", F.array().cast("array<struct<start: int, rank: int, end: int, live: boolean>>"))
+    ).withColumn("row", F.col("copy"))
+    secrets = F.coalesce("secrets", F.array().cast("array<struct<start: int, rank: int, end: int, live: boolean, done: int>>"))
     joined = rows.select("row", "repository").join(judged_secrets(rows), "row", "left").withColumn("secrets", secrets)
 
     def count(kind: str) -> Column:
@@ -112,16 +130,23 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _masked(text: Column, secrets: Column) -> Column:
-    """The text with each secret replaced; what overlaps an earlier secret goes with it."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
+    """The text with each secret replaced; what overlaps an earlier secret goes with it.
+
+    The text is cut in a fixed-width encoding, where a place is found without reading up to it.
+    """
+
+    def part(wide: Column, begin: Column, end: Column) -> Column:
+        return F.decode(F.substring(wide, 4 * begin + 1, 4 * (end - begin)), "UTF-32")
+
+    def masked(wide: Column) -> Column:
+        def replaced(s: Column) -> Column:
+            mark = F.when(s["live"], "<secret>").otherwise("<example-secret>")
+            return F.when(s["start"] >= s["done"], F.concat(part(wide, s["done"], s["start"]), mark)).otherwise("")
 
-    def step(state: Column, s: Column) -> Column:
-        mark = F.when(s["live"], "<secret>").otherwise("<example-secret>")
-        before = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        done = F.when(s["start"] >= state["at"], F.concat(state["done"], before, mark)).otherwise(state["done"])
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"), done.alias("done"))
+        rest = part(wide, F.array_max(secrets["end"]), F.floor(F.length(wide) / 4).cast("int"))
+        return F.concat(F.array_join(F.transform(secrets, replaced), ""), rest)
 
-    return F.aggregate(secrets, start, step, lambda r: F.concat(r["done"], F.substring(text, r["at"] + 1, F.length(text))))
+    return F.transform(F.array(F.encode(text, "UTF-32")), masked)[0]
 
 
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", owner_col: str = "source") -> DataFrame:
@@ -133,8 +158,12 @@ def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.col(text_col)
     suspect = F.coalesce(text.rlike(f"{ASSIGN}|{ACCESS}|{HEX}|{BARE}"), F.lit(False))
     with_key = docs.where(suspect).withColumn(key, F.sha2(text, 256))
-    found = materialize(
-        with_key.select(F.col(id_col).alias("repository"), F.col(owner_col).alias("owner"), F.col(key).alias("row"), candidate_spans(text).alias("candidates"))
+    found = with_key.select(
+        F.monotonically_increasing_id().alias("copy"),
+        F.col(id_col).alias("repository"),
+        F.col(owner_col).alias("owner"),
+        F.col(key).alias("row"),
+        all_matches(text).alias("matches"),
     )
     judged = judged_secrets(found).select(F.col("row").alias(secrets_of), F.col("secrets").alias(secrets))
     replaced = F.when(F.col(secrets).isNull(), text).otherwise(_masked(text, F.col(secrets)))
