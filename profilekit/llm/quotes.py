@@ -9,8 +9,8 @@ gives each reply its parent, and following parents gives the conversation.
 
 The result has one row per message: ``thread_id`` (first message), ``parent_id``,
 ``depth`` (replies before it, the order within a conversation) and ``text`` without quotes.
-Of several messages with the same text the one with the smallest id is the parent, and a
-parent always has a smaller id than its reply. A message without known parent, a null text
+Of several messages with the same text the last one before the reply, by id, is the parent,
+so a reply to a copied message stays in its own conversation. A message without known parent, a null text
 or a blank one starts a conversation; rows without an id have no thread.
 """
 
@@ -20,7 +20,7 @@ import hashlib
 import re
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from profilekit.session import materialize
@@ -79,16 +79,40 @@ def parse_quotes(text: Column) -> Column:
     return parsed(text)
 
 
+def _nearest_earlier(replies: DataFrame, originals: DataFrame) -> DataFrame:
+    """The replies with ``parent``: the last original of the same ``key`` with a smaller ``id``, if any.
+
+    Rows are searched in ranges of key and id, and each range is told the last original of
+    those before it. A text that many messages share is thus spread over several ranges.
+    """
+    carried = [c for c in replies.columns if c not in ("key", "id")]
+    both = replies.withColumn("original", F.lit(False)).unionByName(
+        originals.select("key", "id", F.lit(True).alias("original")), allowMissingColumns=True
+    )
+    ranged = materialize(both.repartitionByRange("key", "id").withColumn("range", F.spark_partition_id()))
+    original = F.when(F.col("original"), F.col("id"))
+    # A message sorts as a reply before it sorts as an original, so it never answers itself.
+    before = Window.partitionBy("key", "range").orderBy("id", "original").rowsBetween(Window.unboundedPreceding, -1)
+    ranges_before = Window.partitionBy("key").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    last = ranged.groupBy("key", "range").agg(F.max(original).alias("last"))
+    last = last.select("key", "range", F.max("last").over(ranges_before).alias("carried")).where("carried IS NOT NULL")
+    return (
+        ranged.withColumn("parent", F.max(original).over(before))
+        .where("NOT original")
+        .join(last, ["key", "range"], "left")
+        .select("key", "id", *carried, F.coalesce("parent", "carried").alias("parent"))
+    )
+
+
 def _parents(parsed: DataFrame) -> DataFrame:
     """``(id, parent)`` of the replies whose quote is found, the fuller match first."""
 
-    def linked(quoted: str, own: str, rank: int) -> DataFrame:
-        originals = parsed.where(F.col(own).isNotNull()).groupBy(F.col(own).alias("key")).agg(F.min("id").alias("parent"))
-        replies = parsed.where(F.col(quoted).isNotNull()).select("id", F.col(quoted).alias("key"))
-        return replies.join(originals, "key").where("parent < id").select("id", F.struct(F.lit(rank).alias("rank"), "parent").alias("p"))
+    def keyed(whole: str, pair: str) -> DataFrame:
+        keys = F.array(*(F.struct(F.lit(fullness).alias("fullness"), F.col(c).alias("key")) for fullness, c in enumerate((whole, pair))))
+        return parsed.select("id", F.inline(keys)).where("key IS NOT NULL")
 
-    found = linked("quoted_pair", "own_pair", 0).unionByName(linked("quoted", "own", 1))
-    return found.groupBy("id").agg(F.min("p")["parent"].alias("parent"))
+    found = _nearest_earlier(keyed("quoted", "quoted_pair"), keyed("own", "own_pair")).where("parent IS NOT NULL")
+    return found.groupBy("id").agg(F.max(F.struct("fullness", "parent"))["parent"].alias("parent"))
 
 
 def _first_messages(parents: DataFrame) -> DataFrame:

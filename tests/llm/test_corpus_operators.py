@@ -256,6 +256,14 @@ def test_replies_join_the_messages_they_quote(spark):
     assert quotes.quote_levels("a\n" + ">" * 100_000 + " b\n>> c") == ["a", "", "c", "b"]
 
 
+def test_replies_to_copied_messages_stay_in_their_conversation(spark):
+    # Mails made up for the test: 40 conversations that open with the same words.
+    mails = [m for i in range(0, 400, 10) for m in ((i, "Any news?"), (i + 1, f"Not from {i}.\n> Any news?"), (i + 2, f"Pity.\n> Not from {i}.\n>> Any news?"))]
+    rows = quotes.link_quotes(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert len(rows) == len(mails)
+    assert all((r["thread_id"], r["depth"]) == (r["message_id"] // 10 * 10, r["message_id"] % 10) for r in rows)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
