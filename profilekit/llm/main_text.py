@@ -2,11 +2,12 @@
 
 Markup is stripped to one line per block element. Elements that never hold the article
 (menus, page headers and footers, sidebars, notices, adverts, forms, reader comments,
-scripts, styles) leave an empty line. Text lengths are then summed over windows of
-consecutive lines: the sum surges where the article begins and dives to nothing where it
-ends, and the lines between are kept. On a page that marks its article, only lines inside
-count and any length is a surge; elsewhere link texts do not count towards the length, and
-a surge needs ``SURGE`` characters (or half of the page's highest sum, if that is less).
+scripts, styles) are left out. Menus, page headers and footers, reader comments and runs of
+links cut the page into regions; adverts, forms and the like may stand inside a text and do
+not. Text lengths without links are summed over windows of consecutive lines that hold text.
+A region whose sum surges above ``SURGE`` characters (or half of the page's highest sum, if
+that is less) is kept from its first text to its last, with short lines, table cells and
+links between. On a page that marks its article, only lines inside count and all are kept.
 
 Kept lines have character references decoded and white space turned into single spaces.
 A null, empty or text-free page gives an empty string. Unclosed and stray tags, comments
@@ -19,6 +20,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +40,7 @@ BLOCKS = {
     "figure", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "ol", "p", "pre", "section",
     "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul",
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements whose end tag may be left out, and the start tags that end them outside a nested list or table.
 ENDED_BY = {
@@ -52,6 +55,9 @@ BOILERPLATE_NAMES = re.compile(
     r"comments?|disqus|replies|respond|share|sharing|social|related|recommended|widget|toolbar|search)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+# Left-out elements between regions of a page; other ones may stand inside a text.
+DIVIDERS = {"nav", "menu", "header", "footer"}
+DIVIDER_NAMES = re.compile(r"nav|menu|breadcrumb|footer|masthead|site-?header|comment|disqus|replies|respond|contentinfo|banner", re.IGNORECASE)
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
 
 
@@ -60,6 +66,11 @@ class Line:
     text: list[str] = field(default_factory=list)
     linked: int = 0
     in_article: bool = False
+    region: int = 0
+    heading: bool = False
+
+    def __str__(self) -> str:
+        return " ".join("".join(self.text).split())
 
 
 class _Lines(HTMLParser):
@@ -68,12 +79,12 @@ class _Lines(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines = [Line()]
-        self.article = self.links = 0
+        self.article = self.links = self.region = 0
         self.skipped: str | None = None
         self.inside: Counter[str] = Counter()  # elements open inside the skipped one
 
-    def _break(self) -> None:
-        self.lines.append(Line(in_article=self.article > 0))
+    def _break(self, heading: bool = False) -> None:
+        self.lines.append(Line(in_article=self.article > 0, region=self.region, heading=heading))
 
     def _stop_skipping(self) -> None:
         if self.skipped in BLOCKS or self.skipped in NEVER_TEXT:
@@ -114,14 +125,17 @@ class _Lines(HTMLParser):
         if self._is_boilerplate(tag, attrs):
             self.skipped, self.inside = tag, Counter()
             if tag in BLOCKS or tag in NEVER_TEXT:
+                named = any(k in ("class", "id", "role") and v and DIVIDER_NAMES.search(v) for k, v in attrs)
+                self.region += not self.article and (tag in DIVIDERS or named)
                 self._break()
             return
         if tag in ARTICLE:
+            self.region += not self.article
             self.article += 1
         if tag == "a":
             self.links = 1
         if tag in BLOCKS:
-            self._break()
+            self._break(tag in HEADINGS)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -139,6 +153,7 @@ class _Lines(HTMLParser):
                 return
         if tag in ARTICLE and self.article:
             self.article -= 1
+            self.region += not self.article
         if tag == "a":
             self.links = 0
         if tag in BLOCKS:
@@ -151,26 +166,54 @@ class _Lines(HTMLParser):
             line.linked += len(data) * self.links
 
 
+@dataclass
+class Region:
+    """Consecutive lines with text, and how many characters of each are no links."""
+
+    lines: list[Line]
+    weights: list[int]
+
+    def highest_sum(self) -> int:
+        return max(sum(self.weights[i : i + WINDOW_LINES]) for i in range(len(self.weights)))
+
+    def texts(self) -> list[str]:
+        """All lines, without links before the first text (but with its headings) and after the last."""
+        holding = [i for i, w in enumerate(self.weights) if w]
+        if self.lines[0].in_article or not holding:
+            return [str(line) for line in self.lines]
+        first = holding[0]
+        while first and self.lines[first - 1].heading:
+            first -= 1
+        return [str(line) for line in self.lines[first : holding[-1] + 1]]
+
+
+def _regions(lines: list[Line]) -> list[Region]:
+    """The regions of a page; outside articles, ``WINDOW_LINES`` or more lines of links in a row also divide."""
+    regions = []
+    for _, members in groupby((line for line in lines if str(line)), key=lambda line: line.region):
+        region = Region([], [])
+        regions.append(region)
+        for linked, run in groupby(members, key=lambda line: not line.in_article and 2 * line.linked > len(str(line))):
+            run = list(run)
+            if linked and len(run) >= WINDOW_LINES:
+                region = Region([], [])
+                regions.append(region)
+                continue
+            region.lines += run
+            region.weights += [len(str(line)) if line.in_article else max(len(str(line)) - line.linked, 0) for line in run]
+    return [r for r in regions if r.lines]
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, one line per block."""
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    marked = any(line.in_article for line in parser.lines)
-    texts = [" ".join("".join(line.text).split()) for line in parser.lines]
-    if marked:
-        texts = [t if line.in_article else "" for t, line in zip(texts, parser.lines)]
-        weights = [len(t) for t in texts]
-    else:
-        weights = [max(len(t) - line.linked, 0) for t, line in zip(texts, parser.lines)]
-    sums = [sum(weights[i : i + WINDOW_LINES]) for i in range(len(weights))]
-    surge = 0 if marked else min(SURGE, max(sums) / 2)
-    kept, inside = [], False
-    for text, weight, total in zip(texts, weights, sums):
-        inside = total > 0 if inside else total > surge
-        if inside and weight:
-            kept.append(text)
-    return "\n".join(kept)
+    if any(line.in_article for line in parser.lines):
+        return "\n".join(str(line) for line in parser.lines if line.in_article and str(line))
+    regions = _regions(parser.lines)
+    surge = min(SURGE, max((r.highest_sum() for r in regions), default=0) / 2)
+    return "\n".join(text for r in regions if r.highest_sum() > surge for text in r.texts())
 
 
 def extract_main_text(html: Column) -> Column:

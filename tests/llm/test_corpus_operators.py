@@ -227,6 +227,20 @@ def test_main_text_of_sloppy_markup(odd):
     assert main_text.main_text(odd.format(SENTENCE)) == SENTENCE
 
 
+@pytest.mark.parametrize(
+    "page, rest",
+    [
+        ("<div><p>{}</p></div><table><tr><td>Ada</td><td>36</td></tr><tr><td>Bo</td><td>7</td></tr></table>", ["Ada", "36", "Bo", "7"]),
+        ("<div><div><p>{}</p></div><div><p>So be it.</p></div></div><div><div><p>The end.</p></div></div>", ["So be it.", "The end."]),
+        ("<p>{}</p><aside>More</aside><div class=ad>Buy</div><p>The end.</p><footer>Us</footer><div>Imprint</div>", ["The end."]),
+        ("<p>{}</p><p><a href=/r>The report</a></p><p>The end.</p><ul><li><a>A</a><li><a>B</a><li><a>C</a></ul><p>Imprint</p>", ["The report", "The end."]),
+    ],
+)
+def test_unmarked_pages_keep_short_lines_of_the_text(page, rest):
+    long = f"{SENTENCE} and {SENTENCE}"
+    assert main_text.main_text(f"<body><nav>Home</nav>{page.format(long)}</body>").split("\n") == [long, *rest]
+
+
 def test_odd_columns_do_not_disturb_fitting_and_masking(docs, scratch):
     labels = docs.sparkSession.createDataFrame([(3, 1), (4, 0), (8, 1), (9, 0), (None, 1), (5, None)], "doc_id long, quality int")
     assert quality.fit_quality(docs, labels).share == 3 / 5
