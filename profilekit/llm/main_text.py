@@ -7,7 +7,10 @@ links cut the page into regions; adverts, forms and the like may stand inside a
 not. Text lengths without links are summed over windows of consecutive lines that hold text.
 A region whose sum surges above ``SURGE`` characters (or half of the page's highest sum, if
 that is less) is kept from its first text to its last, with short lines, table cells and
-links between. On a page that marks its article, only lines inside count and all are kept.
+links between. Each article element is a region of its own, and its sums count
+``ARTICLE_WEIGHT``-fold when the highest sum decides whether the text stands in article
+elements or outside. In the first case all of them are kept, whatever their length. Regions
+of the other kind, such as teasers around the text, need half of the highest sum.
 
 Kept lines have character references decoded and white space turned into single spaces.
 A null, empty or text-free page gives an empty string. Unclosed and stray tags, comments
@@ -30,6 +33,7 @@ from profilekit.llm.corpus import read_corpus
 
 WINDOW_LINES = 3
 SURGE = 86
+ARTICLE_WEIGHT = 2
 ARTICLE = {"article", "main"}
 NEVER_TEXT = {
     "head", "script", "style", "noscript", "template", "nav", "menu", "footer", "aside", "form", "button", "select",
@@ -173,13 +177,17 @@ class Region:
     lines: list[Line]
     weights: list[int]
 
+    @property
+    def in_article(self) -> bool:
+        return self.lines[0].in_article
+
     def highest_sum(self) -> int:
         return max(sum(self.weights[i : i + WINDOW_LINES]) for i in range(len(self.weights)))
 
     def texts(self) -> list[str]:
         """All lines, without links before the first text (but with its headings) and after the last."""
         holding = [i for i, w in enumerate(self.weights) if w]
-        if self.lines[0].in_article or not holding:
+        if self.in_article or not holding:
             return [str(line) for line in self.lines]
         first = holding[0]
         while first and self.lines[first - 1].heading:
@@ -200,7 +208,7 @@ def _regions(lines: list[Line]) -> list[Region]:
                 regions.append(region)
                 continue
             region.lines += run
-            region.weights += [len(str(line)) if line.in_article else max(len(str(line)) - line.linked, 0) for line in run]
+            region.weights += [max(len(str(line)) - line.linked, 0) for line in run]
     return [r for r in regions if r.lines]
 
 
@@ -209,11 +217,15 @@ def main_text(html: str | None) -> str:
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
-    if any(line.in_article for line in parser.lines):
-        return "\n".join(str(line) for line in parser.lines if line.in_article and str(line))
-    regions = _regions(parser.lines)
-    surge = min(SURGE, max((r.highest_sum() for r in regions), default=0) / 2)
-    return "\n".join(text for r in regions if r.highest_sum() > surge for text in r.texts())
+    regions = [(r, r.highest_sum()) for r in _regions(parser.lines)]
+    highest, in_article = max(((n * (ARTICLE_WEIGHT if r.in_article else 1), r.in_article) for r, n in regions), default=(0, False))
+
+    def surges(region: Region, total: int) -> bool:
+        if region.in_article != in_article:
+            return total > highest / 2
+        return in_article or total > min(SURGE, highest / 2)
+
+    return "\n".join(text for r, n in regions if surges(r, n) for text in r.texts())
 
 
 def extract_main_text(html: Column) -> Column:

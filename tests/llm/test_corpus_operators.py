@@ -241,6 +241,12 @@ def test_unmarked_pages_keep_short_lines_of_the_text(page, rest):
     assert main_text.main_text(f"<body><nav>Home</nav>{page.format(long)}</body>").split("\n") == [long, *rest]
 
 
+def test_teasers_in_article_elements_do_not_replace_the_text():
+    text = [f"{SENTENCE} and {SENTENCE}"] * 3 + ["The end."]
+    teasers = "".join(f"<article><h3><a href=/{i}>Story {i}</a></h3><p>{SENTENCE}</p></article>" for i in range(4))
+    assert main_text.main_text(f"<body><div>{''.join(f'<p>{t}</p>' for t in text)}</div>{teasers}</body>").split("\n") == text
+
+
 def test_odd_columns_do_not_disturb_fitting_and_masking(docs, scratch):
     labels = docs.sparkSession.createDataFrame([(3, 1), (4, 0), (8, 1), (9, 0), (None, 1), (5, None)], "doc_id long, quality int")
     assert quality.fit_quality(docs, labels).share == 3 / 5
