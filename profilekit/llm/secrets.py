@@ -4,7 +4,9 @@ Every text is searched for credentials in three known forms, and for other long
 mix letters and digits. Each distinct value is hashed and counted over the corpus by the
 repositories (documents) and owners (sources) that hold it. A value that many owners hold
 is a copied example, such as the key of a tutorial; a value that few hold looks live.
-Known forms are always reported; other runs only when they look live.
+Known forms are always reported; other runs only when they look live: besides having few
+owners, they must look random. Letters and digits alternate often inside them, unlike in
+slugs, paths and compound names; UUIDs and web addresses name things and do not count.
 
 All steps are Spark SQL functions. A match's place follows from the text between matches:
 splitting a text by a pattern and extracting the same pattern see the same matches. Running
@@ -27,11 +29,26 @@ ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 BARE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}"
-PATTERNS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "bare": BARE}
+# A web address is matched as a whole, so that no run inside it is; one with a login is searched.
+ADDRESS = r"(?i:https?://|ftp://|www\.)(?![^\s/@]*@)[^\s<>\"']+"
+PATTERNS = {"assign": ASSIGN, "access": ACCESS, "hex": HEX, "bare": f"{ADDRESS}|{BARE}"}
+UUID = r"(?i)(?<![0-9a-f])[0-9a-f]{8}-(?:[0-9a-f]{4}-){3}[0-9a-f]{12}(?![0-9a-f])"
+# Places where letters meet digits, or a capital that starts no word follows a small letter.
+SWITCH = r"(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])|(?<=[a-z])(?=[A-Z](?![a-z]{2}))"
+# A random run switches at least once in so many characters: one with separators, and one without.
+RANDOM_STEP, UNBROKEN_STEP = 6, 8
 KINDS = tuple(PATTERNS)
 _MATCH = "struct<rank: int, nth: int, gap: int, size: int, wanted: boolean, hash: bigint>"
 
 
+def _looks_random(run: Column) -> Column:
+    """Whether a run, without UUIDs, is long and switches often between kinds of characters."""
+    rest = F.regexp_replace(run, UUID, "")
+    step = F.when(rest.rlike("[-_/+]"), RANDOM_STEP).otherwise(UNBROKEN_STEP)
+    switches = F.regexp_count(rest, F.lit(SWITCH)) * step >= F.length(rest)
+    return (F.length(rest) >= 20) & (switches | rest.rlike("^[A-Z0-9]+$"))
+
+
 def _matches(text: Column, kind: str) -> Column:
     """Matches of one kind: their order, size, distance to the match before, and the hash of their value."""
     pattern = PATTERNS[kind]
@@ -39,13 +56,14 @@ def _matches(text: Column, kind: str) -> Column:
     between = F.split(text, pattern, -1)
 
     def described(match: Column, nth: Column) -> Column:
-        value = F.regexp_extract(match["found"], pattern, 2) if kind == "assign" else match["found"]
+        value = F.regexp_extract(match["found"], ASSIGN, 2) if kind == "assign" else match["found"]
+        wanted = match["found"].rlike(f"^{BARE}$") & _looks_random(value) if kind == "bare" else F.length(value) >= 6
         return F.struct(
             F.lit(KINDS.index(kind)).alias("rank"),
             nth.alias("nth"),
             F.length(match["gap"]).alias("gap"),
             F.length(match["found"]).alias("size"),
-            (F.length(value) >= 6).alias("wanted"),
+            wanted.alias("wanted"),
             F.xxhash64(value).alias("hash"),
         )
 

@@ -182,6 +182,18 @@ def test_secrets_are_found_judged_and_masked(spark):
     assert masked[9] == 'secret: token = abcdef; <secret>", <secret>'
 
 
+def test_names_and_addresses_are_no_secrets(spark):
+    # Credentials and addresses made up for the test.
+    names = [
+        "see https://example.com/org/2020/05/13/some-article-name?id=x7Kq9ZtR2mWv4LpB8sNd1", "org/2020/05/13/some-article-name", "state-of-the-art-2020-edition",
+        "id 550e8400-e29b-41d4-a716-446655440000", "user-550e8400-e29b-41d4-a716-446655440000", "JavaScriptES2020ModuleSupport",
+    ]
+    keys = ["x7Kq9ZtR2mWv4LpB8sNd1", "wJ4lrXUtn/K7MDENG+bPxRf2CYzQ8", "9233A8ECF7C5B09FE594", "ghp_k2v9x0q7b4m1z8t3"]
+    rows = [(i, t, f"s{i}") for i, t in enumerate([*names, *keys, f"https://me:{keys[0]}@example.com/a"])]
+    masked = secrets.mask_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r["text"] for r in sorted(masked)] == [*names, *["<secret>"] * len(keys), "https://me:<secret>@example.com/a"]
+
+
 def test_line_counts_and_verdicts(docs):
     for text in TEXTS:
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
