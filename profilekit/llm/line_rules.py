@@ -1,8 +1,10 @@
 """Quality rules applied line by line before the document is judged.
 
-Each line is tested for navigation (several separators and hardly a sentence), boilerplate
-(short lines with notices found on most sites), odd punctuation (symbols in place of text,
-shouting) and repetition (one word over and over, or a copy of an earlier line). Failing
+Each line is tested for navigation (several short entries between separators, or one entry a
+line, and no sentence), missing sentence ends (no sentence ends on the line or on one after
+it), boilerplate (short lines with notices found on most sites), odd punctuation (symbols in
+place of text, shouting) and repetition (one word over and over, or a copy of an earlier
+line). Headings and wrapped lines pass, since a sentence ends after them. Failing
 lines are removed, and a document that loses more than ``MAX_LOST`` of its words is
 rejected. A document is also rejected when it is short or mostly repeats itself.
 
@@ -32,6 +34,14 @@ BOILERPLATE = re.compile(
     rb"log ?in|click here|share (?:this|on)|follow us|read more|copyright|licen[sc]ed under|\blicen[sc]e\b",
     re.IGNORECASE,
 )
+# Marks with the quotes and brackets closed after them; full-width ones need no space behind.
+SENTENCE_END = re.compile("(?:[.!?…؟।][\"')\\]”’»]*(?!\\S)|[。！？])")
+SEPARATOR = re.compile(r"\s*[|>»›·•→]+\s*|\s+[/~–—-]+\s+|\t+")
+ENTRY_WORDS = 4
+MENU_LINES = 4
+SHOUTED_WORDS = 8
+# Signs of an amount, such as $3, 5% or #1, are no symbols in place of text.
+AMOUNT_SIGN = re.compile(rb"[$#](?=\d)|(?<=\d)%")
 _SPACE = b" \t\n\r\x0b\x0c"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _UPPER = bytes(range(65, 91))
@@ -61,14 +71,59 @@ def repeated_words(words: list[bytes]) -> int:
     return int(inside.sum())
 
 
+def is_navigation(line: str) -> bool:
+    """Whether a line without sentence consists of three or more short entries between separators."""
+    entries = [e for e in SEPARATOR.split(line) if e.strip()]
+    return len(entries) >= 3 and sum(len(e.split()) for e in entries) <= ENTRY_WORDS * len(entries)
+
+
+def is_entry(line: str) -> bool:
+    """Whether a line without sentence could be one entry of a menu; items with figures and parts of verses could not."""
+    return len(line.split()) <= ENTRY_WORDS and not re.search(r"\d|[,;:]\s*$", line)
+
+
+def without_sentence(lines: list[bytes]) -> set[int]:
+    """Positions of lines that are navigation or that no sentence end follows."""
+    failing: set[int] = set()
+    menu: list[int] = []
+    unended: list[int] = []
+
+    def close_menu() -> None:
+        if len(menu) >= MENU_LINES:
+            failing.update(menu)
+        menu.clear()
+
+    for i, raw in enumerate(lines):
+        line = raw.decode("utf-8", "replace")
+        if not line.strip():
+            continue
+        if SENTENCE_END.search(line):
+            close_menu()
+            unended.clear()
+            continue
+        unended.append(i)
+        if is_navigation(line):
+            failing.add(i)
+        if is_entry(line):
+            menu.append(i)
+        else:
+            close_menu()
+    close_menu()
+    return failing.union(unended)
+
+
 def line_fails(line: bytes, words: list[bytes]) -> bool:
-    """Whether a line with words is navigation, boilerplate, symbols, shouting or one repeated word."""
+    """Whether a line with words is boilerplate, symbols, shouting or one repeated word."""
     n = len(words)
     symbols = len(line) - len(line.translate(None, SYMBOLS))
     if symbols * 4 >= n and symbols > 2:
-        return True
+        symbols -= len(AMOUNT_SIGN.findall(line))
+        if symbols * 4 >= n and symbols > 2:
+            return True
     if n >= 5 and line.count(b"!") * 2 > n:
         return True
+    if n >= SHOUTED_WORDS and line.isupper():
+        return True
     if n >= 8 and len(set(words)) * 4 < n and sum(a == b for a, b in zip(words, words[1:])) * 2 > n:
         return True
     return n <= BOILERPLATE_WORDS and BOILERPLATE.search(line) is not None
@@ -92,7 +147,9 @@ def inspect_lines(text: bytes | None) -> LineReport:
     words = text.split()
     seen: set[bytes] = set()
     copies, passed, kept = 0, 0, []
-    for line in text.split(b"\n"):
+    lines = text.split(b"\n")
+    failing = without_sentence(lines)
+    for i, line in enumerate(lines):
         inside = line.split()
         if inside and line in seen:
             copies += 1
@@ -100,7 +157,7 @@ def inspect_lines(text: bytes | None) -> LineReport:
             kept.append(line)
         else:
             seen.add(line)
-            if not line_fails(line, inside):
+            if i not in failing and not line_fails(line, inside):
                 passed += len(inside)
                 kept.append(line)
     return LineReport(

@@ -211,6 +211,20 @@ def test_line_counts_and_verdicts(docs):
     assert not any(r["kept"] for r in line_rules.judge_documents(docs).collect())
 
 
+def test_menus_and_shouting_fail_and_prose_with_figures_passes():
+    prose = [
+        "A heading", "", "Profit rose 5% to $3m, costs fell 2% to $1m", "and the rest - about 4% - stayed as it was.", "",
+        "200 g flour", "3 eggs", "100 g sugar", "1 lemon", "Mix it all.",
+    ]
+    noise = [
+        "Home > Shoes > Boots", "Home · News · Contact us", "Start / Shop / Help", "Home", "News", "Our team", "Contact",
+        "WE SELL ALL THE BEST SHOES IN TOWN TODAY.",
+    ]
+    end = ["So it ended.", "words that lead nowhere and have no end"]
+    report = line_rules.inspect_lines("\n".join([*noise, *prose, *end]).encode())
+    assert [x.decode() for x in report.kept_lines] == [*prose, end[0]]
+
+
 def test_main_text_of_marked_and_unmarked_pages():
     story = f"{SENTENCE.capitalize()} &amp; beyond.\n  It ends <i>here</i>."
     clean = f"{SENTENCE.capitalize()} & beyond. It ends here."
