@@ -4,7 +4,9 @@ A reply repeats the message it answers behind ``>``, and that message's own quot
 ``>>``. Each message is split into its own text and the passages quoted per level. The
 normalised own text, together with what it quotes itself, identifies a message; the same
 two hashes taken one level deeper in a reply identify the message it answers. A reply
-whose deeper quotes were cut off is matched by the quoted text alone. Joining the hashes
+whose deeper quotes were cut off is matched by the quoted text alone. One that quotes only a
+part is matched by the hashes of its quoted sentences, alone and in pairs: the message that
+has most of them is the parent, if that is at least half of the quote. Joining the hashes
 gives each reply its parent, and following parents gives the conversation.
 
 The result has one row per message: ``thread_id`` (first message), ``parent_id``,
@@ -32,20 +34,39 @@ _MARKS = re.compile(r"^[ \t]*((?:>[ \t]?)*)")
 _INTRODUCTION = re.compile(r"^(?=.{1,200}$)(?:On|Am|Le|El)\b.*(?:wrote|schrieb|écrit|escribió)\s*:\s*$")
 
 
-def quote_levels(text: str | None) -> list[str]:
-    """The own text and the passages quoted per level, each with single spaces."""
+_SENTENCE_GAP = re.compile(r"(?<=[.!?…])\s+|\n\s*\n")
+
+
+def _level_lines(text: str | None) -> list[list[str]]:
+    """Lines of the own text and of each quote level, with a blank one where another level lies between."""
     levels: list[list[str]] = [[]]
     lines = (text or "").split("\n")
+    last = 0
     for i, line in enumerate(lines):
         marks = _MARKS.match(line)
         depth = min(marks[1].count(">"), MAX_LEVEL)
         while len(levels) <= depth:
             levels.append([])
+        if depth != last:
+            levels[depth].append("")
+            last = depth
         rest = line[marks.end() :]
         quoted_next = i + 1 < len(lines) and _MARKS.match(lines[i + 1])[1].count(">") > depth
         if not (quoted_next and _INTRODUCTION.match(rest)):
             levels[depth].append(rest)
-    return [" ".join(" ".join(level).split()) for level in levels]
+    return levels
+
+
+def quote_levels(text: str | None) -> list[str]:
+    """The own text and the passages quoted per level, each with single spaces."""
+    return [" ".join(" ".join(level).split()) for level in _level_lines(text)]
+
+
+def passage_sizes(lines: list[str]) -> dict[int, int]:
+    """Length of each sentence and each pair of neighbours, by hash."""
+    sentences = [" ".join(s.lower().split()) for s in _SENTENCE_GAP.split("\n".join(lines)) if s.strip()]
+    passages = sentences + [f"{a}\n{b}" for a, b in zip(sentences, sentences[1:])]
+    return {int.from_bytes(hashlib.blake2b(p.encode("utf-8", "replace"), digest_size=8).digest(), signed=True): len(p) for p in passages}
 
 
 def own_text(text: str | None) -> str:
@@ -68,13 +89,20 @@ def _key(*passages: str) -> str | None:
 def parse_quotes(text: Column) -> Column:
     """Struct of the own text and the hashes that identify a message and the one it answers."""
 
-    @F.pandas_udf("text string, own string, own_pair string, quoted string, quoted_pair string")
+    @F.pandas_udf(
+        "text string, own string, own_pair string, quoted string, quoted_pair string, "
+        "own_passages array<long>, quoted_passages array<long>, quoted_sizes array<long>"
+    )
     def parsed(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for t in texts:
-            own, first, second = (quote_levels(t) + ["", ""])[:3]
-            rows.append((own_text(t), _key(own), _key(own, first), _key(first), _key(first, second)))
-        return pd.DataFrame(rows, columns=["text", "own", "own_pair", "quoted", "quoted_pair"])
+            levels = _level_lines(t)
+            own, first, second = ([" ".join(" ".join(level).split()) for level in levels] + ["", ""])[:3]
+            quoted = passage_sizes(levels[1]) if first else {}
+            keys = _key(own), _key(own, first), _key(first), _key(first, second)
+            rows.append((own_text(t), *keys, list(passage_sizes(levels[0])), list(quoted), list(quoted.values())))
+        names = ["text", "own", "own_pair", "quoted", "quoted_pair", "own_passages", "quoted_passages", "quoted_sizes"]
+        return pd.DataFrame(rows, columns=names)
 
     return parsed(text)
 
@@ -112,7 +140,19 @@ def _parents(parsed: DataFrame) -> DataFrame:
         return parsed.select("id", F.inline(keys)).where("key IS NOT NULL")
 
     found = _nearest_earlier(keyed("quoted", "quoted_pair"), keyed("own", "own_pair")).where("parent IS NOT NULL")
-    return found.groupBy("id").agg(F.max(F.struct("fullness", "parent"))["parent"].alias("parent"))
+    whole = materialize(found.groupBy("id").agg(F.max(F.struct("fullness", "parent"))["parent"].alias("parent")))
+    return whole.unionByName(_parents_by_passages(parsed, parsed.join(whole, "id", "left_anti")))
+
+
+def _parents_by_passages(parsed: DataFrame, replies: DataFrame) -> DataFrame:
+    """``(id, parent)`` of the replies of which at least half the quote is found in one message."""
+    passages = F.arrays_zip(F.col("quoted_passages").alias("key"), F.col("quoted_sizes").alias("size"))
+    total = F.aggregate("quoted_sizes", F.lit(0).cast("long"), lambda a, b: a + b).alias("total")
+    asked = replies.select("id", total, F.inline(passages)).distinct()
+    held = parsed.select("id", F.explode("own_passages").alias("key")).join(asked.select("key").distinct(), "key", "left_semi")
+    found = _nearest_earlier(asked, held).where("parent IS NOT NULL")
+    shared = found.groupBy("id", "total", "parent").agg(F.sum("size").alias("shared")).where("2 * shared >= total")
+    return shared.groupBy("id").agg(F.max(F.struct("shared", "parent"))["parent"].alias("parent"))
 
 
 def _first_messages(parents: DataFrame) -> DataFrame:

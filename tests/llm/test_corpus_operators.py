@@ -310,6 +310,19 @@ def test_replies_to_copied_messages_stay_in_their_conversation(spark):
     assert all((r["thread_id"], r["depth"]) == (r["message_id"] // 10 * 10, r["message_id"] % 10) for r in rows)
 
 
+def test_replies_that_quote_a_part_find_their_message(spark):
+    # Mails made up for the test.
+    mails = [
+        (1, "Hello Ann.\n\nThe boat leaves at nine. Bring a coat.\n\nWe eat on board."),
+        (2, "Hello Ann.\n\nThe shop is closed."),
+        (3, "I will.\n> The boat leaves at nine. Bring\n> a coat."),
+        (4, "Good.\n> Hello Ann.\n>\n> The boat leaves at nine."),
+        (5, "Who?\n> Hello Ann.\n>\n> Nobody here has ever written this sentence."),
+    ]
+    rows = quotes.link_quotes(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r["message_id"]: r["parent_id"] for r in rows} == {1: None, 2: None, 3: 1, 4: 1, 5: None}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
