@@ -94,7 +94,9 @@ def _scaled(size: Column) -> Column:
 
 
 def _rate(size: Column, most: int) -> Column:
-    return F.when(size == 0, 1.0).otherwise(F.exp(F.least(F.col("tilt") * _scaled(size), F.lit(math.log(most)))))
+    exponent = F.col("tilt") * _scaled(size)
+    full = F.when(exponent >= math.log(most), float(most))
+    return F.when(size == 0, 1.0).otherwise(F.coalesce(full, F.least(F.exp(exponent), F.lit(float(most)))))
 
 
 def solve_tilts(cells: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -> DataFrame:
@@ -131,7 +133,7 @@ def solve_tilts(cells: DataFrame, targets: DataFrame, most: int = MOST_COPIES) -
 def _order(size: Column, draw: Column, most: int) -> Column:
     """Place in which documents get one more copy: in (0, 1], small for large fractions; 1 never does."""
     rate = _rate(size, most)
-    return draw / (draw + rate - F.floor(rate))
+    return draw / (draw + (rate - F.floor(rate)))
 
 
 def _copies(size: Column, draw: Column, most: int) -> Column:
@@ -164,7 +166,7 @@ def _find_cuts(sizes: DataFrame, tilts: DataFrame, most: int) -> DataFrame:
         joined = state.join(taken, same, "left").drop("doc_source").join(first, same, "left").drop("doc_source")
         state = joined.select(
             *tilts.columns, (F.col("missing") - F.coalesce("through", F.lit(0))).alias("missing"),
-            (F.col("cut") + F.coalesce("first", F.lit(_SPLITS)) * width).alias("cut"))
+            F.least(F.col("cut") + F.coalesce("first", F.lit(_SPLITS)) * width, F.lit(1.0)).alias("cut"))
     state = _saved(state, "mix-cuts")
     fitting = sizes.join(state, same).where((size > 0) & (order < 1) & (order >= F.col("cut")) & (size < 2 * F.col("missing")))
     fill = fitting.groupBy("doc_source").agg(
