@@ -39,7 +39,8 @@ def json_array(col: Column | str) -> Column:
     element is bounded, not the array.
     """
     wrapped = F.concat(F.lit(f'{{"{_ARRAY}":'), _c(col), F.lit(f'\n,"{_END}":"{_MARKER}"}}'))
-    parsed = F.from_json(wrapped, f"`{_ARRAY}` array<variant>, `{_END}` string", {"allowNonNumericNumbers": "false"})
+    parsed = F.from_json(wrapped, f"`{_ARRAY}` array<variant>, `{_END}` string", {
+        "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"})
     return F.when(parsed[_END] == _MARKER, parsed[_ARRAY])
 
 

@@ -4,8 +4,9 @@ Each ``run_*`` function takes a streaming DataFrame (see ``runner.file_stream``)
 output root and a checkpoint folder, processes everything available, and returns the
 job's current result as a batch DataFrame. Restarting with the same checkpoint resumes
 where the last committed micro-batch ended: append-only jobs use Spark's exactly-once
-file sink, stateful jobs keep their state in ``VersionedTable`` versions named by batch
-id, so a replayed batch recomputes the same version from the same predecessor.
+file sink; tables and counters per key keep their state in Spark's state store and write
+only the keys that a batch changes; the others keep ``VersionedTable`` versions named by
+batch id, so a replayed batch recomputes the same version from the same predecessor.
 """
 
 from __future__ import annotations
@@ -17,15 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from profilekit.functions.contact import normalize_email, normalize_name, routing_key
-from profilekit.operators.changes import apply_changes, match_rules, merge_change_state, select_changes
+from profilekit.operators.changes import CHANGE_VALUES, apply_changes, match_rules, merge_change_state, select_changes
 from profilekit.operators.contracts import check_records
-from profilekit.operators.latest import latest_per_key, latest_struct
+from profilekit.operators.latest import latest_struct
 from profilekit.operators.numbering import dense_number
 from profilekit.operators.store import STORE_COLUMNS
 from profilekit.plans.landing import route_files, write_routed_files
-from profilekit.plans.marketing import CLICK_TYPES, SEND_TYPES, unique_marketing_events
+from profilekit.plans.marketing import CLICK_TYPES, SEND_TYPES
 from profilekit.plans.validation import summarize
-from profilekit.streaming.runner import batch_path, read_batches, run_batches, run_to_files
+from profilekit.streaming.runner import batch_path, read_batches, run_batches, run_keyed, run_to_files
 from profilekit.streaming.versioned import VersionedTable
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -152,30 +153,22 @@ def run_dedupe_events(events: DataFrame, target: str, checkpoint: str, horizon_h
 # ---------------------------------------------------------------- keyed tables
 
 
-def run_apply_changes(changes: DataFrame, snapshot: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Keep the current customer table up to date, one table version per micro-batch.
+def _newest_change(changes: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Per user the change with the greatest ``seq`` of a stream, delete markers included."""
+    ours = changes.where((F.col("source_schema") == "crm") & (F.col("source_table") == "customers"))
+    newest = ours.groupBy("user_id").agg(F.max(F.struct("seq", "op", *values)).alias("_c"))
+    return newest.select("user_id", "_c.*")
 
-    The state keeps each key's newest change, delete markers included, so a late older
-    change never revives a deleted row and replaying a batch changes nothing.
-    """
-    spark = changes.sparkSession
-    values = ["email", "first_name", "last_name", "phone", "loyalty_tier", "updated_at"]
-    state_schema = T.StructType(
-        [T.StructField("user_id", T.StringType()), T.StructField("seq", T.LongType()), T.StructField("op", T.StringType())]
-        + [changes.schema[v] for v in values]
-    )
-    state = VersionedTable(spark, f"{target}/state", state_schema)
-    table = VersionedTable(spark, f"{target}/table")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_change_state(state.read_before(batch_id), select_changes(batch))
-        state.commit(merged, batch_id)
-        table.commit(apply_changes(snapshot, state.read(batch_id)), batch_id)
+def run_apply_changes(changes: DataFrame, snapshot: DataFrame, target: str, checkpoint: str) -> DataFrame:
+    """Keep the current customer table up to date as changes arrive, late and repeated ones included.
 
-    run_batches(changes, checkpoint, handle)
-    if table.latest() is None:
-        return apply_changes(snapshot, state.read())
-    return table.read()
+    The state holds each changed user's newest change, delete markers included, so a late
+    older change never revives a deleted row. A micro-batch writes the users it changes, and
+    the returned table is the snapshot with these applied.
+    """
+    newest = run_keyed(_newest_change(changes, CHANGE_VALUES), ["user_id"], checkpoint, f"{target}/changed")
+    return apply_changes(snapshot, newest)
 
 
 PROFILE_VALUES = ["email", "first_name", "last_name", "arrived_at"]
@@ -228,24 +221,11 @@ def served_profiles(stored: DataFrame, state: DataFrame) -> DataFrame:
 
 def run_order_status(orders: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Latest state of every order; a row replaces the stored one only if it was ingested later."""
-    spark = orders.sparkSession
-    cols = ["user_id", "status", "order_date", "total_amount", "currency", "ingestion_timestamp"]
-    schema = T.StructType([T.StructField("order_id", T.StringType())] + [orders.schema[c] for c in cols]
-                          + [T.StructField("deliveries", T.LongType())])
-    table = VersionedTable(spark, f"{target}/orders", schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        payload = [c for c in cols if c != "ingestion_timestamp"] + ["ingestion_timestamp"]
-        delta = latest_per_key(batch, ["order_id"], ["ingestion_timestamp"], payload, count_as="deliveries")
-        both = table.read_before(batch_id).unionByName(delta)
-        payload = [c for c in cols if c != "ingestion_timestamp"] + ["ingestion_timestamp"]
-        merged = both.groupBy("order_id").agg(
-            latest_struct(["ingestion_timestamp"], payload).alias("_r"), F.sum("deliveries").alias("deliveries")
-        ).select("order_id", *[F.col(f"_r.{c}").alias(c) for c in cols], "deliveries")
-        table.commit(merged, batch_id)
-
-    run_batches(orders, checkpoint, handle)
-    return table.read().select("order_id", "user_id", "status", "order_date", "total_amount", "currency", "deliveries")
+    columns = ["user_id", "status", "order_date", "total_amount", "currency"]
+    newest = orders.groupBy("order_id").agg(
+        latest_struct(["ingestion_timestamp"], columns).alias("_r"), F.count(F.lit(1)).alias("deliveries")
+    ).select("order_id", *[F.col(f"_r.{c}").alias(c) for c in columns], "deliveries")
+    return run_keyed(newest, ["order_id"], checkpoint, f"{target}/orders")
 
 
 # ---------------------------------------------------------------- counters
@@ -276,33 +256,17 @@ def run_validation_summary(records: DataFrame, target: str, checkpoint: str) ->
 def run_campaign_counters(events: DataFrame, target: str, checkpoint: str) -> DataFrame:
     """Campaign performance kept current; redeliveries are removed by event_id across the stream.
 
-    State: seen event ids, and per (campaign, user) event counts and reach flags, from
-    which the campaign counters are aggregated.
+    The state store keeps the event ids seen and the counts per campaign and user, from which
+    the counters and the users reached are summed up when read.
     """
-    spark = events.sparkSession
-    seen = VersionedTable(spark, f"{target}/seen", T.StructType([T.StructField("event_id", T.StringType())]))
-    pair_cols = ["sends", "opens", "clicks", "unsubscribes"]
-    pairs_schema = T.StructType([T.StructField("campaign_id", T.StringType()), T.StructField("user_id", T.StringType())]
-                                + [T.StructField(c, T.LongType()) for c in pair_cols])
-    pairs = VersionedTable(spark, f"{target}/pairs", pairs_schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        known = seen.read_before(batch_id)
-        firsts = unique_marketing_events(batch)
-        fresh = firsts.join(known, "event_id", "left_anti")
-        seen.commit(known.unionByName(fresh.select("event_id")), batch_id)
-        t = F.col("event_type")
-        delta = fresh.groupBy("campaign_id", "user_id").agg(
-            F.count_if(t.isin(SEND_TYPES)).alias("sends"),
-            F.count_if(t == "email_open").alias("opens"),
-            F.count_if(t.isin(CLICK_TYPES)).alias("clicks"),
-            F.count_if(t == "unsubscribe").alias("unsubscribes"),
-        )
-        both = pairs.read_before(batch_id).unionByName(delta)
-        pairs.commit(both.groupBy("campaign_id", "user_id").agg(*[F.sum(c).alias(c) for c in pair_cols]), batch_id)
-
-    run_batches(events, checkpoint, handle)
-    return campaign_counters_from_pairs(pairs.read())
+    t = F.col("event_type")
+    pairs = events.dropDuplicates(["event_id"]).groupBy("campaign_id", "user_id").agg(
+        F.count_if(t.isin(SEND_TYPES)).alias("sends"),
+        F.count_if(t == "email_open").alias("opens"),
+        F.count_if(t.isin(CLICK_TYPES)).alias("clicks"),
+        F.count_if(t == "unsubscribe").alias("unsubscribes"),
+    )
+    return campaign_counters_from_pairs(run_keyed(pairs, ["campaign_id", "user_id"], checkpoint, f"{target}/pairs"))
 
 
 def campaign_counters_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -325,21 +289,10 @@ def run_profile_activity(events: DataFrame, profiles: DataFrame, target: str, ch
 
     ``profiles`` maps user_id to profile_id (smallest id when a user is stored twice).
     """
-    spark = events.sparkSession
     owners = profiles.groupBy("user_id").agg(F.min("profile_id").alias("profile_id"))
-    schema = T.StructType([T.StructField("profile_id", T.LongType()), T.StructField("event_id", T.StringType()),
-                           T.StructField("last_seen", T.TimestampType())])
-    state = VersionedTable(spark, f"{target}/events", schema)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.join(owners, "user_id").groupBy("profile_id", "event_id").agg(
-            F.max("event_timestamp").alias("last_seen"))
-        both = state.read_before(batch_id).unionByName(delta)
-        state.commit(both.groupBy("profile_id", "event_id").agg(F.max("last_seen").alias("last_seen")), batch_id)
-
-    run_batches(events, checkpoint, handle)
-    return state.read().groupBy("profile_id").agg(
-        F.count(F.lit(1)).alias("events"), F.max("last_seen").alias("last_seen"))
+    seen = events.join(owners, "user_id").groupBy("profile_id", "event_id").agg(F.max("event_timestamp").alias("last_seen"))
+    per_event = run_keyed(seen, ["profile_id", "event_id"], checkpoint, f"{target}/events")
+    return per_event.groupBy("profile_id").agg(F.count(F.lit(1)).alias("events"), F.max("last_seen").alias("last_seen"))
 
 
 # ---------------------------------------------------------------- event-time windows

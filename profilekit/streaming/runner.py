@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 max_files_per_trigger: int | None = 1) -> DataFrame:
@@ -35,6 +39,32 @@ def run_batches(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
     query.awaitTermination()
 
 
+def run_keyed(values: DataFrame, keys: Sequence[str], checkpoint: str, root: str) -> DataFrame:
+    """Keep a streaming aggregate per key current, and return its newest value per key.
+
+    Spark's state store (RocksDB, so state is not bound to memory) holds the aggregates in
+    the checkpoint. Each micro-batch reads and writes only the keys it touches: their new
+    values go to the folder of the batch below ``root``, which a replay replaces. A reader
+    takes each key's value from its last batch.
+    """
+    spark = values.sparkSession
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(batch_path(root, batch_id))
+
+    query = (
+        values.writeStream.outputMode("update").foreachBatch(handle)
+        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    rest = [c for c in values.columns if c not in keys]
+    schema = T.StructType([*values.schema.fields, T.StructField("batch", T.LongType())])
+    written = read_batches(spark, root, schema)
+    newest = written.groupBy(*keys).agg(F.max_by(F.struct(*rest), "batch").alias("_v"))
+    return newest.select(*keys, *[F.col("_v")[c].alias(c) for c in rest])
+
+
 def run_to_files(stream: DataFrame, checkpoint: str, path: str, fmt: str = "parquet",
                  partition_by: tuple[str, ...] = (), options: dict[str, str] | None = None) -> None:
     """Append a stream to files with Spark's exactly-once file sink, then stop."""

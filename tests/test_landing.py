@@ -11,7 +11,7 @@ def test_route_cases(spark, scratch):
     bodies = {
         "batch/a.json": "[]", "batch/b.json": "[1]", "batch/c.json": "{}", "batch/d.json": "[1,",
         "batch/e.json": "[1] junk", "batch/f.json": "", "batch/g.json": "﻿[]", "batch/h.json": '[{"a":1,"a":2}]',
-        "batch/i.json": "[NaN]", "batch/a/batch/b.json": ' [\n {"x": 1}\n] ', "other/b.json": "[]", "Batch/c.json": "[]",
+        "batch/i.json": "[NaN]", "batch/j.json": "['a']", "batch/k.json": "[{'a': 1}]", "batch/a/batch/b.json": ' [\n {"x": 1}\n] ', "other/b.json": "[]", "Batch/c.json": "[]",
     }
     df = spark.createDataFrame(list(bodies.items()), "path string, body string")
     routed = route_files(df).cache()
@@ -26,6 +26,8 @@ def test_route_cases(spark, scratch):
         "batch/g.json": ("error/g.json", False, "malformed"),
         "batch/h.json": ("error/h.json", False, "malformed"),
         "batch/i.json": ("error/i.json", False, "malformed"),
+        "batch/j.json": ("error/j.json", False, "malformed"),
+        "batch/k.json": ("error/k.json", False, "malformed"),
         "batch/a/batch/b.json": ("raw/a/batch/b.json", True, None),
     }
     write_routed_files(routed, scratch)
@@ -36,7 +38,8 @@ def test_route_cases(spark, scratch):
 def test_api_payloads(spark):
     t = dt.datetime(2025, 6, 17, 7, 31, 6, 100000)
     rows = [(0, t, ""), (1, t, '[{"a": 1}, {"b": 2}]'), (2, t.replace(microsecond=900000), '{"x": 1, "y": 2, "z": 3}'),
-            (3, t, "<html></html>"), (4, t, '{"a": 1, "a": 2}'), (5, t, "7")]
+            (3, t, "<html></html>"), (4, t, '{"a": 1, "a": 2}'), (5, t, "7"),
+            (6, t, "['a']")]
     df = spark.createDataFrame(rows, "fetch_id long, fetched_at timestamp, body string")
     got = {r.fetch_id: (r.object_key, r.records) for r in land_payloads(df).collect()}
     key = "marketing/raw/events_20250617T073106.json"

@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from profilekit.plans.changes import apply_crm_changes, crm_snapshot
+from profilekit.plans.marketing import campaign_performance
 from profilekit.plans.orders import current_order_rows
 from profilekit.streaming import jobs
-from profilekit.streaming.runner import file_stream
+from profilekit.streaming.runner import file_stream, run_keyed
 from profilekit.streaming.versioned import VersionedTable
 
 
@@ -139,3 +141,42 @@ def test_replayed_file_routing_writes_each_body_once(spark, scratch):
         jobs.run_route_files(file_stream(spark, f"{scratch}/src", files.schema), f"{scratch}/out", f"{scratch}/{attempt}")
     bodies = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/out/files")
     assert sorted(r["body"] for r in bodies.collect()) == ["[1]", "{"]
+
+
+def restarted(run, df, folder, name):
+    """The result of a job that stops after half of the files and starts again from its checkpoint."""
+    src, out, ckpt = f"{folder}/{name}/src", f"{folder}/{name}/out", f"{folder}/{name}/ckpt"
+    first, second = df.randomSplit([0.5, 0.5], seed=6)
+    land(first, src, 2)
+    run(file_stream(df.sparkSession, src, df.schema), out, ckpt)
+    land(second, src, 2)
+    return run(file_stream(df.sparkSession, src, df.schema), out, ckpt), out
+
+
+def test_keyed_streams_survive_restart(spark, sf001, scratch):
+    changes = spark.read.parquet(f"{sf001}/crm_changes.parquet")
+    got, _ = restarted(lambda s, o, c: jobs.run_apply_changes(s, crm_snapshot(spark, sf001), o, c), changes, scratch, "changes")
+    assert sorted(got.collect(), key=repr) == sorted(apply_crm_changes(spark, sf001).collect(), key=repr)
+
+    marketing = spark.read.parquet(f"{sf001}/marketing_events.parquet")
+    got, _ = restarted(jobs.run_campaign_counters, marketing, scratch, "campaigns")
+    assert sorted(got.collect()) == sorted(campaign_performance(spark, sf001).select(*got.columns).collect())
+
+    web, store = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("web_events", "profile_store"))
+    got, _ = restarted(lambda s, o, c: jobs.run_profile_activity(s, store, o, c), web, scratch, "activity")
+    owners = store.groupBy("user_id").agg(F.min("profile_id").alias("profile_id"))
+    want = web.join(owners, "user_id").groupBy("profile_id").agg(F.count_distinct("event_id"), F.max("event_timestamp"))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_a_batch_writes_only_the_keys_it_touches(spark, scratch):
+    schema = "user_id string, seq long, n string"
+    src = f"{scratch}/src"
+    stream = lambda: file_stream(spark, src, spark.createDataFrame([], schema).schema)
+    newest = lambda: stream().groupBy("user_id").agg(F.max("seq").alias("seq"))
+    spark.createDataFrame([(f"u{i}", i, "") for i in range(50)], schema).coalesce(1).write.parquet(src)
+    run_keyed(newest(), ["user_id"], f"{scratch}/ckpt", f"{scratch}/out")
+    spark.createDataFrame([("u7", 100, ""), ("new", 1, "")], schema).coalesce(1).write.mode("append").parquet(src)
+    got = run_keyed(newest(), ["user_id"], f"{scratch}/ckpt", f"{scratch}/out")
+    assert got.count() == 51 and got.where("user_id = 'u7'").first()["seq"] == 100
+    assert spark.read.parquet(f"{scratch}/out/batch=000000000001").count() == 2
