@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilekit.functions.contact import match_email, normalize_email, normalize_name
+from profilekit.operators.bucketed_store import BucketedStore
 from profilekit.operators.identity import assign_ids, score_matches
 from profilekit.operators.latest import latest_crm_rows
 from profilekit.operators.store import STORE_COLUMNS, change_report, lookup, profile_documents, upsert
@@ -114,7 +115,7 @@ def upsert_profile_store(spark: SparkSession, data_dir: str, ingest_date: str |
     return upsert(store, store_items(spark, data_dir, ingest_date))
 
 
-def previous_store(spark: SparkSession, data_dir: str, table: VersionedTable, version: int) -> DataFrame:
+def previous_store(spark: SparkSession, data_dir: str, table: VersionedTable | BucketedStore, version: int) -> DataFrame:
     """The store that ``version`` builds on: the version before it, or the landed store for the first."""
     if table.latest(before=version) is not None:
         return table.read_before(version)
@@ -125,13 +126,17 @@ def write_store_version(spark: SparkSession, data_dir: str, store_root: str | No
                         ingest_date: str | None = None) -> DataFrame:
     """Write the upserted store as version ``version`` under ``store_root`` and return it.
 
-    Each version builds on the one before it. The version being read is never overwritten;
-    rerunning a version rewrites only itself. ``store_root`` defaults to a new folder of the
-    shared work folder.
+    Each version builds on the one before it and writes only the buckets that change. The
+    version being read is never overwritten; rerunning a version rewrites only itself.
+    ``store_root`` defaults to a new folder of the shared work folder.
     """
-    table = VersionedTable(spark, store_root or fresh_path(spark, "profile-store"))
+    table = BucketedStore(spark, store_root or fresh_path(spark, "profile-store"))
     previous = previous_store(spark, data_dir, table, version)
-    table.commit(upsert(previous, store_items(spark, data_dir, ingest_date, previous)), version)
+    items = store_items(spark, data_dir, ingest_date, previous)
+    if table.latest(before=version) is None:
+        table.commit(upsert(previous, items), version)
+    else:
+        table.upsert(items, version)
     return table.read(version)
 
 

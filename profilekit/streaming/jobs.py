@@ -23,10 +23,11 @@ from profilekit.operators.contracts import check_records
 from profilekit.operators.latest import latest_struct
 from profilekit.operators.numbering import dense_number
 from profilekit.operators.store import STORE_COLUMNS
+from profilekit.plans.changes import DEFAULT_RULES, LOAD_AT, write_load
 from profilekit.plans.landing import route_files, write_routed_files
 from profilekit.plans.marketing import CLICK_TYPES, SEND_TYPES
 from profilekit.plans.validation import summarize
-from profilekit.streaming.runner import batch_path, read_batches, run_batches, run_keyed, run_to_files
+from profilekit.streaming.runner import ROCKS_DB, STATE_STORE, batch_path, read_batches, run_batches, run_keyed, run_to_files
 from profilekit.streaming.versioned import VersionedTable
 
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -114,6 +115,29 @@ def run_land_change_feed(changes: DataFrame, target: str, checkpoint: str,
     return landed.select(*columns)
 
 
+def run_replicate_tables(changes: DataFrame, log: DataFrame, customers: DataFrame, target: str, checkpoint: str,
+                         load_at: str = LOAD_AT, rules: Sequence[tuple[str, str]] = DEFAULT_RULES) -> DataFrame:
+    """Copy the selected source tables in full, then land every later change exactly once.
+
+    The copy records the log position it was taken at, and the feed starts right after it, so
+    a change is either in the copy or in the feed, however late or often it is delivered.
+    ``log`` is the change table that the copy is taken from, ``customers`` the full load of the
+    customer table. Feed files are gzip JSON, partitioned by table. Returns the copy, its rows
+    marked ``L``, and the feed.
+    """
+    spark = changes.sparkSession
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    cutover = write_load(log, customers, target, load_at, rules)
+    columns = ["source_schema", "source_table", "op", "seq", "user_id", *CHANGE_VALUES]
+    later = changes.where((F.col("seq") > cutover) & match_rules("source_schema", "source_table", rules)).select(*columns)
+    run_to_files(later.dropDuplicates(["seq"]), checkpoint, f"{target}/feed", fmt="json",
+                 partition_by=("source_schema", "source_table"), options={"compression": "gzip", "timestampFormat": ISO_MICROS})
+    feed = spark.read.schema(later.schema).option("timestampFormat", ISO_MICROS).json(f"{target}/feed").select(*columns)
+    copied = T.StructType([*[later.schema[c] for c in columns if c not in ("op", "seq")], T.StructField("last_seq", T.LongType())])
+    load = spark.read.schema(copied).parquet(f"{target}/load").withColumnRenamed("last_seq", "seq").withColumn("op", F.lit("L"))
+    return load.select(*columns).unionByName(feed)
+
+
 # ---------------------------------------------------------------- deduplication
 
 

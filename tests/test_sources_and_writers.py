@@ -112,8 +112,9 @@ def test_identity_outputs_and_missing_sources(spark, sf001, scratch):
 
 
 def test_snapshots_and_payloads(spark, sf001, scratch):
-    manifest = changes.write_snapshots(spark, sf001, f"{scratch}/snap", rules=[("crm", "cust%")])
-    assert {r.source_table for r in manifest.collect()} <= {"customers", "customer_notes"}
+    copied = changes.snapshot_source_tables(spark, sf001, f"{scratch}/snap", rules=[("crm", "cust%")])
+    assert {r.source_table for r in copied.select("source_table").distinct().collect()} == {"customers", "customer_notes"}
+    assert os.path.isdir(f"{scratch}/snap/source_schema=crm/source_table=customers")
     landed = landing.write_landed_payloads(spark, sf001, f"{scratch}/payloads")
     keys = {r.object_key for r in landed.collect()}
     assert keys
