@@ -135,7 +135,7 @@ def publish_crm_uploads(spark: SparkSession, data_dir: str, target: str | None =
     """
     root = target or fresh_path(spark, "crm-uploads")
     uploads = read_table(spark, data_dir, "upload_files").where(F.col("path").startswith(CRM_UPLOADS))
-    write_routed_files(route_files(uploads), f"{root}/files", mode="overwrite")
+    write_routed_files(route_files(uploads), f"{root}/files")
     elements = uploads.select("path", "uploaded_at", F.posexplode(json_array(F.col("body"))).alias("position", "_v"))
     v = F.col("_v")
     usable = F.coalesce(

@@ -83,14 +83,12 @@ def run_identity_resolution(spark: SparkSession, data_dir: str, target: str | No
     """Write master and identity map under ``target``, and upsert the profile documents
     into the document store ``target/store`` as ``version``; return the map.
 
-    With ``profiles`` (one row per person with a stable id) these are what is written;
-    otherwise the map numbers the CRM rows 1..N, and only the stored documents use stable
-    ids, kept in ``target/profile_ids`` from run to run. A missing non-CRM source reads as
+    Master, map and documents carry the same ids: those of ``profiles`` (one row per person
+    with a stable id), otherwise 1..N over the CRM rows. A missing non-CRM source reads as
     empty; a missing CRM table is an error. The store version being read is never overwritten.
     ``target`` defaults to a new folder of the shared work folder.
     """
     from profilekit.operators.store import profile_documents, upsert_documents
-    from profilekit.plans.store import store_items
     from profilekit.streaming.versioned import VersionedTable
 
     use_utc(spark)
@@ -107,15 +105,7 @@ def run_identity_resolution(spark: SparkSession, data_dir: str, target: str | No
     sink_parquet(imap, f"{target}/master/customer_ids")
     store = VersionedTable(spark, f"{target}/store")
     previous = store.read_before(version) if store.latest(before=version) is not None else None
-    if profiles is None:
-        ids = VersionedTable(spark, f"{target}/profile_ids")
-        landed = scan_optional_source(spark, table_path(data_dir, "profile_store"), ["user_id", "profile_id"])
-        known = ids.read_before(version) if ids.latest(before=version) is not None else landed
-        known = known.select("user_id", F.col("profile_id").cast("bigint").alias("profile_id"))
-        profiles = materialize(store_items(spark, data_dir, ingest_date, known))
-        current = profiles.select("user_id", "profile_id")
-        ids.commit(current.unionByName(known.join(current, "user_id", "left_anti")), version)
-    fresh = profile_documents(profiles)
+    fresh = profile_documents(master)
     store.commit(upsert_documents(previous, fresh).sortWithinPartitions("profile_id_str"), version)
     return spark.read.parquet(f"{target}/master/customer_ids")
 

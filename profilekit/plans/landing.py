@@ -44,18 +44,16 @@ def store_upload_files(spark: SparkSession, data_dir: str, target: str | None =
     """Write every uploaded file under ``batch/`` to its destination below ``target`` (default: a
     new folder of the shared work folder), and return the decisions."""
     routed = route_files(read_table(spark, data_dir, "upload_files"))
-    write_routed_files(routed, target or fresh_path(spark, "routed-files"), mode="overwrite")
+    write_routed_files(routed, target or fresh_path(spark, "routed-files"))
     return routed.drop("body")
 
 
-def write_routed_files(routed: DataFrame, target: str, mode: str = "append") -> None:
-    """Write each body unchanged under ``target/dest=<dest>``; originals are left in place.
+def write_routed_files(routed: DataFrame, target: str) -> None:
+    """Write each body unchanged as a file at ``target/<dest>``; originals are left in place.
 
-    A replayed micro-batch passes ``overwrite`` for the folder of that batch.
-
-    Bodies are stored whole as a string column, so no line framing can alter them.
+    A replayed micro-batch writes the same files again.
     """
-    routed.select("dest", "body").write.mode(mode).partitionBy("dest").parquet(target)
+    write_objects(routed, target, "dest")
 
 
 def land_payloads(responses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ lines, silently keeps only the first record, so each format has its own scan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyarrow import fs
@@ -102,19 +103,26 @@ def scan_optional_source(spark: SparkSession, path: str, columns: Sequence[str])
 def write_objects(df: DataFrame, root: str, key: str = "object_key", body: str = "body") -> None:
     """Write each row's text as one file at exactly ``root/<key>``, replacing what is there.
 
-    Tasks write their own rows, so nothing passes through the driver, and a task that runs
-    again writes the same files. ``root`` is a path or URI that pyarrow's file systems know.
+    Tasks write their own rows, so nothing passes through the driver. A file is written under
+    another name and then moved, so a reader never sees half of it, and a task that runs again
+    writes the same files. A key that would lie outside ``root`` or name a folder is replaced
+    by ``unplaced/`` and its digest. ``root`` is a path or URI that pyarrow's file systems know.
     """
+    unsafe = F.col(key).rlike(r"(^|/)\.{0,2}(/|$)")
+    placed = F.when(unsafe, F.concat(F.lit("unplaced/"), F.sha2(key, 256))).otherwise(F.col(key))
 
     def write(rows):
         files, base = fs.FileSystem.from_uri(root)
         for row in rows:
             path = f"{base}/{row[key]}"
-            files.create_dir(path.rsplit("/", 1)[0], recursive=True)
-            with files.open_output_stream(path) as out:
+            folder = path.rsplit("/", 1)[0]
+            unfinished = f"{folder}/.{uuid.uuid4().hex}"
+            files.create_dir(folder, recursive=True)
+            with files.open_output_stream(unfinished) as out:
                 out.write(row[body].encode())
+            files.move(unfinished, path)
 
-    df.select(key, body).foreachPartition(write)
+    df.select(placed.alias(key), body).foreachPartition(write)
 
 
 def stored(df: DataFrame, path: str) -> DataFrame:

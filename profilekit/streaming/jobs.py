@@ -37,13 +37,13 @@ ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def run_route_files(uploads: DataFrame, target: str, checkpoint: str) -> DataFrame:
-    """Route uploaded files as they arrive; bodies go under ``target/files``, decisions under ``target/routes``."""
+    """Route uploaded files as they arrive; bodies become files below ``target/files``, decisions go under ``target/routes``."""
     spark = uploads.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = route_files(batch).cache()
         try:
-            write_routed_files(routed, batch_path(f"{target}/files", batch_id), mode="overwrite")
+            write_routed_files(routed, f"{target}/files")
             routed.drop("body").write.mode("overwrite").parquet(batch_path(f"{target}/routes", batch_id))
         finally:
             routed.unpersist()

@@ -1,6 +1,7 @@
 """Routing uploaded files and landing API payloads."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -31,8 +32,16 @@ def test_route_cases(spark, scratch):
         "batch/a/batch/b.json": ("raw/a/batch/b.json", True, None),
     }
     write_routed_files(routed, scratch)
-    landed = {r.dest: r.body for r in spark.read.parquet(scratch).collect()}
-    assert landed["raw/a/batch/b.json"] == bodies["batch/a/batch/b.json"]
+    for path, (dest, _, _) in got.items():
+        assert (Path(scratch) / dest).read_bytes() == bodies[path].encode()
+    assert sum(f.is_file() and f.suffix != ".crc" for f in Path(scratch).rglob("*")) == len(got)
+
+
+def test_bodies_never_leave_the_target_folder(spark, scratch):
+    rows = [("raw/../../out.json", "1"), ("/raw/a", "2"), ("raw/", "3"), ("raw/..a.json", "4\r\né")]
+    write_routed_files(spark.createDataFrame(rows, "dest string, body string"), f"{scratch}/target")
+    files = {f.relative_to(scratch).parts[1]: f.read_bytes() for f in Path(scratch).rglob("*") if f.is_file()}
+    assert set(files) == {"unplaced", "raw"} and files["raw"] == "4\r\né".encode()
 
 
 def test_api_payloads(spark):

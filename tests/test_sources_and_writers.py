@@ -100,7 +100,11 @@ def test_identity_outputs_and_missing_sources(spark, sf001, scratch):
     master = spark.read.parquet(f"{scratch}/master/customer")
     docs = spark.read.parquet(f"{scratch}/store/v=000000000001")
     assert master.select("profile_id_str").distinct().count() == master.count()
-    assert docs.count() == spark.read.parquet(f"{sf001}/crm_profiles.parquet").select("user_id").distinct().count()
+    # An id from the identity map leads to the document of that very person.
+    served = {r.profile_id_str: json.loads(r.document) for r in docs.collect()}
+    ids = imap.where("source_system = 'crm'").collect()
+    assert len(served) == len(ids) == master.count()
+    assert all(served[str(r.profile_id)].get("email_normalized") == r.email_normalized for r in ids)
     assert all("null" not in r.document for r in docs.limit(50).collect())
     lonely = os.path.join(scratch, "only-crm")
     os.makedirs(lonely)

@@ -1,6 +1,7 @@
 """Streaming jobs: a stream equals the batch result, and restarts neither repeat nor lose rows."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -139,8 +140,8 @@ def test_replayed_file_routing_writes_each_body_once(spark, scratch):
     land(files, f"{scratch}/src", 1)
     for attempt in ("first", "again"):  # a new checkpoint repeats the batch, as after a crash before its commit
         jobs.run_route_files(file_stream(spark, f"{scratch}/src", files.schema), f"{scratch}/out", f"{scratch}/{attempt}")
-    bodies = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/out/files")
-    assert sorted(r["body"] for r in bodies.collect()) == ["[1]", "{"]
+    assert Path(f"{scratch}/out/files/raw/a.json").read_text() == "[1]"
+    assert Path(f"{scratch}/out/files/error/b.json").read_text() == "{"
 
 
 def restarted(run, df, folder, name):
