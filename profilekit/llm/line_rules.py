@@ -1,8 +1,9 @@
 """Quality rules applied line by line before the document is judged.
 
 Each line is tested for navigation (several short entries between separators, or one entry a
-line, and no sentence), missing sentence ends (no sentence ends on the line or on one after
-it), boilerplate (short lines with notices found on most sites), odd punctuation (symbols in
+line, and no sentence), missing sentence ends (the text after its last sentence, unless that is
+most of it, as in verse or in scripts without full stops), boilerplate (lines with several
+phrases of site notices, or short ones with one and no sentence), odd punctuation (symbols in
 place of text, shouting) and repetition (one word over and over, or a copy of an earlier
 line). Headings and wrapped lines pass, since a sentence ends after them. Failing
 lines are removed, and a document that loses more than ``MAX_LOST`` of its words is
@@ -29,15 +30,16 @@ MAX_REPEATED = 0.5
 MAX_LOST = 0.5
 SYMBOLS = b"#*$%&|<>"
 BOILERPLATE_WORDS = 25
+NOTICE_WORDS = 8
 BOILERPLATE = re.compile(
     rb"cookie|all rights reserved|terms of (?:use|service)|privacy policy|enable javascript|sign up|subscribe|"
     rb"log ?in|click here|share (?:this|on)|follow us|read more|copyright|licen[sc]ed under|\blicen[sc]e\b",
     re.IGNORECASE,
 )
-# Marks with the quotes and brackets closed after them; full-width ones need no space behind.
-SENTENCE_END = re.compile("(?:[.!?…؟।][\"')\\]”’»]*(?!\\S)|[。！？])")
+# Marks with the quotes and brackets closed after them; those of scripts without spaces need none behind.
+SENTENCE_END = re.compile("(?:[.!?…؟।։።][\"')\\]”’»]*(?!\\S)|[。！？။།។])")
 SEPARATOR = re.compile(r"\s*[|>»›·•→]+\s*|\s+[/~–—-]+\s+|\t+")
-ENTRY_WORDS = 4
+ENTRY_WORDS, ENTRY_LETTERS = 4, 40
 MENU_LINES = 4
 SHOUTED_WORDS = 8
 # Signs of an amount, such as $3, 5% or #1, are no symbols in place of text.
@@ -79,11 +81,14 @@ def is_navigation(line: str) -> bool:
 
 def is_entry(line: str) -> bool:
     """Whether a line without sentence could be one entry of a menu; items with figures and parts of verses could not."""
-    return len(line.split()) <= ENTRY_WORDS and not re.search(r"\d|[,;:]\s*$", line)
+    return len(line.split()) <= ENTRY_WORDS and len(line) <= ENTRY_LETTERS and not re.search(r"\d|[,;:]\s*$", line)
 
 
 def without_sentence(lines: list[bytes]) -> set[int]:
-    """Positions of lines that are navigation or that no sentence end follows."""
+    """Positions of lines that are navigation or that no sentence end follows.
+
+    A text without sentence ends in its larger part is not judged by them.
+    """
     failing: set[int] = set()
     menu: list[int] = []
     unended: list[int] = []
@@ -109,6 +114,8 @@ def without_sentence(lines: list[bytes]) -> set[int]:
         else:
             close_menu()
     close_menu()
+    if 2 * sum(len(lines[i]) for i in unended) > sum(map(len, lines)):
+        unended.clear()
     return failing.union(unended)
 
 
@@ -126,7 +133,9 @@ def line_fails(line: bytes, words: list[bytes]) -> bool:
         return True
     if n >= 8 and len(set(words)) * 4 < n and sum(a == b for a, b in zip(words, words[1:])) * 2 > n:
         return True
-    return n <= BOILERPLATE_WORDS and BOILERPLATE.search(line) is not None
+    phrases = {p.lower() for p in BOILERPLATE.findall(line)} if n <= BOILERPLATE_WORDS else ()
+    notice = n <= NOTICE_WORDS and not SENTENCE_END.search(line.decode("utf-8", "replace"))
+    return len(phrases) > 1 or (len(phrases) == 1 and notice)
 
 
 @dataclass(frozen=True)

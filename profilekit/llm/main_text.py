@@ -2,7 +2,9 @@
 
 Markup is stripped to one line per block element. Elements that never hold the article
 (menus, page headers and footers, sidebars, notices, adverts, forms, reader comments,
-scripts, styles) are left out. Menus, page headers and footers, reader comments and runs of
+scripts, styles) are left out. Classes and ids count as whole names, so a page inside
+``has-sidebar`` stays, and so does an element that holds the page's ``main`` element or most of
+its text, such as a form around the whole page. Menus, page headers and footers, reader comments and runs of
 links cut the page into regions; adverts, forms and the like may stand inside a text and do
 not. Text lengths without links are summed over windows of consecutive lines that hold text.
 A region whose sum surges above ``SURGE`` characters (or half of the page's highest sum, if
@@ -53,18 +55,33 @@ ENDED_BY = {
 }
 NESTING = ("ul", "ol", "dl", "table")
 _COMMENT_END = re.compile("--!?>")
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|side-?nav|nav|navbar|navigation|menu|breadcrumbs?|"
-    r"footer|masthead|site-?header|cookies?|consent|gdpr|notices?|notifications?|alert|popup|modal|newsletter|subscribe|signup|"
-    r"comments?|disqus|replies|respond|share|sharing|social|related|recommended|widget|toolbar|search)(?=$|[\s_-])",
-    re.IGNORECASE,
+# Names of parts around the text, and words that may stand beside them in a name such as "bottom-ad-2".
+BOILERPLATE_NAMES = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar sidenav nav navbar navigation "
+    "menu breadcrumb breadcrumbs footer masthead siteheader cookie cookies consent gdpr notice notices notification notifications "
+    "alert popup modal newsletter subscribe signup comment comments disqus replies respond share sharing social related recommended "
+    "widget toolbar search".split()
 )
+BESIDE_NAMES = set(
+    "site main page top bottom left right primary secondary global box block wrapper wrap container inner outer bar list links "
+    "buttons icons item items section area header posts articles stories form media slot unit side".split()
+)
+COMMENTS = re.compile("comment|disqus|replies|respond", re.IGNORECASE)
 # Left-out elements between regions of a page; other ones may stand inside a text.
 DIVIDERS = {"nav", "menu", "header", "footer"}
 DIVIDER_NAMES = re.compile(r"nav|menu|breadcrumb|footer|masthead|site-?header|comment|disqus|replies|respond|contentinfo|banner", re.IGNORECASE)
 BOILERPLATE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "form"}
 
 
+def names_boilerplate(value: str) -> bool:
+    """Whether one of the names in a class or id attribute stands for a part around the text."""
+    for name in value.lower().split():
+        parts = [p for p in re.split("[_-]+", name) if p and not p[0].isdigit()]
+        if set(parts) <= BOILERPLATE_NAMES | BESIDE_NAMES and (BOILERPLATE_NAMES.intersection(parts) or parts == ["site", "header"]):
+            return True
+    return False
+
+
 @dataclass
 class Line:
     text: list[str] = field(default_factory=list)
@@ -78,10 +95,18 @@ class Line:
 
 
 class _Lines(HTMLParser):
-    """Collects one line per block, skipping elements that never hold the article."""
+    """Collects one line per block, skipping elements that never hold the article.
 
-    def __init__(self) -> None:
+    ``wrappers`` are start tags, by number, that are not skipped. ``skipped_text`` tells how much
+    text each skipped element held that could be a wrapper, and ``with_main`` which held ``main``.
+    """
+
+    def __init__(self, wrappers: set[int]) -> None:
         super().__init__(convert_charrefs=True)
+        self.wrappers, self.tag_number, self.skipped_tag = wrappers, 0, 0
+        self.length = 0
+        self.skipped_text: Counter[int] = Counter()
+        self.with_main: set[int] = set()
         self.lines = [Line()]
         self.article = self.links = self.region = 0
         self.skipped: str | None = None
@@ -93,7 +118,7 @@ class _Lines(HTMLParser):
     def _stop_skipping(self) -> None:
         if self.skipped in BLOCKS or self.skipped in NEVER_TEXT:
             self._break()
-        self.skipped = None
+        self.skipped, self.inside = None, Counter()
 
     # The whole page is fed at once: a comment or declaration without an end runs to the
     # end of the page, and an unknown declaration is a comment, as in browsers.
@@ -109,13 +134,21 @@ class _Lines(HTMLParser):
             return True
         if tag in ARTICLE or tag in ("html", "body"):
             return tag == "article" and any(k in ("class", "id") and v and re.search("comment", v, re.I) for k, v in attrs)
+        # The id of a heading, or of anything inside an article, is a place to link to.
+        named = ("class",) if self.article or tag in HEADINGS else ("class", "id")
         return any(
-            (k in ("class", "id") and v and BOILERPLATE_NAMES.search(v)) or (k == "role" and v in BOILERPLATE_ROLES) or k == "hidden"
-            for k, v in attrs
+            (k in named and v and names_boilerplate(v)) or (k == "role" and v in BOILERPLATE_ROLES) or k == "hidden" for k, v in attrs
         )
 
+    def _could_wrap(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return tag not in NEVER_TEXT - {"form"} and not any(
+            k == "hidden" or (k in ("class", "id") and v and COMMENTS.search(v)) for k, v in attrs)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.tag_number += 1
         if self.skipped:
+            if tag == "main" and self.skipped_tag:
+                self.with_main.add(self.skipped_tag)
             if tag not in ENDED_BY.get(self.skipped, ()) or any(self.inside[t] for t in NESTING):
                 self.inside[tag] += tag not in VOID
                 return
@@ -126,8 +159,9 @@ class _Lines(HTMLParser):
             elif tag == "br":
                 self.lines[-1].text.append(" ")
             return
-        if self._is_boilerplate(tag, attrs):
+        if self.tag_number not in self.wrappers and self._is_boilerplate(tag, attrs):
             self.skipped, self.inside = tag, Counter()
+            self.skipped_tag = self.tag_number if self._could_wrap(tag, attrs) else 0
             if tag in BLOCKS or tag in NEVER_TEXT:
                 named = any(k in ("class", "id", "role") and v and DIVIDER_NAMES.search(v) for k, v in attrs)
                 self.region += not self.article and (tag in DIVIDERS or named)
@@ -164,6 +198,10 @@ class _Lines(HTMLParser):
             self._break()
 
     def handle_data(self, data: str) -> None:
+        if self.skipped not in ("script", "style", "head") and not self.inside["script"] and not self.inside["style"]:
+            self.length += len(data.strip())
+            if self.skipped and self.skipped_tag:
+                self.skipped_text[self.skipped_tag] += len(data.strip())
         if not self.skipped:
             line = self.lines[-1]
             line.text.append(data)
@@ -212,12 +250,22 @@ def _regions(lines: list[Line]) -> list[Region]:
     return [r for r in regions if r.lines]
 
 
+def _lines(html: str) -> list[Line]:
+    """The lines of a page. Elements first skipped that turn out to wrap the text are read after all."""
+    wrappers: set[int] = set()
+    while True:
+        parser = _Lines(wrappers)
+        parser.feed(html)
+        parser.close()
+        found = parser.with_main | {tag for tag, n in parser.skipped_text.items() if 2 * n > parser.length}
+        if not found:
+            return parser.lines
+        wrappers = wrappers | found
+
+
 def main_text(html: str | None) -> str:
     """The article of one page, one line per block."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
-    regions = [(r, r.highest_sum()) for r in _regions(parser.lines)]
+    regions = [(r, r.highest_sum()) for r in _regions(_lines(html or ""))]
     highest, in_article = max(((n * (ARTICLE_WEIGHT if r.in_article else 1), r.in_article) for r, n in regions), default=(0, False))
 
     def surges(region: Region, total: int) -> bool:

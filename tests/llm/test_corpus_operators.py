@@ -333,3 +333,49 @@ def test_empty_tables(spark, docs):
         quotes.link_quotes(none.select(none.doc_id.alias("message_id"), "text")),
     )
     assert all(r.isEmpty() for r in results)
+
+
+ARTICLE_TEXT = [f"{SENTENCE.capitalize()}, part {i}." for i in range(6)]
+PARAGRAPHS = "".join(f"<p>{t}</p>" for t in ARTICLE_TEXT)
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar">{0}</div>',
+    '<div class="site no-sidebar"><article>{0}</article></div>',
+    "<form action=/>{0}<input><button>Go</button></form>",
+    '<div class="modal"><div class="banner"><main>{0}</main></div></div>',
+    '<div>{0}</div><div class="ad-slot-2">Buy now</div><div id="site-footer">Us</div><section class=comments><p>{1}</p></section>',
+])
+def test_wrappers_named_like_boilerplate_keep_the_text(page):
+    comments = f"{SENTENCE}. " * 20  # reader comments longer than the article
+    assert main_text.main_text(f"<body><nav>Home</nav>{page.format(PARAGRAPHS, comments)}</body>").split("\n") == ARTICLE_TEXT
+
+
+def test_names_inside_an_article_are_no_boilerplate():
+    page = f'<article>{PARAGRAPHS}<section id="related-work"><h2 id="search">Search</h2><p class="share-price">Up 3 %.</p></section></article>'
+    assert main_text.main_text(page).split("\n") == [*ARTICLE_TEXT, "Search", "Up 3 %."]
+
+
+def test_regions_are_kept_by_their_highest_window_sum():
+    rng = np.random.default_rng(9)
+    for _ in range(60):
+        regions = [["w" * int(n) for n in rng.integers(1, 90, rng.integers(1, 9))] for _ in range(3)]
+        sums = [max(sum(map(len, r[i : i + 3])) for i in range(len(r))) for r in regions]
+        want = [t for r, n in zip(regions, sums) if n > min(86, max(sums) / 2) for t in r]
+        html = "<nav>x</nav>".join("".join(f"<p>{t}</p>" for t in r) for r in regions)
+        assert main_text.main_text(html).split("\n") == want
+
+
+# Prose made up for the test, in scripts and forms without full stops or with words of notices.
+@pytest.mark.parametrize("line", [
+    "แม่น้ำไหลผ่านบ้านหินเก่าเจ็ดหลัง {0} ก่อนจะถึงกำแพงท่าเรือในยามเช้า {0}ข",
+    "မြစ်သည် ကျောက်အိမ်ဟောင်း {0} လုံးကို ဖြတ်၍ ဆိပ်ကမ်းသို့ ရောက်သည်။",
+    "The river {0} moves past the stones\nAnd {0} the harbour sleeps alone",
+    "The court held in case {0} that the copyright stayed with author {0}.",
+    "Readers {0} who subscribe to the idea say that plan {0} will work.",
+])
+def test_prose_of_other_kinds_is_kept(line):
+    report = line_rules.inspect_lines("\n".join(line.format(f"{i}a") for i in range(20)).encode())
+    assert report.kept_words == report.n_words
+    notices = ["Accept all cookies", "Copyright 2020 Us. All rights reserved.", "Home | News | Shop | Help"]
+    assert not any(n.encode() in line_rules.inspect_lines("\n".join([*ARTICLE_TEXT, *notices, "The end."]).encode()).kept_lines for n in notices)
