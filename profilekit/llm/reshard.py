@@ -6,6 +6,7 @@ and the cheapest flow from old sizes to new capacities says how much each old sh
 where. The flow is carried out in blocks: the documents of an old shard are dealt by hash
 into ``BLOCKS`` blocks, and whole blocks are moved, largest first. Only the table of blocks
 (at most old shards x ``BLOCKS`` rows) reaches the driver, whatever the number of documents.
+Then the shards that gain or lose documents are written anew; the others keep their files.
 
 A null text has no bytes. Repeated rows are placed repeatedly, side by side. An empty table
 gives no rows.
@@ -13,14 +14,13 @@ gives no rows.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilekit.llm.corpus import read_corpus, spare_names
-from profilekit.session import materialize
+from profilekit.session import fresh_path, materialize
 
 SHARDS = 40
 OLD_SHARDS = 32
@@ -31,47 +31,22 @@ ROW_BYTES = 16
 def cheapest_flow(supplies: list[int], capacities: list[int]) -> list[dict[int, int]]:
     """Bytes that each old shard sends to each new one, moving as few as possible.
 
-    Successive shortest augmenting paths over old shards, new shards and a sink; a path
-    may take back bytes sent earlier, which is what makes the result optimal.
+    No flow keeps more of a shard in place than fits there, and every move costs the same. So
+    keeping all that fits and sending the surplus wherever there is room is a cheapest flow.
     """
-    flow: list[dict[int, int]] = [defaultdict(int) for _ in supplies]
-    room = list(capacities)
-    for origin, left in enumerate(supplies):
+    flow = [{i: min(n, capacities[i])} if i < len(capacities) else {} for i, n in enumerate(supplies)]
+    room = [n - flow[j].get(j, 0) if j < len(flow) else n for j, n in enumerate(capacities)]
+    j = 0
+    for sent, left in zip(flow, supplies):
+        left -= sum(sent.values())
         while left:
-            # Cheapest way from the origin to a new shard with room (Bellman-Ford over both sides).
-            old_cost, new_cost = {origin: 0}, {}
-            came: dict[int, int] = {}
-            back: dict[int, int] = {}
-            changed = {origin}
-            while changed:
-                reached = set()
-                for i in changed:
-                    for j in range(len(capacities)):
-                        cost = old_cost[i] + (i != j)
-                        if cost < new_cost.get(j, cost + 1):
-                            new_cost[j], came[j] = cost, i
-                            reached.add(j)
-                changed = set()
-                for i, sent in enumerate(flow):
-                    for j in reached:
-                        if sent.get(j) and new_cost[j] - (i != j) < old_cost.get(i, len(supplies) * 2):
-                            old_cost[i], back[i] = new_cost[j] - (i != j), j
-                            changed.add(i)
-            target = min((j for j in new_cost if room[j]), key=lambda j: (new_cost[j], -room[j]), default=None)
-            if target is None:
+            while j < len(room) and not room[j]:
+                j += 1
+            if j == len(room):
                 raise ValueError("the new shards cannot hold all bytes")
-            path, j, amount = [], target, min(left, room[target])
-            while True:
-                i = came[j]
-                path.append((i, j, 1))
-                if i == origin:
-                    break
-                j = back[i]
-                path.append((i, j, -1))
-                amount = min(amount, flow[i][j])
-            for i, j, sign in path:
-                flow[i][j] += sign * amount
-            room[target] -= amount
+            amount = min(left, room[j])
+            sent[j] = sent.get(j, 0) + amount
+            room[j] -= amount
             left -= amount
     return [{j: n for j, n in sent.items() if n} for sent in flow]
 
@@ -111,22 +86,34 @@ def size_of(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + ROW_BYTES
 
 
-def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per document: its id, ``size``, ``text_crc32``, ``old_shard``, new ``shard`` and ``slot`` there.
+def _block(old_shard: Column, id_col: str, text_col: str) -> list[Column]:
+    """The present shard of a document (null counts as 0) and its block there."""
+    crc = F.crc32(F.coalesce(F.col(text_col), F.lit("")))
+    return [F.coalesce(old_shard.cast("int"), F.lit(0)), F.pmod(F.xxhash64(F.col(id_col), crc), F.lit(BLOCKS)).cast("int")]
 
-    ``old_shard`` numbers the present shards from 0 (null counts as 0); their number must be bounded.
-    """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    sized = docs.select(
-        F.col(id_col).alias("id"), size_of(F.col(text_col)).alias("size"), F.crc32(text).alias("text_crc32"), F.coalesce(old_shard.cast("int"), F.lit(0)).alias("old_shard")
-    )
-    dealt = materialize(sized.withColumn("block", F.pmod(F.xxhash64("id", "text_crc32"), F.lit(BLOCKS)).cast("int")))
-    blocks = [
-        Block(*r) for r in dealt.groupBy("old_shard", "block").agg(F.sum("size"), F.count(F.lit(1))).collect()
-    ]
+
+def plan_moves(sized: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """Per old shard and block its new ``shard`` and ``first_slot``, from rows with ``old_shard``, ``block`` and ``size``."""
+    blocks = [Block(*r) for r in sized.groupBy("old_shard", "block").agg(F.sum("size"), F.count(F.lit(1))).collect()]
     total = sum(b.bytes for b in blocks)
     placed = place_blocks(blocks, [total // shards + (i < total % shards) for i in range(shards)])
-    plan = docs.sparkSession.createDataFrame(placed, "old_shard int, block int, shard int, first_slot long")
+    return sized.sparkSession.createDataFrame(placed, "old_shard int, block int, shard int, first_slot long")
+
+
+def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS, path: str | None = None, id_col: str = "doc_id",
+            text_col: str = "text") -> DataFrame:
+    """Per document: its id, ``size``, ``text_crc32``, ``old_shard``, new ``shard`` and ``slot`` there.
+
+    ``old_shard`` numbers the present shards from 0; their number must be bounded. With a
+    ``path``, the affected shards are written there (see :func:`rewrite_affected`).
+    """
+    present, block = _block(old_shard, id_col, text_col)
+    crc = F.crc32(F.coalesce(F.col(text_col), F.lit("")))
+    dealt = materialize(docs.select(F.col(id_col).alias("id"), size_of(F.col(text_col)).alias("size"), crc.alias("text_crc32"),
+                                    present.alias("old_shard"), block.alias("block")))
+    plan = plan_moves(dealt, shards)
+    if path:
+        rewrite_affected(docs, old_shard, plan, path, id_col, text_col)
     inside = Window.partitionBy("old_shard", "block").orderBy("id", "text_crc32", "size")
     return (
         dealt.withColumn("place", F.row_number().over(inside) - 1)
@@ -135,32 +122,38 @@ def reshard(docs: DataFrame, old_shard: Column, shards: int = SHARDS, id_col: st
     )
 
 
-def rewrite_affected(docs: DataFrame, placed: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> list[int]:
-    """Write the shards that gain or lose documents to ``path/shard=N``; return their numbers.
+def affected_shards(plan: DataFrame) -> tuple[list[int], list[int]]:
+    """Shards to write anew, since they gain or lose documents, and those left without any."""
+    moves = {(r["old_shard"], r["shard"]) for r in plan.select("old_shard", "shard").distinct().collect()}
+    touched, filled = {n for move in moves if move[0] != move[1] for n in move}, {new for _, new in moves}
+    return sorted(touched & filled), sorted(touched - filled)
+
+
+def rewrite_affected(docs: DataFrame, old_shard: Column, plan: DataFrame, path: str, id_col: str = "doc_id",
+                     text_col: str = "text") -> tuple[list[int], list[int]]:
+    """Write the shards that gain or lose documents to ``path/shard=N``; return their numbers, and
+    those of the shards that are empty now, whose files are no longer needed.
 
-    The other shards keep their present files.
+    All other shards keep their present files. Each row finds its new shard by its own old
+    shard and block, so repeated rows are written once each. Large shards get several files.
     """
-    moved = placed.where("shard != old_shard")
-    ends = moved.select("shard").union(moved.select("old_shard")).distinct()
-    affected = sorted(r[0] for r in ends.join(placed.select("shard").distinct(), "shard").collect())
-    crc, number, placed_id, placed_crc = spare_names(docs, "text_crc32", "shard", "placed_id", "placed_crc")
-    places = placed.where(F.col("shard").isin(affected)).select(
-        F.col(id_col).alias(placed_id), F.col("text_crc32").alias(placed_crc), F.col("shard").alias(number)
-    ).distinct()
-    (
-        docs.withColumn(crc, F.crc32(F.coalesce(F.col(text_col), F.lit(""))))
-        .join(places, F.col(id_col).eqNullSafe(F.col(placed_id)) & (F.col(crc) == F.col(placed_crc)))
-        .select(*docs.columns, number)
-        .write.partitionBy(number)
-        .parquet(path)
-    )
-    return affected
+    written, emptied = affected_shards(plan)
+    number, present, block = spare_names(docs, "shard", "present_shard", "present_block")
+    moves = plan.where(F.col("shard").isin(written)).select(
+        F.col("old_shard").alias(present), F.col("block").alias(block), F.col("shard").alias(number))
+    here, part = _block(old_shard, id_col, text_col)
+    placed = docs.withColumns({present: here, block: part}).join(F.broadcast(moves), [present, block])
+    placed.select(*docs.columns, number).hint("rebalance", number).write.partitionBy(number).parquet(path)
+    return written, emptied
 
 
 def resharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 40 shards of near equal size, starting from shards filled by source."""
+    """All documents in 40 shards of near equal size, starting from shards filled by source.
+
+    The affected shards are written to a new folder of the shared work folder.
+    """
     docs = read_corpus(spark, data_dir, "documents")
     by_source = F.pmod(F.xxhash64("source"), F.lit(OLD_SHARDS))
-    return reshard(docs, by_source).select(
+    return reshard(docs, by_source, path=fresh_path(spark, "shards")).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "old_shard"
     )

@@ -126,10 +126,27 @@ def test_resharding_is_even_gapless_and_rewritten(spark, scratch):
     for shard in range(7):
         slots = sorted(r["slot"] for r in rows if r["shard"] == shard)
         assert slots == list(range(len(slots)))
-    assert reshard.rewrite_affected(frame, placed, f"{scratch}/shards") == list(range(7))
+    reshard.reshard(frame, frame.doc_id * 0, 7, f"{scratch}/shards")
+    written = spark.read.parquet(f"{scratch}/shards")
+    assert {r["shard"]: r["count"] for r in written.groupBy("shard").count().collect()} == Counter(r["shard"] for r in rows)
     assert sorted(spark.read.parquet(f"{scratch}/shards").select("doc_id", "text").collect(), key=repr) == sorted(frame.collect(), key=repr)
 
 
+@pytest.mark.parametrize("old, new", [(3, 8), (8, 4)])
+def test_rewriting_keeps_every_copy_when_growing_and_shrinking(spark, scratch, old, new):
+    # 200 documents, each held once in every old shard; shard 0 holds some more.
+    rows = [(i, "y" * (i % 50), s) for i in range(200) for s in range(old)] + [(1000 + i, "z", 0) for i in range(40)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lies_in int")
+    sized = frame.select(reshard.size_of(frame.text).alias("size"), *[
+        c.alias(n) for c, n in zip(reshard._block(frame.lies_in, "doc_id", "text"), ("old_shard", "block"))])
+    plan = reshard.plan_moves(sized, new)
+    written, emptied = reshard.rewrite_affected(frame, frame.lies_in, plan, f"{scratch}/out")
+    after = spark.read.parquet(f"{scratch}/out").select("doc_id", "text", "lies_in").collect()
+    kept = [r for r in rows if r[2] not in written and r[2] not in emptied]
+    assert sorted([*map(tuple, after), *kept]) == sorted(rows)
+    assert emptied == list(range(new, old)) and set(written) <= set(range(new))
+
+
 def test_word_wise_ids_equal_those_of_whole_texts():
     plain, fast = Tokenizer.from_file(tokenizer_path()), WordEncoder(tokenizer_path())
     for text in [t or "" for t in TEXTS] + ["don't STOP... ﬁne Ǆ é İx 東京 ½ a\x1cb   c'S 'Re!?"]:
@@ -278,8 +295,7 @@ def test_odd_columns_do_not_disturb_fitting_and_masking(docs, scratch):
     assert quality.fit_quality(docs, labels).share == 3 / 5
     masked = secrets.mask_secrets(docs)
     assert masked.columns == docs.columns and masked.count() == docs.count()
-    placed = reshard.reshard(docs, docs.doc_id % 2, shards=2)
-    reshard.rewrite_affected(docs.drop("shard"), placed, f"{scratch}/odd-columns")
+    reshard.reshard(docs.drop("shard"), docs.doc_id % 2, 2, f"{scratch}/odd-columns")
     assert docs.sparkSession.read.parquet(f"{scratch}/odd-columns").count() == docs.count()
 
 
