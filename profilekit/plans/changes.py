@@ -171,3 +171,13 @@ UNION ALL
 SELECT source_schema, source_table, op, seq, user_id, email, first_name, last_name, phone, loyalty_tier, updated_at
 FROM ch WHERE source_schema = 'crm' AND seq > (SELECT pos FROM cut)
 """
+
+
+LIVE_IDENTITY_MAP_SQL = SNAPSHOT_SOURCE_TABLES_SQL.removesuffix("SELECT * FROM s") + """,
+c AS (SELECT user_id, lower(trim(email, ' ')) AS email_normalized FROM s WHERE source_table = 'customers'),
+k AS (SELECT DISTINCT 'orders' AS source_system, lower(trim(email, ' ')) AS e FROM order_records
+      UNION ALL SELECT DISTINCT 'marketing', lower(trim(email, ' ')) FROM marketing_events
+      UNION ALL SELECT DISTINCT 'clickstream', lower(trim(email, ' ')) FROM web_events)
+SELECT user_id, email_normalized, 'crm' AS source_system, 1.0::DOUBLE AS match_score FROM c
+UNION ALL SELECT user_id, email_normalized, source_system, 1.0::DOUBLE FROM c JOIN k ON e = email_normalized WHERE e <> ''
+"""
