@@ -10,27 +10,33 @@ Words are runs of letters and digits (and everything beyond ASCII) after lower-c
 A-Z. Null and blank texts have no words, so such items have no windows and such documents
 are clean. Items without an id count under an empty name; repeated items count once.
 
-Test items are few, yet their size is checked: they are dealt into automata of at most
-``AUTOMATON_WORDS`` words, used one after the other, and broadcast only up to
-``MAX_ITEM_BYTES``.
+Test items are few, yet their size is checked: they are dealt into automata of about
+``AUTOMATON_WORDS`` words, and a task reads ``TEXT_BYTES`` of documents with one automaton
+before it builds the next, so building costs little beside reading. Up to
+``MAX_BROADCAST_BYTES`` the items are broadcast; beyond, each task reads the part it needs
+from a table in the shared work folder.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilekit.llm.corpus import read_corpus, spare_names
+from profilekit.session import fresh_path
 
 WINDOW = 13
 MAX_SHARE = 0.05
 AUTOMATON_WORDS = 250_000
-MAX_ITEM_BYTES = 256 << 20
+TEXT_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 256 << 20
 _WORD_BYTES = bytes([*b"0123456789", *b"abcdefghijklmnopqrstuvwxyz", *range(128, 256)])
 _TO_WORDS = bytes(c if c in _WORD_BYTES else 32 for c in bytes(range(256)).lower())
 _WORD = re.compile(b"[0-9A-Za-z\x80-\xff]+")
@@ -151,45 +157,72 @@ def _automaton(items: Items, window: int) -> SuffixAutomaton:
     return SuffixAutomaton(items, window)
 
 
-def _dealt(items: DataFrame, id_col: str, text_col: str) -> list[Items]:
-    """The items on the driver, in parts of bounded size."""
+def _parts(items: DataFrame, id_col: str, text_col: str) -> tuple[int, Callable[[int], Items]]:
+    """The number of parts that the items are dealt into, and a function that gives tasks one part."""
+    spark = items.sparkSession
     named = items.select(
         F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("name"), F.col(text_col).cast("binary").alias("text")
-    ).where("text is not null")
-    size = named.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MAX_ITEM_BYTES:
-        raise ValueError(f"test items hold {size} bytes; split them into runs of at most {MAX_ITEM_BYTES}")
-    parts: list[list[tuple[str, bytes]]] = [[]]
-    room = AUTOMATON_WORDS
-    for row in named.distinct().toLocalIterator():
-        n = len(words_of(row["text"]))
-        if n > room and parts[-1]:
-            parts.append([])
-            room = AUTOMATON_WORDS
-        parts[-1].append((row["name"], bytes(row["text"])))
-        room -= n
-    return [tuple(sorted(p)) for p in parts]
+    ).where("text is not null").distinct()
+    words = F.regexp_count(F.col("text").cast("string"), F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    size, total = named.agg(F.sum(F.length("text")), F.sum(words)).first()
+    count = int((total or 0) // AUTOMATON_WORDS) + 1
+    dealt = named.withColumn("part", F.pmod(F.xxhash64("name", "text"), F.lit(count)).cast("int"))
+    if (size or 0) <= MAX_BROADCAST_BYTES:
+        parts: list[list[tuple[str, bytes]]] = [[] for _ in range(count)]
+        for row in dealt.toLocalIterator():
+            parts[row["part"]].append((row["name"], bytes(row["text"])))
+        shared = spark.sparkContext.broadcast([tuple(sorted(p)) for p in parts])
+        return count, lambda part: shared.value[part]
+
+    path = fresh_path(spark, "test-items")
+    dealt.repartition("part").write.partitionBy("part").parquet(path)
+
+    def load(part: int) -> Items:
+        files, base = fs.FileSystem.from_uri(path)
+        if files.get_file_info(f"{base}/part={part}").type == fs.FileType.NotFound:
+            return ()
+        rows = pq.read_table(f"{base}/part={part}", filesystem=files, columns=["name", "text"], partitioning=None)
+        return tuple(sorted(zip(rows["name"].to_pylist(), rows["text"].to_pylist())))
+
+    return count, load
+
+
+def _gathered(batches: Iterable[pd.Series], size: int) -> Iterator[pd.Series]:
+    """Consecutive batches of texts joined until they hold ``size`` bytes."""
+    held, room = [], size
+    for texts in batches:
+        held.append(texts)
+        room -= sum(len(t) for t in texts if t is not None)
+        if room <= 0:
+            yield pd.concat(held, ignore_index=True)
+            held, room = [], size
+    if held:
+        yield pd.concat(held, ignore_index=True)
 
 
 def find_overlap(text: Column, items: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = WINDOW) -> Column:
     """Struct of ``n_words``, matched word ranges ``spans`` (end exclusive) and matched ``items`` in string order."""
-    parts = items.sparkSession.sparkContext.broadcast(_dealt(items, id_col, text_col))
+    count, load = _parts(items, id_col, text_col)
+    text_bytes = TEXT_BYTES if count > 1 else 0
 
     @F.pandas_udf("n_words long, spans array<struct<start: long, end: long>>, items array<string>")
-    def overlap(texts: pd.Series) -> pd.DataFrame:
-        ranges: list[list[tuple[int, int]]] = [[] for _ in texts]
-        names: list[set[str]] = [set() for _ in texts]
-        counts = [0] * len(texts)
-        for part in parts.value:
-            automaton = _automaton(part, window)
-            for i, t in enumerate(texts):
-                words = words_of(t)
-                counts[i] = len(words)
-                found, owners = automaton.matches(words)
-                ranges[i] = merged([*ranges[i], *found]) if found else ranges[i]
-                names[i] |= owners
-        spans = [[{"start": a, "end": b} for a, b in r] for r in ranges]
-        return pd.DataFrame({"n_words": counts, "spans": spans, "items": [sorted(x) for x in names]})
+    def overlap(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        order = range(count)
+        for texts in _gathered(batches, text_bytes):
+            ranges: list[list[tuple[int, int]]] = [[] for _ in texts]
+            names: list[set[str]] = [set() for _ in texts]
+            counts = [0] * len(texts)
+            for part in order:
+                automaton = _automaton(load(part), window)
+                for i, t in enumerate(texts):
+                    words = words_of(t)
+                    counts[i] = len(words)
+                    found, owners = automaton.matches(words)
+                    ranges[i] = merged([*ranges[i], *found]) if found else ranges[i]
+                    names[i] |= owners
+            order = order[::-1]  # the next texts start with the automaton at hand
+            spans = [[{"start": a, "end": b} for a, b in r] for r in ranges]
+            yield pd.DataFrame({"n_words": counts, "spans": spans, "items": [sorted(x) for x in names]})
 
     return overlap(text.cast("binary"))
 

@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 from tokenizers import Tokenizer
@@ -107,6 +108,27 @@ def test_contaminated_documents_go_and_long_spans_are_cut(spark, docs):
     assert decontaminate.remove_contamination(page, items, max_span=13).first()[0] == "so " * 400 + ". End"
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_many_small_automata_find_what_one_finds(spark, monkeypatch, broadcast_bytes):
+    rng = np.random.default_rng(5)
+    some = lambda n, size: [" ".join(rng.choice(list("abcdé"), size)) for _ in range(n)]
+    items = spark.createDataFrame([*enumerate(some(40, 6)), (None, "a b"), (50, None), (51, "")], "item_id long, text string")
+    texts = spark.createDataFrame([(t,) for t in [*some(60, 40), None, ""]], "text string").repartition(2)
+    overlap = lambda: sorted(texts.select("text", decontaminate.find_overlap(texts.text, items, window=5)).collect(), key=repr)
+    spans = lambda rows: [(r[0], r[1].n_words, sorted({w for s in r[1].spans for w in range(s.start, s.end)}), r[1]["items"]) for r in rows]
+    want = spans(overlap())
+    assert any(hit for _, _, hit, _ in want)
+    monkeypatch.setattr(decontaminate, "AUTOMATON_WORDS", 20)
+    monkeypatch.setattr(decontaminate, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert spans(overlap()) == want
+
+
+def test_texts_are_gathered_so_that_each_automaton_serves_many():
+    batches = [pd.Series([b"x" * 4, None]), pd.Series([b"y" * 7]), pd.Series([b""]), pd.Series([b"z"])]
+    assert [len(t) for t in decontaminate._gathered(batches, 10)] == [3, 2]
+    assert list(decontaminate._gathered([], 10)) == []
+
+
 def test_flow_moves_the_fewest_bytes():
     for supplies, capacities in (([90, 5, 5], [25, 25, 25, 25]), ([10, 40], [50]), ([0, 7, 7, 7], [7, 7, 7])):
         flow = reshard.cheapest_flow(supplies, capacities)
