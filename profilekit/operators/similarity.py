@@ -1,6 +1,7 @@
-"""Near-duplicate pairs by edit distance, without comparing all pairs in a block.
+"""Near-duplicate pairs by edit distance, without comparing all pairs in a large block.
 
-Two strings within Levenshtein distance k share a string obtainable from each by at
+In a small block every two strings are compared, which takes less work than any index. For
+large blocks: two strings within Levenshtein distance k share a string obtainable from each by at
 most k deletions (each substitution deletes from both sides, each insertion or deletion
 from one). Joining on (block, deletion variant) therefore finds every pair within
 distance k, while strings that share no variant are never compared. Rows with the same
@@ -12,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Distinct strings up to which a block is compared pair by pair.
+SMALL_BLOCK = 200
+
 _ONE_DELETION = "transform(sequence(1, length({s})), i -> concat(substr({s}, 1, i - 1), substr({s}, i + 1)))"
 
 
@@ -27,6 +31,12 @@ def deletion_variants(col: str) -> Column:
     )
 
 
+def _two_keys(strings: DataFrame, on: list[str]) -> DataFrame:
+    """Every two different keys that agree in the columns ``on``, the smaller one first."""
+    both = strings.withColumnRenamed("_key", "_ka").join(strings.withColumnRenamed("_key", "_kb"), on)
+    return both.where(F.col("_ka") < F.col("_kb")).select("_blk", "_ka", "_kb")
+
+
 def near_duplicate_pairs(df: DataFrame, id_col: str, block: str, key: str, max_distance: int = 2) -> DataFrame:
     """Pairs ``(a, b)`` with ``a < b``, equal ``block`` and Levenshtein(key) <= ``max_distance``.
 
@@ -36,14 +46,14 @@ def near_duplicate_pairs(df: DataFrame, id_col: str, block: str, key: str, max_d
         raise ValueError("deletion variants cover distances up to 2")
     holders = df.select(F.col(id_col).alias("_id"), F.col(block).alias("_blk"), F.col(key).alias("_key"))
     names = holders.groupBy("_blk", "_key").agg(F.count(F.lit(1)).alias("_holders"))
-    variants = names.select("_blk", "_key", F.explode(deletion_variants("_key")).alias("_variant"))
-    near = (
-        variants.withColumnRenamed("_key", "_ka").join(variants.withColumnRenamed("_key", "_kb"), ["_blk", "_variant"])
-        .where(F.col("_ka") < F.col("_kb"))
-        .select("_blk", "_ka", "_kb").distinct()
-        .withColumn("distance", F.levenshtein("_ka", "_kb"))
-        .where(F.col("distance") <= max_distance)
-    )
+    sizes = names.groupBy("_blk").agg(F.count(F.lit(1)).alias("_names")).where(F.col("_names") > 1)
+    sized = names.join(sizes, "_blk")
+    small = sized.where(F.col("_names") <= SMALL_BLOCK).select("_blk", "_key")
+    large = sized.where(F.col("_names") > SMALL_BLOCK).select("_blk", "_key", F.explode(deletion_variants("_key")).alias("_variant"))
+    # Variants are many times larger than the names that Spark estimates their size from, so
+    # without the hint it may send them all through the driver as a broadcast.
+    candidates = _two_keys(small, ["_blk"]).unionByName(_two_keys(large.hint("merge"), ["_blk", "_variant"]).distinct())
+    near = candidates.withColumn("distance", F.levenshtein("_ka", "_kb", max_distance)).where(F.col("distance") >= 0)
     shared = names.where(F.col("_holders") >= 2).select(
         "_blk", F.col("_key").alias("_ka"), F.col("_key").alias("_kb"), F.lit(0).alias("distance"))
     first = holders.select("_blk", F.col("_key").alias("_ka"), F.col("_id").alias("_a"))

@@ -5,6 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from profilekit.operators import similarity
 from profilekit.operators.identity import assign_ids, link_source
 from profilekit.operators.numbering import dense_number
 from profilekit.operators.similarity import near_duplicate_pairs
@@ -124,3 +125,28 @@ def test_common_names_take_part_once(spark):
     pairs = near_duplicate_pairs(df, "user_id", "postal", "name").collect()
     assert len(pairs) == len({(r.user_a, r.user_b) for r in pairs}) == 120 * 119 // 2 + 120
     assert {r.distance for r in pairs if "v" in (r.user_a, r.user_b)} == {1}
+
+
+def _people(spark, n):
+    """Made-up names of which neighbours are one or two letters apart."""
+    letters = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    return spark.range(n).select(F.col("id").cast("string").alias("user_id"), F.lit("10115").alias("postal"), letters.alias("name"))
+
+
+def test_large_blocks_give_the_same_pairs_and_are_not_broadcast(spark, monkeypatch, capsys):
+    people = _people(spark, 120)
+    want = sorted(near_duplicate_pairs(people, "user_id", "postal", "name").collect())
+    monkeypatch.setattr(similarity, "SMALL_BLOCK", 50)
+    pairs = near_duplicate_pairs(people, "user_id", "postal", "name")
+    assert sorted(pairs.collect()) == want and len(want) > 120
+    capsys.readouterr()
+    near_duplicate_pairs(people, "user_id", "postal", "name").explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line and "_variant#" in line.split("]")[0]]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_small_blocks_are_compared_without_deletion_variants(spark, monkeypatch):
+    people = _people(spark, 60)
+    want = sorted(near_duplicate_pairs(people, "user_id", "postal", "name").collect())
+    monkeypatch.setattr(similarity, "deletion_variants", lambda c: F.array(F.raise_error(F.lit("not needed")).cast("string")))
+    assert sorted(near_duplicate_pairs(people, "user_id", "postal", "name").collect()) == want
