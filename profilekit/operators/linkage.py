@@ -83,27 +83,30 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [_pairs(shared.where(F.col("rows") <= BLOCK_ROWS), "block"), *found]).distinct()
 
 
+def _level(detail: str) -> Column:
+    """How a detail of the rows ``_a`` and ``_b`` of a pair agrees."""
+    x, y = F.col(f"{detail}_a"), F.col(f"{detail}_b")
+    found = F.when(x.isNull() | y.isNull(), MISSING).when(x == y, EQUAL)
+    if detail in NAMES:
+        found = found.when(F.levenshtein(x, y) <= NEAR_EDITS, NEAR)
+    return found.otherwise(DIFFERENT).alias(detail)
+
+
 def compare(people: DataFrame, pairs: DataFrame) -> DataFrame:
     """Per pair how each detail agrees, and the shares of the names of its first row."""
     a = people.select(*[F.col(c).alias(f"{c}_a" if c in ("id", *DETAILS) else c) for c in people.columns])
     b = people.select("id", *DETAILS).select(*[F.col(c).alias(f"{c}_b") for c in ("id", *DETAILS)])
-
-    def level(detail: str) -> Column:
-        x, y = F.col(f"{detail}_a"), F.col(f"{detail}_b")
-        found = F.when(x.isNull() | y.isNull(), MISSING).when(x == y, EQUAL)
-        if detail in NAMES:
-            found = found.when(F.levenshtein(x, y) <= NEAR_EDITS, NEAR)
-        return found.otherwise(DIFFERENT).alias(detail)
-
-    shares = [f"{n}_share" for n in NAMES if f"{n}_share" in people.columns]
-    return pairs.join(a, "id_a").join(b, "id_b").select("id_a", "id_b", *[level(d) for d in DETAILS], *shares)
+    shares = [f"{n}_share" for n in NAMES]
+    return pairs.join(a, "id_a").join(b, "id_b").select("id_a", "id_b", *[_level(d) for d in DETAILS], *shares)
 
 
 def chance_rates(people: DataFrame, rows: int) -> dict[str, list[float]]:
     """How often two random rows differ, nearly agree and agree in each detail."""
     slots = max(rows // RANDOM_GROUP, 1)
-    dealt = people.withColumn("slot", F.pmod(F.xxhash64("id"), F.lit(slots)))
-    levels = compare(people, _pairs(dealt, "slot"))
+    # Rows bring their names to the slot, so that the pairs, which are many more, stay where they are made.
+    dealt = people.select(F.pmod(F.xxhash64("id"), F.lit(slots)).alias("slot"), "id", *NAMES)
+    a, b = (dealt.select("slot", *[F.col(c).alias(f"{c}_{side}") for c in ("id", *NAMES)]) for side in "ab")
+    levels = a.join(b, "slot").where(F.col("id_a") < F.col("id_b")).select(*[_level(d) for d in NAMES])
     near = levels.select(*[((F.count_if(F.col(d) == NEAR) + 0.5) / (F.count_if(F.col(d) != MISSING) + 1)).alias(d) for d in NAMES]).first()
     rates = {}
     for d in DETAILS:
