@@ -1,5 +1,6 @@
 """File scans, optional sources, and the jobs that write their outputs."""
 
+import glob
 import json
 import os
 
@@ -16,7 +17,7 @@ from profilekit.sources.files import (
     scan_optional_source,
 )
 from profilekit.streaming import jobs
-from profilekit.streaming.runner import file_stream
+from profilekit.streaming.runner import file_stream, run_to_files
 
 
 def write(path, text):
@@ -143,6 +144,23 @@ def test_raw_landing_restart_keeps_every_message(spark, sf001, scratch):
     assert "event_id" in sample and all(v is not None for v in sample.values())
 
 
+def test_stream_files_are_written_as_rows_come(spark, scratch):
+    """A task opens its files at the first rows, so it never holds all of its rows to sort them by partition."""
+    source, target = f"{scratch}/src", f"{scratch}/out"
+    spark.range(50_000).selectExpr("id", "id % 2 AS side").coalesce(1).write.parquet(source)
+
+    @F.udf("string")
+    def files_so_far(i):
+        # Long, different values, so that the rows cannot all wait between the function and the writer.
+        return str(len(glob.glob(f"{target}/side=*/*.json")) if i in (0, 49_999) else i).ljust(400)
+
+    rows = file_stream(spark, source, spark.read.parquet(source).schema).withColumn("seen", files_so_far("id"))
+    run_to_files(rows, f"{scratch}/ckpt", target, fmt="json", partition_by=("side",))
+    written = spark.read.json(target)
+    assert written.count() == 50_000 and written.where("side = id % 2").count() == 50_000
+    assert {r.id: int(r.seen) for r in written.where("id IN (0, 49999)").collect()} == {0: 0, 49_999: 2}
+
+
 def test_catalog_snapshot(spark, scratch):
     from profilekit.sources.catalog import snapshot_catalog_tables
 
